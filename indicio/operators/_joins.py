@@ -1,0 +1,24 @@
+"""Join helpers shared by the operators."""
+
+from __future__ import annotations
+
+from functools import reduce
+
+from pyspark.sql import DataFrame
+
+
+def join_keys(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner",
+              null_safe: bool = False) -> DataFrame:
+    """Join on equal `keys`, keeping one copy of each key column.
+
+    With ``null_safe`` a null key matches a null key (used where a missing
+    series id is a series of its own).
+    """
+    if not null_safe:
+        return left.join(right, on=keys, how=how)
+    renamed = right
+    for k in keys:
+        renamed = renamed.withColumnRenamed(k, f"__r_{k}")
+    cond = reduce(lambda a, b: a & b, [left[k].eqNullSafe(renamed[f"__r_{k}"]) for k in keys])
+    joined = left.join(renamed, on=cond, how=how)
+    return joined.drop(*[f"__r_{k}" for k in keys])
