@@ -9,10 +9,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Characters treated as white space when trimming text: ASCII white space,
-# every Unicode separator (no-break spaces included) and the remaining
-# characters Python's str.strip() removes (NEL and the four C0 separators).
-SPACE_CLASS = r"[\s\p{Z}\x{85}\x{1C}-\x{1F}]"
+# Characters treated as white space when trimming text: ASCII white space
+# (vertical tab included), every Unicode separator (no-break spaces included)
+# and the remaining characters Python's str.strip() removes (NEL and the four
+# C0 separators).
+SPACE_CLASS = r"[\s\p{Z}\x{0B}\x{85}\x{1C}-\x{1F}]"
 
 # Day/month/four-digit year with one- or two-digit day and month (3/1/2005).
 DMY_PATTERN = r"^\d{1,2}/\d{1,2}/\d{4}$"
