@@ -404,3 +404,40 @@ def dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     base = work_path(spark, "reports")
     export_plan.publish_reports(spark, obs, period, base)
     return export_plan.dashboard(spark, base, obs, period)
+
+
+# ----------------------------------------------------------------- streams
+
+def _stream_source(data_dir: str, table: str) -> str:
+    """A glob matching the table's Parquet file or folder (a file stream needs a pattern or folder)."""
+    return f"{data_dir.rstrip('/')}/{table}.parquet*"
+
+
+def stream_payload_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    from indicio.streaming import jobs as streams
+
+    return streams.stream_payload_ingest(spark, _stream_source(data_dir, "api_payloads"),
+                                         work_path(spark, "stream_payloads"))
+
+
+def stream_load_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+    from indicio.streaming import jobs as streams
+
+    return streams.stream_load_monitor(spark, _stream_source(data_dir, "load_audit"),
+                                       work_path(spark, "stream_loads"))
+
+
+def stream_audit_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    from indicio.streaming import jobs as streams
+
+    return streams.stream_audit_feed(spark, _stream_source(data_dir, "audit_log"),
+                                     work_path(spark, "stream_audit"))
+
+
+def stream_upsert_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    from indicio.streaming import jobs as streams
+
+    root = work_path(spark, "stream_upsert")
+    warehouse = Warehouse(spark, f"{root}/warehouse", data_dir)
+    return streams.stream_upsert_batches(spark, _stream_source(data_dir, "monthly_batch"), warehouse,
+                                         _t(spark, data_dir, "series_catalog"), f"{root}/checkpoint")

@@ -35,13 +35,23 @@ def commit(spark: SparkSession, base: str, version: str, entries: list[dict]) ->
     df.coalesce(1).write.mode("append").json(f"{base.rstrip('/')}/{COMMITS}/version={version}")
 
 
-def committed(spark: SparkSession, base: str) -> DataFrame | None:
+def committed(spark: SparkSession, base: str, with_info: bool = False) -> DataFrame | None:
     """All commit records under `base`, or None when nothing was ever committed."""
     try:
-        return spark.read.schema("version string, name string, path string, kind string, info string") \
-            .json(f"{base.rstrip('/')}/{COMMITS}/*").drop("info")
+        log = spark.read.schema("version string, name string, path string, kind string, info string") \
+            .json(f"{base.rstrip('/')}/{COMMITS}/*")
     except AnalysisException:
         return None
+    return log if with_info else log.drop("info")
+
+
+def committed_tags(spark: SparkSession, base: str) -> set[str]:
+    """The ``tag`` values recorded in commit infos (used to skip work already committed)."""
+    log = committed(spark, base, with_info=True)
+    if log is None:
+        return set()
+    tags = log.select(F.get_json_object("info", "$.tag").alias("tag")).where(F.col("tag").isNotNull()).distinct()
+    return {r["tag"] for r in tags.collect()}
 
 
 def latest_entries(spark: SparkSession, base: str) -> dict[str, str]:

@@ -1,0 +1,92 @@
+"""Per-series streaming state for monthly means that late payloads may revise.
+
+The stateful step keeps, per series, the last-arriving value of every date
+seen so far (keep-last deduplication), so its state is bounded by the
+number of calendar days the series spans, not by how often it is fetched.
+On each micro-batch the touched series merge their new points, redo the
+fills over their dates and emit every monthly mean; downstream keeps the
+latest row per (series, month). Values stay ``Decimal`` throughout, so the
+means are exact and rounded half away from zero like the batch job.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+from decimal import ROUND_HALF_UP, Context, Decimal, localcontext
+
+import pandas as pd
+
+STATE_SCHEMA = (
+    "days array<int>, arrival array<struct<ts: bigint, payload_id: bigint, position: int>>, "
+    "vals array<string>"
+)
+OUTPUT_SCHEMA = "series_id string, period_date date, value decimal(18,6)"
+
+_SIX = Decimal("0.000001")
+_LIMIT = Decimal("1000000000000")  # values need at most twelve integer digits
+_EPOCH = pd.Timestamp("1970-01-01")
+
+
+def _merge(days, arrival, vals, batch: pd.DataFrame):
+    """Keep-last per date over the stored points and the new ones."""
+    latest: dict[int, tuple[tuple, str | None]] = {}
+    for d, a, v in zip(days, arrival, vals):
+        latest[int(d)] = (tuple(a), v)
+    for row in batch.itertuples(index=False):
+        key = (int(row.ts), int(row.payload_id), int(row.position))
+        day = int(row.day)
+        val = None if row.value is None or (isinstance(row.value, float) and pd.isna(row.value)) else str(row.value)
+        if day not in latest or latest[day][0] < key:
+            latest[day] = (key, val)
+    return latest
+
+
+def _monthly(latest: dict) -> list[tuple]:
+    """Fill forward then backward over dates and average per month (exact)."""
+    ordered = sorted(latest.items())
+    values = [None if v is None else Decimal(v) for _, (_, v) in ordered]
+    last = None
+    for i, v in enumerate(values):
+        if v is None:
+            values[i] = last
+        else:
+            last = v
+    first = next((v for v in values if v is not None), None)
+    if first is None:
+        return []
+    values = [first if v is None else v for v in values]
+    months: dict[pd.Timestamp, list[Decimal]] = {}
+    for (day, _), v in zip(ordered, values):
+        d = _EPOCH + pd.Timedelta(days=day)
+        months.setdefault(pd.Timestamp(d.year, d.month, 1), []).append(v)
+    out = []
+    with localcontext(Context(prec=60)):
+        for month, vs in sorted(months.items()):
+            mean = (sum(vs) / len(vs)).quantize(_SIX, rounding=ROUND_HALF_UP)
+            out.append((month.date(), mean if abs(mean) < _LIMIT else None))
+    return out
+
+
+def update_series(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+    """applyInPandasWithState function: merge a series' new points and emit its monthly means."""
+    (series_id,) = key
+    if state.exists:
+        days, arrival, vals = state.get
+    else:
+        days, arrival, vals = [], [], []
+    frames = list(batches)
+    if not frames:
+        return
+    latest = _merge(days, arrival, vals, pd.concat(frames, ignore_index=True))
+    items = sorted(latest.items())
+    state.update((
+        [d for d, _ in items],
+        [{"ts": a[0], "payload_id": a[1], "position": a[2]} for _, (a, _) in items],
+        [v for _, (_, v) in items],
+    ))
+    rows = _monthly(latest)
+    yield pd.DataFrame({
+        "series_id": [series_id] * len(rows),
+        "period_date": [r[0] for r in rows],
+        "value": [r[1] for r in rows],
+    })
