@@ -8,7 +8,8 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from indicio.operators import cleaning, summaries
@@ -58,24 +59,26 @@ def extract_to_csv(spark: SparkSession, payloads: DataFrame, catalog: DataFrame,
 def clean_csv(spark: SparkSession, rows: DataFrame, out_path: str, order_col: str = "row_no") -> dict:
     """Clean long rows, write them sorted as CSV, and return the cleaning figures.
 
-    The figures are gathered with ``observe`` while the file is written, so
-    the extract is not read a second time for them.
+    The cleaned rows are persisted (memory, spilling to disk) so the figures,
+    the sort's range sampling and the write all reuse one computation; a
+    lost executor's blocks are recomputed from lineage.
     """
-    intake = Observation("intake")
-    parsed = rows.observe(intake, F.count(F.lit(1)).alias("rows_in"))
-    cleaned = cleaning.clean_long(parsed, order_col)
-    outcome = Observation("outcome")
-    counted = cleaned.observe(outcome, F.count(F.lit(1)).alias("rows_out"),
-                              F.count_if(F.col("imputed")).alias("values_imputed"))
-    out = counted.select(
-        "id_serie", "nombre_serie", "categoria",
-        F.date_format("fecha", "yyyy-MM-dd").alias("fecha"),
-        F.col("valor").cast("string").alias("valor"),
-    )
-    csv_files.write_sorted_csv(out, out_path, F.col("id_serie").asc_nulls_first(), F.col("fecha").asc())
-    bad = cleaning._parse_long(rows, order_col).where(F.col("fecha").isNull()).count()
-    figures = {**intake.get, **outcome.get, "bad_dates": bad}
-    figures["duplicates_removed"] = figures["rows_in"] - bad - figures["rows_out"]
+    intake = cleaning._parse_long(rows, order_col).agg(
+        F.count(F.lit(1)).alias("rows_in"), F.count_if(F.col("fecha").isNull()).alias("bad_dates")).first()
+    cleaned = cleaning.clean_long(rows, order_col).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        outcome = cleaned.agg(F.count(F.lit(1)).alias("rows_out"),
+                              F.count_if(F.col("imputed")).alias("values_imputed")).first()
+        out = cleaned.select(
+            "id_serie", "nombre_serie", "categoria",
+            F.date_format("fecha", "yyyy-MM-dd").alias("fecha"),
+            F.col("valor").cast("string").alias("valor"),
+        )
+        csv_files.write_sorted_csv(out, out_path, F.col("id_serie").asc_nulls_first(), F.col("fecha").asc())
+    finally:
+        cleaned.unpersist()
+    figures = {**intake.asDict(), **outcome.asDict()}
+    figures["duplicates_removed"] = figures["rows_in"] - figures["bad_dates"] - figures["rows_out"]
     return figures
 
 

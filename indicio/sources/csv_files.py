@@ -26,7 +26,10 @@ CSV_OPTIONS = {
     "emptyValue": '""',
     "dateFormat": "yyyy-MM-dd",
 }
-READ_OPTIONS = {**CSV_OPTIONS, "multiLine": "true", "mode": "FAILFAST", "emptyValue": ""}
+# On read, an unquoted empty field is null and a quoted empty field ("") is
+# empty text. The reader only keeps them apart when its null marker is not
+# the empty string, so a NUL character (never present in the text) stands in.
+READ_OPTIONS = {**CSV_OPTIONS, "multiLine": "true", "mode": "FAILFAST", "emptyValue": "", "nullValue": "\u0000"}
 
 
 def write_csv(df: DataFrame, path: str) -> None:
