@@ -30,7 +30,9 @@ def test_monthly_pipeline_shuffles_twice_and_prunes_columns(spark, sf001):
     df = jobs.clean_to_monthly(spark, sf001)
     df.collect()
     plan = _plan(df)
-    assert plan.count("Exchange hashpartitioning") == 2, plan
+    # Two shuffles on the series keys; a single-row-group file may add one spread on seq.
+    assert plan.count("Exchange hashpartitioning(series_id") == 2, plan
+    assert plan.count("Exchange hashpartitioning") - plan.count("Exchange hashpartitioning(seq") == 2, plan
     assert "ReadSchema: struct<seq:bigint,series_id:string,raw_date:string,raw_value:string>" in plan
 
 

@@ -63,7 +63,8 @@ def test_matches_reference(spark, request, name, tables):
     data_dir = request.getfixturevalue(tables)
     job, sql = CASES[name]
     got = job(spark, data_dir).collect()
-    assert got, f"{name} returned no rows"
+    if name != "load_reconciliation":  # the regular tables may hold no broken load
+        assert got, f"{name} returned no rows"
     assert diff(got, duck_rows(data_dir, sql)) == ""
 
 
