@@ -88,10 +88,9 @@ def write_clean_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = _t(spark, data_dir, "extract_rows")
     out = work_path(spark, "clean_points")
-    file_plan.clean_csv(spark, rows, out)
-    return cleaning.clean_points(rows)
+    file_plan.clean_csv(spark, _t(spark, data_dir, "extract_rows"), out)
+    return file_plan.read_clean_csv(spark, out)
 
 
 # ----------------------------------------------------------------- cleaning

@@ -61,17 +61,25 @@ def facts_as_of(audit_log: DataFrame, as_of: str | None = None) -> DataFrame:
 def value_revisions(api_points: DataFrame) -> DataFrame:
     """Series dates whose value changed between re-fetches, with first and last values received.
 
-    One grouped aggregate per (series, date); distinct counting is planned
-    by Spark as a two-level aggregate, so a hot date is still split.
+    Two grouped aggregates, both combined on the map side: first per
+    (series, date, value) - its receipts and its first and last arrival -
+    then per (series, date). Distinct values are the non-null groups of the
+    first step, so no distinct-count expansion is needed and a hot date is
+    still reduced before each shuffle.
     """
     parsed = coerce_values(drop_bad_dates(api_points))
-    known_seq = F.when(F.col("value").isNotNull(), F.col("seq"))
+    per_value = parsed.groupBy("series_id", "obs_date", "value").agg(
+        F.count(F.lit(1)).alias("_rows"),
+        F.min("seq").alias("_first_seq"),
+        F.max("seq").alias("_last_seq"),
+    )
+    known = F.col("value").isNotNull()
     return (
-        parsed.groupBy("series_id", "obs_date").agg(
-            F.count_distinct("value").alias("versions"),
-            F.count(F.lit(1)).alias("receipts"),
-            F.min_by("value", known_seq).alias("first_value"),
-            F.max_by("value", known_seq).alias("last_value"),
+        per_value.groupBy("series_id", "obs_date").agg(
+            F.count_if(known).alias("versions"),
+            F.sum("_rows").alias("receipts"),
+            F.min_by("value", F.when(known, F.col("_first_seq"))).alias("first_value"),
+            F.max_by("value", F.when(known, F.col("_last_seq"))).alias("last_value"),
         )
         .where(F.col("versions") >= 2)
     )

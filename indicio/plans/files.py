@@ -91,9 +91,13 @@ def extract_and_clean_files(spark: SparkSession, payloads: DataFrame, catalog: D
     clean_path = f"{folder}/{CLEAN_CSV}"
     figures = clean_csv(spark, raw, clean_path)
     commits.commit(spark, out_base, version, [{"name": CLEAN_CSV, "path": clean_path}])
-    cleaned = csv_files.read_csv_text(spark, clean_path).select(
+    return read_clean_csv(spark, clean_path), figures
+
+
+def read_clean_csv(spark: SparkSession, path: str) -> DataFrame:
+    """A written clean CSV read back with its types (date, decimal(28,10))."""
+    return csv_files.read_csv_text(spark, path).select(
         "id_serie", "nombre_serie", "categoria",
         F.to_date("fecha", "yyyy-MM-dd").alias("fecha"),
-        F.col("valor").try_cast("decimal(28,10)").alias("valor"),
+        F.col("valor").cast("decimal(28,10)").alias("valor"),
     )
-    return cleaned, figures

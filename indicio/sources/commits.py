@@ -28,10 +28,17 @@ def new_version(base: str) -> tuple[str, str]:
 
 
 def commit(spark: SparkSession, base: str, version: str, entries: list[dict]) -> None:
-    """Record `entries` (dicts with at least ``name`` and ``path``) as committed under `version`."""
-    rows = [(version, e["name"], e["path"], e.get("kind", "snapshot"), json.dumps(e.get("info", {})))
-            for e in entries]
-    df = spark.createDataFrame(rows, "version string, name string, path string, kind string, info string")
+    """Record `entries` (dicts with at least ``name`` and ``path``) as committed under `version`.
+
+    The record is built from literals on the JVM side (no Python worker) and
+    written as one small JSON file; it is the last write of a version.
+    """
+    records = [
+        F.struct(F.lit(version).alias("version"), F.lit(e["name"]).alias("name"), F.lit(e["path"]).alias("path"),
+                 F.lit(e.get("kind", "snapshot")).alias("kind"), F.lit(json.dumps(e.get("info", {}))).alias("info"))
+        for e in entries
+    ]
+    df = spark.range(1).select(F.inline(F.array(*records)))
     df.coalesce(1).write.mode("append").json(f"{base.rstrip('/')}/{COMMITS}/version={version}")
 
 
@@ -54,23 +61,27 @@ def committed_tags(spark: SparkSession, base: str) -> set[str]:
     return {r["tag"] for r in tags.collect()}
 
 
-def latest_entries(spark: SparkSession, base: str) -> dict[str, str]:
-    """name -> path of the latest committed snapshot of each name (a small driver-side map)."""
+def read_log(spark: SparkSession, base: str) -> list[dict]:
+    """Every commit record under `base`, oldest first (a small driver-side list of metadata)."""
     log = committed(spark, base)
     if log is None:
-        return {}
-    latest = log.where(F.col("kind") == "snapshot").groupBy("name").agg(
-        F.max_by("path", "version").alias("path"))
-    return {r["name"]: r["path"] for r in latest.collect()}
+        return []
+    return [r.asDict() for r in log.orderBy("version", "path").collect()]
+
+
+def latest_entries(spark: SparkSession, base: str, records: list[dict] | None = None) -> dict[str, str]:
+    """name -> path of the latest committed snapshot of each name."""
+    latest: dict[str, str] = {}
+    for r in records if records is not None else read_log(spark, base):
+        if r["kind"] == "snapshot":
+            latest[r["name"]] = r["path"]
+    return latest
 
 
-def log_paths(spark: SparkSession, base: str, name: str) -> list[str]:
+def log_paths(spark: SparkSession, base: str, name: str, records: list[dict] | None = None) -> list[str]:
     """Paths of every committed append-only part of `name`, oldest first."""
-    log = committed(spark, base)
-    if log is None:
-        return []
-    parts = log.where((F.col("kind") == "log") & (F.col("name") == name)).orderBy("version", "path")
-    return [r["path"] for r in parts.select("path").collect()]
+    return [r["path"] for r in (records if records is not None else read_log(spark, base))
+            if r["kind"] == "log" and r["name"] == name]
 
 
 def latest_version(spark: SparkSession, base: str) -> str | None:
