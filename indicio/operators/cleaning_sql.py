@@ -168,3 +168,13 @@ SELECT (SELECT count(*) FROM typed) AS rows_in,
        (SELECT count(*) FROM typed WHERE fecha IS NOT NULL) - (SELECT count(*) FROM kept) AS duplicates_removed,
        (SELECT count(*) FROM long_filled WHERE original IS NULL AND valor IS NOT NULL) AS values_imputed,
        (SELECT count(*) FROM long_filled) AS rows_out"""
+
+SEEDING_STATS = "WITH" + _PARSED_POINTS + "," + _DEDUPED + "," + _FILLED + "," + _MONTHLY + """,
+months AS (SELECT DISTINCT period_date FROM monthly),
+new_series AS (SELECT count(*) AS n FROM series_catalog WHERE series_id NOT IN (SELECT series_id FROM series_dim))
+SELECT 'series' AS dimension, (SELECT n FROM new_series) AS new_rows,
+       (SELECT count(*) FROM series_catalog) - (SELECT n FROM new_series) AS existing_rows,
+       CAST(NULL AS BIGINT) AS batch_months
+UNION ALL
+SELECT 'period', (SELECT count(*) FROM months WHERE period_date NOT IN (SELECT period_date FROM period_dim)),
+       (SELECT count(*) FROM period_dim), (SELECT count(*) FROM months)"""

@@ -93,19 +93,30 @@ def seed_series(catalog: DataFrame, series_dim: DataFrame) -> DataFrame:
 
 def seeding_stats(catalog: DataFrame, series_dim: DataFrame, months: DataFrame,
                   period_dim: DataFrame) -> DataFrame:
-    """New and existing rows per dimension, and the distinct months of the batch."""
-    spark = catalog.sparkSession
-    added_series = count_rows(new_series(catalog, series_dim))
-    distinct = distinct_months(months)
-    added_periods = count_rows(missing_months(distinct, period_dim))
-    rows = spark.range(2).select(
-        F.when(F.col("id") == 0, F.lit("series")).otherwise(F.lit("period")).alias("dimension"),
-        F.when(F.col("id") == 0, added_series).otherwise(added_periods).cast("bigint").alias("new_rows"),
-        F.when(F.col("id") == 0, count_rows(catalog) - added_series)
-        .otherwise(count_rows(period_dim)).cast("bigint").alias("existing_rows"),
-        F.when(F.col("id") == 1, count_rows(distinct)).cast("bigint").alias("batch_months"),
+    """New and existing rows per dimension, and the distinct months of the batch.
+
+    One aggregate per dimension: the batch months are computed once and
+    flagged by a left join against the stored periods.
+    """
+    stored_series = series_dim.select("series_id").distinct().withColumn("_stored", F.lit(True))
+    series_row = catalog.select("series_id").join(stored_series, "series_id", "left").agg(
+        F.count_if(F.col("_stored").isNull()).alias("new_rows"), F.count(F.lit(1)).alias("_total"),
+    ).select(
+        F.lit("series").alias("dimension"),
+        F.col("new_rows").cast("bigint"),
+        (F.col("_total") - F.col("new_rows")).cast("bigint").alias("existing_rows"),
+        F.lit(None).cast("bigint").alias("batch_months"),
+    )
+    stored_months = period_dim.select("period_date").distinct().withColumn("_stored", F.lit(True))
+    period_row = distinct_months(months).join(stored_months, "period_date", "left").agg(
+        F.count_if(F.col("_stored").isNull()).alias("new_rows"), F.count(F.lit(1)).alias("batch_months"),
+    ).select(
+        F.lit("period").alias("dimension"),
+        F.col("new_rows").cast("bigint"),
+        count_rows(period_dim).cast("bigint").alias("existing_rows"),
+        F.col("batch_months").cast("bigint"),
     )
-    return rows
+    return series_row.unionByName(period_row)
 
 
 def resolve_periods(monthly: DataFrame, period_dim: DataFrame) -> DataFrame:

@@ -38,3 +38,28 @@ f AS (SELECT o.series_id, count(*) AS facts, max(p.period_date) AS last_period_d
 l AS (SELECT series_id, arg_max(status, (started_at, load_id)) AS last_load_status FROM cur GROUP BY series_id)
 SELECT s.series_id, coalesce(f.facts, 0) AS facts, f.last_period_date, f.last_loaded_at, l.last_load_status
 FROM series_dim s LEFT JOIN f ON f.series_id = s.series_id LEFT JOIN l ON l.series_id = s.series_id"""
+
+OPEN_LOADS = r"""
+SELECT (SELECT coalesce(max(load_id), 0) FROM load_audit) + row_number() OVER (ORDER BY ord) AS load_id,
+       series_id, DATE '2022-01-01' AS start_date, DATE '2024-12-31' AS end_date,
+       0 AS records_received, 0 AS records_inserted, 0 AS records_failed, 'RUNNING' AS status,
+       CAST(NULL AS VARCHAR) AS error_message, TIMESTAMPTZ '2027-01-01 00:00:00+00' AS started_at,
+       CAST(NULL AS TIMESTAMPTZ) AS finished_at
+FROM series_catalog"""
+
+CLOSE_LOADS = r"""
+WITH opened AS (""" + OPEN_LOADS + r"""),
+q AS (SELECT series_id, period_date, TRY_CAST(round(value, 6) AS DECIMAL(18,6)) AS value FROM monthly_batch),
+v AS (
+  SELECT q.series_id,
+         q.value IS NULL OR p.period_id IS NULL OR q.series_id NOT IN (SELECT series_id FROM series_dim) AS rejected
+  FROM q LEFT JOIN period_dim p ON p.period_date = CAST(date_trunc('month', q.period_date) AS DATE)
+),
+counts AS (SELECT series_id, count(*) AS received, count(*) FILTER (WHERE rejected) AS failed FROM v GROUP BY 1)
+SELECT o.load_id, o.series_id, coalesce(c.received, 0) AS records_received,
+       coalesce(c.received, 0) - coalesce(c.failed, 0) AS records_inserted, coalesce(c.failed, 0) AS records_failed,
+       CASE WHEN coalesce(c.received, 0) = 0 THEN 'EMPTY' WHEN coalesce(c.failed, 0) = 0 THEN 'OK'
+            ELSE 'PARTIAL' END AS status,
+       CASE WHEN coalesce(c.received, 0) = 0 THEN 'No downloaded data found' END AS error_message,
+       TIMESTAMPTZ '2027-01-01 00:00:00+00' AS finished_at
+FROM opened o LEFT JOIN counts c ON c.series_id = o.series_id"""

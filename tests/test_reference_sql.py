@@ -3,7 +3,7 @@
 import pytest
 
 from indicio import jobs
-from indicio.operators import cleaning_sql, history_sql, loads_sql, merge_sql, reports_sql
+from indicio.operators import cleaning_sql, history_sql, loads_sql, merge_sql, quality_sql, reports_sql
 from indicio.sources import payloads_sql
 from tests.compare import diff, duck_rows
 
@@ -49,6 +49,14 @@ CASES = {
     "payload_quarantine": (jobs.payload_quarantine, payloads_sql.PAYLOAD_QUARANTINE),
     "extract_long": (jobs.extract_long, payloads_sql.EXTRACT_LONG),
     "extraction_summary": (jobs.extraction_summary, payloads_sql.EXTRACTION_SUMMARY),
+    "seeding_stats": (jobs.seeding_stats, cleaning_sql.SEEDING_STATS),
+    "assign_keys": (jobs.assign_keys, merge_sql.ASSIGN_KEYS),
+    "upsert_observations": (jobs.upsert_observations, merge_sql.UPSERT_OBSERVATIONS),
+    "audit_inserts": (jobs.audit_inserts, merge_sql.AUDIT_INSERTS),
+    "audit_updates": (jobs.audit_updates, merge_sql.AUDIT_UPDATES),
+    "open_loads": (jobs.open_loads, loads_sql.OPEN_LOADS),
+    "close_loads": (jobs.close_loads, loads_sql.CLOSE_LOADS),
+    "check_constraints": (jobs.check_constraints, quality_sql.CHECK_CONSTRAINTS),
 }
 
 ORDERED = {"sort_points": (jobs.sort_points, cleaning_sql.SORT_POINTS),
