@@ -353,6 +353,14 @@ def inflation_origin(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.inflation_origin(*_facts(spark, data_dir))
 
 
+def inflation_rate(spark: SparkSession, data_dir: str, series_id: str = reports.HEADLINE) -> DataFrame:
+    return reports.inflation_rate(*_facts(spark, data_dir), series_id)
+
+
+def series_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    return summaries.series_gaps(*_facts(spark, data_dir))
+
+
 def report_views(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.report_views(spark, *_facts(spark, data_dir))
 

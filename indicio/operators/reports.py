@@ -139,6 +139,26 @@ def inflation_origin(observation: DataFrame, period_dim: DataFrame, headline: st
     )
 
 
+def inflation_rate(observation: DataFrame, period_dim: DataFrame, series_id: str = HEADLINE) -> DataFrame:
+    """Year-over-year change of a price index: each month against the same month a year before.
+
+    Months are matched by date (twelve months back), so a missing month gives
+    no row rather than a comparison with the wrong month. Percent change is
+    (v / v_year_ago - 1) * 100 rounded to two places; null when the earlier
+    index is 0.
+    """
+    facts = _known(series_slice(observation, period_dim, series_id), "value")
+    now = facts.select("period", "year", "period_date", F.col("value").alias("v"))
+    before = facts.select(F.add_months("period_date", 12).alias("period_date"), F.col("value").alias("v_prev"))
+    change = (F.try_divide(F.col("v"), F.col("v_prev")) - F.lit(1)) * F.lit(100)
+    return now.join(before, "period_date").orderBy("period_date").select(
+        "period", "year",
+        _dec(F.col("v"), 2).alias("cpi_index"),
+        _dec(F.col("v_prev"), 2).alias("cpi_index_year_ago"),
+        _dec(change, 2).alias("annual_inflation_pct"),
+    )
+
+
 REPORTS = {
     "inflation_thermometer": inflation_thermometer,
     "purchasing_power": purchasing_power,

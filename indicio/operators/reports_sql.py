@@ -75,3 +75,22 @@ SELECT h.period, h.year, CAST(round(h.value, 2) AS DECIMAL(18,2)) AS headline_cp
 FROM facts h JOIN observation c ON c.period_id = h.period_id AND c.series_id = 'SP74665'
 WHERE h.series_id = 'SP1' AND h.value IS NOT NULL AND c.value IS NOT NULL
 ORDER BY h.period_date"""
+
+INFLATION_RATE = "WITH" + _FACTS + """
+SELECT n.period, n.year, CAST(round(n.value, 2) AS DECIMAL(18,2)) AS cpi_index,
+       CAST(round(p.value, 2) AS DECIMAL(18,2)) AS cpi_index_year_ago,
+       CASE WHEN p.u = 0 THEN NULL
+            ELSE CAST(sign((n.u - p.u) * p.u)
+                      * ((2 * abs((n.u - p.u) * 10000) + abs(p.u)) // (2 * abs(p.u))) AS DECIMAL(38,0)) * 0.01
+       END AS annual_inflation_pct
+FROM facts n JOIN facts p ON p.period_date = n.period_date - INTERVAL 12 MONTH
+WHERE n.series_id = 'SP1' AND p.series_id = 'SP1' AND n.value IS NOT NULL AND p.value IS NOT NULL
+ORDER BY n.period_date"""
+
+SERIES_GAPS = r"""
+WITH f AS (SELECT o.series_id, p.period_date FROM observation o JOIN period_dim p ON p.period_id = o.period_id
+           WHERE o.value IS NOT NULL),
+s AS (SELECT series_id, min(period_date) AS a, max(period_date) AS b FROM f GROUP BY series_id),
+e AS (SELECT series_id, CAST(unnest(generate_series(a, b, INTERVAL 1 MONTH)) AS DATE) AS period_date FROM s)
+SELECT series_id, period_date FROM e
+WHERE NOT EXISTS (SELECT 1 FROM f WHERE f.series_id = e.series_id AND f.period_date = e.period_date)"""

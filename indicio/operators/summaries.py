@@ -71,3 +71,22 @@ def series_freshness(series_dim: DataFrame, observation: DataFrame, period_dim:
         .select("series_id", F.coalesce(F.col("facts"), F.lit(0)).cast("bigint").alias("facts"),
                 "last_period_date", "last_loaded_at", "last_load_status")
     )
+
+
+def series_gaps(observation: DataFrame, period_dim: DataFrame) -> DataFrame:
+    """Months without a usable fact inside each series' first-to-last month span.
+
+    The expected months of a series are generated from its own span (at most
+    twelve a year), so the work per series is bounded by the calendar.
+    """
+    facts = (
+        observation.where(F.col("value").isNotNull())
+        .join(period_dim.select("period_id", "period_date"), "period_id")
+        .select("series_id", "period_date")
+    )
+    spans = facts.groupBy("series_id").agg(F.min("period_date").alias("_first"), F.max("period_date").alias("_last"))
+    expected = spans.select(
+        "series_id",
+        F.explode(F.sequence("_first", "_last", F.expr("INTERVAL 1 MONTH"))).alias("period_date"),
+    )
+    return expected.join(facts, ["series_id", "period_date"], "left_anti")

@@ -57,6 +57,8 @@ CASES = {
     "open_loads": (jobs.open_loads, loads_sql.OPEN_LOADS),
     "close_loads": (jobs.close_loads, loads_sql.CLOSE_LOADS),
     "check_constraints": (jobs.check_constraints, quality_sql.CHECK_CONSTRAINTS),
+    "inflation_rate": (jobs.inflation_rate, reports_sql.INFLATION_RATE),
+    "series_gaps": (jobs.series_gaps, reports_sql.SERIES_GAPS),
 }
 
 ORDERED = {"sort_points": (jobs.sort_points, cleaning_sql.SORT_POINTS),
