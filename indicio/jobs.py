@@ -17,7 +17,7 @@ from indicio.plans import export as export_plan
 from indicio.plans import files as file_plan
 from indicio.plans import load as load_plan
 from indicio.plans.warehouse import Warehouse
-from indicio.session import work_path
+from indicio.session import shared_dir, work_path
 from indicio.sources import csv_files, documents, payloads
 from indicio.sources.tables import read_table
 
@@ -212,11 +212,17 @@ def validate_observations(spark: SparkSession, data_dir: str) -> DataFrame:
                                        _t(spark, data_dir, "series_dim"))
 
 
+def _checkpoint(df: DataFrame) -> DataFrame:
+    """Materialize `df` in the session's checkpoint folder (reliable, lineage cut)."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def _upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     _, changes = merge.upsert_plan(
         _t(spark, data_dir, "monthly_batch"), _t(spark, data_dir, "period_dim"),
         _t(spark, data_dir, "series_dim"), _t(spark, data_dir, "series_catalog"),
-        _t(spark, data_dir, "observation"), _t(spark, data_dir, "audit_log"))
+        _t(spark, data_dir, "observation"), _t(spark, data_dir, "audit_log"), materialize=_checkpoint)
     return changes
 
 

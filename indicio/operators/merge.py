@@ -8,6 +8,8 @@ rows are both projected, so facts and audit always agree.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -141,10 +143,18 @@ def change_audit(changes: DataFrame, catalog: DataFrame, audit_log: DataFrame, r
 
 
 def upsert_plan(batch: DataFrame, period_dim: DataFrame, series_dim: DataFrame, catalog: DataFrame,
-                observation: DataFrame, audit_log: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(validated rows, change set) for a monthly batch against the stored facts."""
+                observation: DataFrame, audit_log: DataFrame,
+                materialize: Callable[[DataFrame], DataFrame] | None = None) -> tuple[DataFrame, DataFrame]:
+    """(validated rows, change set) for a monthly batch against the stored facts.
+
+    The change set reads the merged rows three times (kept facts, new facts
+    and their per-series counts); `materialize` (a checkpoint or a written
+    table) makes the join run once.
+    """
     validated = validate_observations(batch, period_dim, series_dim)
     merged = merge_batch(validated, observation)
+    if materialize is not None:
+        merged = materialize(merged)
     changes = change_set(merged, catalog, id_base(observation, audit_log))
     return validated, changes
 

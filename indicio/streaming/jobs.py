@@ -136,8 +136,9 @@ class ChunkUpsert:
         state = wh.tables()
         ts = F.to_timestamp(F.lit(self.clock()))
         version, run_dir = wh.new_run()
-        validated, changes = merge.upsert_plan(chunk, state["period_dim"], state["series_dim"], self.catalog,
-                                               state["observation"], state["audit_log"])
+        validated, changes = merge.upsert_plan(
+            chunk, state["period_dim"], state["series_dim"], self.catalog, state["observation"], state["audit_log"],
+            materialize=lambda df: write_parquet(df, f"{run_dir}/staging/merged"))
         changes = write_parquet(changes, f"{run_dir}/staging/changes")
         write_parquet(merge.snapshot_from_changes(changes, ts), f"{run_dir}/observation", "series_id", "period_id")
         write_parquet(merge.change_audit(changes, self.catalog, state["audit_log"], ts), f"{run_dir}/audit_log")
