@@ -68,3 +68,16 @@ def test_chunked_upserts_match_one_upsert(spark, odd, scratch):
     logged = wh.table("audit_log").count() - t["audit_log"].count()
     changes_logged = changes.where(F.col("operation").isin("INSERT", "UPDATE")).count()
     assert logged >= changes_logged
+
+
+def test_replayed_batch_is_not_counted_twice(spark, scratch):
+    from indicio.streaming.sinks import UpdateLog
+
+    sink = UpdateLog(spark, f"{scratch}/log")
+    df = spark.range(3).withColumnRenamed("id", "k").withColumn("v", F.col("k") * 10)
+    assert sink.write(df, 0) is True
+    assert sink.write(df, 0) is False  # the same micro-batch delivered again after a restart
+    sink.write(df.withColumn("v", F.col("v") + 1), 1)
+    latest = {r.k: r.v for r in sink.latest(["k"], ["v"]).collect()}
+    assert latest == {0: 1, 1: 11, 2: 21}
+    assert sink.rows().count() == 6
