@@ -62,6 +62,8 @@ def _series_order() -> list[Column]:
 def merge_batch(validated: DataFrame, observation: DataFrame) -> DataFrame:
     """Full outer join of accepted rows with the stored facts on (period_id, series_id).
 
+    Batch copies of one pair are identical by contract; min/max (not an
+    arbitrary pick) keep the result the same when a task is retried.
     Returns one row per stored fact and per new pair with: observation_id
     (null when new), period_id, series_id, period_date (batch rows only),
     old_value, new_value, old_loaded_at and ``in_batch``. A pair stored twice
@@ -69,8 +71,8 @@ def merge_batch(validated: DataFrame, observation: DataFrame) -> DataFrame:
     """
     accepted = (
         validated.where(F.col("reject_reason").isNull())
-        .select("period_id", "series_id", "period_date", F.col("value").alias("new_value"))
-        .dropDuplicates(["period_id", "series_id"])
+        .groupBy("period_id", "series_id")
+        .agg(F.min("period_date").alias("period_date"), F.max("value").alias("new_value"))
         .withColumn("in_batch", F.lit(True))
     )
     stored = observation.select(

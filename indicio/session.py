@@ -15,8 +15,10 @@ from datetime import datetime, timezone
 from pyspark.sql import SparkSession
 
 # Settings the jobs are written for. AQE re-plans joins and coalesces
-# partitions at run time; skew-join splitting guards the hot series.
+# partitions at run time; skew-join splitting guards the hot series. The
+# jobs are batch jobs, so the web UI stays off.
 RECOMMENDED_CONF = {
+    "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",

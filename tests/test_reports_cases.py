@@ -5,6 +5,7 @@ import pytest
 from indicio.operators import reports
 from tests.helpers import d, frame, period_rows
 
+# Made-up months and index values around the report boundaries.
 PERIODS = period_rows([(1, "2022-01-01"), (2, "2022-02-01"), (3, "2022-03-01"), (4, "2022-04-01"),
                        (5, "2023-01-01"), (6, "2023-02-01")])
 

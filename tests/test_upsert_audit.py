@@ -13,6 +13,7 @@ T = "2025-06-01 12:00:00"
 
 @pytest.fixture()
 def warehouse(spark):
+    """A made-up warehouse: three months, two series, two facts and one logged delete."""
     periods = frame(spark, "period_dim", period_rows([(1, "2022-01-01"), (2, "2022-02-01"), (3, "2022-03-01")]))
     series = frame(spark, "series_dim", [("A", "a", "u", "f", "c"), ("B", "b", "u", "f", "c")])
     catalog = frame(spark, "series_catalog", [("A", "0", "a", "Rates"), ("B", "1", "b", "Rates")])
