@@ -16,8 +16,8 @@ from indicio.operators import cleaning, dimensions, history, loads, merge, quali
 from indicio.plans import export as export_plan
 from indicio.plans import files as file_plan
 from indicio.plans import load as load_plan
-from indicio.plans.warehouse import Warehouse
-from indicio.session import shared_dir, work_path
+from indicio.plans.warehouse import Warehouse, write_parquet
+from indicio.session import work_path
 from indicio.sources import csv_files, documents, payloads
 from indicio.sources.tables import read_table
 
@@ -212,17 +212,20 @@ def validate_observations(spark: SparkSession, data_dir: str) -> DataFrame:
                                        _t(spark, data_dir, "series_dim"))
 
 
-def _checkpoint(df: DataFrame) -> DataFrame:
-    """Materialize `df` in the session's checkpoint folder (reliable, lineage cut)."""
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+def _materialize(df: DataFrame) -> DataFrame:
+    """Write `df` once as a staging table in the shared folder and read it back (lineage cut).
+
+    Unlike ``checkpoint()``, which computes the plan once to count and again
+    to save, this runs the plan a single time.
+    """
+    return write_parquet(df, work_path(df.sparkSession, "staging"))
 
 
 def _upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     _, changes = merge.upsert_plan(
         _t(spark, data_dir, "monthly_batch"), _t(spark, data_dir, "period_dim"),
         _t(spark, data_dir, "series_dim"), _t(spark, data_dir, "series_catalog"),
-        _t(spark, data_dir, "observation"), _t(spark, data_dir, "audit_log"), materialize=_checkpoint)
+        _t(spark, data_dir, "observation"), _t(spark, data_dir, "audit_log"), materialize=_materialize)
     return changes
 
 
@@ -254,8 +257,6 @@ def audit_deletes(spark: SparkSession, data_dir: str, run_ts: str = DEFAULT_RUN_
 
 def delete_in_warehouse(warehouse: Warehouse, requests: DataFrame, run_ts: str = DEFAULT_RUN_TS) -> DataFrame:
     """Delete requested facts: write the snapshot without them, append and return the DELETE rows."""
-    from indicio.plans.warehouse import write_parquet
-
     state = warehouse.tables()
     version, run_dir = warehouse.new_run()
     kept, audit = merge.delete_facts(state["observation"], requests, state["audit_log"], _ts(run_ts))
