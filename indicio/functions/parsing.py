@@ -20,7 +20,9 @@ DMY_PATTERN = r"^\d{1,2}/\d{1,2}/\d{4}$"
 # ISO calendar date with a two-digit month and day (2005-01-03).
 ISO_PATTERN = r"^\d{4}-\d{2}-\d{2}$"
 # A decimal numeral: optional sign, digits with an optional fraction, optional exponent.
-NUMERAL_PATTERN = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
+NUMERAL_PATTERN = r"[+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?"
+# The whole text: white space, one numeral (captured), white space.
+_PADDED_NUMERAL = f"^{SPACE_CLASS}*({NUMERAL_PATTERN}){SPACE_CLASS}*$"
 
 RAW_VALUE_TYPE = "decimal(28,10)"
 STORED_VALUE_TYPE = "decimal(18,6)"
@@ -51,10 +53,12 @@ def to_number(c: Column | str) -> Column:
     """Raw value text to decimal(28,10): drop commas, trim, accept plain numerals only.
 
     Text such as N/E, n.d., inf, NaN, or a numeral that overflows decimal(28,10)
-    becomes null; casting rounds half away from zero at ten places.
+    becomes null; casting rounds half away from zero at ten places. One
+    anchored regex both trims and validates (no match gives '', which the
+    cast turns into null), so each value is scanned once.
     """
-    text = strip_space(F.regexp_replace(_col(c), ",", ""))
-    return F.when(text.rlike(NUMERAL_PATTERN), text.try_cast(RAW_VALUE_TYPE))
+    no_commas = F.replace(_col(c), F.lit(","), F.lit(""))
+    return F.regexp_extract(no_commas, _PADDED_NUMERAL, 1).try_cast(RAW_VALUE_TYPE)
 
 
 def quantize(c: Column | str, scale: int = 6, target: str = STORED_VALUE_TYPE) -> Column:
