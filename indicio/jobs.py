@@ -82,9 +82,10 @@ def extract_and_clean_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_clean_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The written lines read back as text, in file order (part files by name, then line)."""
     out = work_path(spark, "clean_csv")
     file_plan.clean_csv(spark, _t(spark, data_dir, "extract_rows"), out)
-    return csv_files.read_csv_text(spark, out)
+    return csv_files.read_long_csv(spark, out).orderBy("row_no").drop("row_no")
 
 
 def clean_points(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -95,3 +95,11 @@ def test_report_views_by_name(spark):
     assert counts["inflation_thermometer"] == 2 and counts["savings_advice"] == 0
     assert spark.table("seasonal_profile").count() == 2
     assert spark.sql("SELECT * FROM inflation_thermometer").where(F.col("period") == "2022-02").count() == 1
+
+
+def test_clean_csv_read_back_in_file_order(spark, sf001):
+    from indicio import jobs
+
+    lines = [(r.id_serie, r.fecha) for r in jobs.write_clean_csv(spark, sf001).collect()]
+    assert lines == sorted(lines, key=lambda k: (k[0] is not None, k[0] or "", k[1]))
+    assert len(lines) == len(set(lines))
