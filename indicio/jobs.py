@@ -62,8 +62,7 @@ def extraction_summary(spark: SparkSession, data_dir: str, start: str = START, e
 
 def write_raw_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     out = work_path(spark, "raw_csv")
-    raw = file_plan.raw_extract(_t(spark, data_dir, "api_payloads"), _t(spark, data_dir, "series_catalog"))
-    csv_files.write_csv(raw, out)
+    file_plan.write_raw_extract(_t(spark, data_dir, "api_payloads"), _t(spark, data_dir, "series_catalog"), out)
     return csv_files.read_csv_text(spark, out)
 
 

@@ -27,8 +27,14 @@ class FileRun:
     stats: dict | None = None
 
 
-def raw_extract(payloads: DataFrame, catalog: DataFrame) -> DataFrame:
-    """The five-column raw extract: catalog name and category, ISO date (strict), raw value text."""
+ARRIVAL = ("fetched_at", "payload_id", "position")
+
+
+def raw_extract(payloads: DataFrame, catalog: DataFrame, keep_arrival: bool = False) -> DataFrame:
+    """The five-column raw extract: catalog name and category, ISO date (strict), raw value text.
+
+    With `keep_arrival` the arrival columns are kept so a writer can order lines by them.
+    """
     long = summaries.extract_long(payloads, catalog)
     iso = cleaning.normalize_dates(long, "raw_date", "fecha")
     return iso.select(
@@ -37,9 +43,20 @@ def raw_extract(payloads: DataFrame, catalog: DataFrame) -> DataFrame:
         F.col("category").alias("categoria"),
         "fecha",
         F.col("raw_value").alias("valor"),
+        *(ARRIVAL if keep_arrival else ()),
     )
 
 
+def write_raw_extract(payloads: DataFrame, catalog: DataFrame, path: str) -> None:
+    """Write the raw extract with its lines in arrival order across the part files.
+
+    Line order is what later cleaning reads as arrival order (the last line of
+    a series and date wins), so the writer range-sorts on the arrival key.
+    """
+    rows = raw_extract(payloads, catalog, keep_arrival=True).orderBy(*ARRIVAL)
+    csv_files.write_csv(rows.select(*csv_files.HEADER), path)
+
+
 def extract_to_csv(spark: SparkSession, payloads: DataFrame, catalog: DataFrame, out_base: str,
                    start: str = cleaning.DEFAULT_START, end: str = cleaning.DEFAULT_END) -> FileRun:
     """Write the raw long CSV and the extraction summary as a new committed version.
@@ -49,7 +66,7 @@ def extract_to_csv(spark: SparkSession, payloads: DataFrame, catalog: DataFrame,
     """
     version, folder = commits.new_version(out_base)
     raw_path, summary_path = f"{folder}/{RAW_CSV}", f"{folder}/{SUMMARY}"
-    csv_files.write_csv(raw_extract(payloads, catalog), raw_path)
+    write_raw_extract(payloads, catalog, raw_path)
     summaries.extraction_summary(payloads, catalog, start, end).write.mode("errorifexists").parquet(summary_path)
     commits.commit(spark, out_base, version, [{"name": RAW_CSV, "path": raw_path},
                                               {"name": SUMMARY, "path": summary_path}])

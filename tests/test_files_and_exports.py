@@ -103,3 +103,46 @@ def test_clean_csv_read_back_in_file_order(spark, sf001):
     lines = [(r.id_serie, r.fecha) for r in jobs.write_clean_csv(spark, sf001).collect()]
     assert lines == sorted(lines, key=lambda k: (k[0] is not None, k[0] or "", k[1]))
     assert len(lines) == len(set(lines))
+
+
+def test_export_table_round_trip(spark, sf001):
+    from indicio import jobs
+    from tests.compare import diff
+
+    back = jobs.export_table(spark, sf001).collect()
+    want = documents.to_documents(jobs._t(spark, sf001, "observation")).collect()
+    assert diff(back, [tuple(r) for r in want]) == ""
+
+
+# Made-up landed responses whose point dates are all valid, with padded and quoted value text.
+FLOW_BODIES = [
+    ('{"bmx":{"series":[{"datos":[{"fecha":"03/01/2022","dato":" 1,000.5 "},'
+     '{"fecha":"4/1/2022","dato":"N/E"},{"fecha":"05/01/2022","dato":"say \\"hi\\""}]}]}}'),
+    '{"bmx":{"series":[{"datos":[{"fecha":"03/01/2022","dato":"7"},{"fecha":"01/02/2022","dato":null}]}]}}',
+    '<html>503</html>',
+]
+
+
+def test_file_flow_end_to_end(spark, scratch):
+    payloads = frame(spark, "api_payloads", [
+        ("1", "SP1", "2022-01-01", "2024-12-31", "2025-01-01 00:00:00", "200", FLOW_BODIES[0]),
+        ("2", "SP1", "2022-01-01", "2024-12-31", "2025-01-02 00:00:00", "200", FLOW_BODIES[1]),
+        ("3", "SF1", "2022-01-01", "2024-12-31", "2025-01-03 00:00:00", "503", FLOW_BODIES[2]),
+    ])
+    catalog = frame(spark, "series_catalog", [("SP1", "0", "Headline", "Inflation"), ("SF1", "1", "Rate", "Rates")])
+    cleaned, figures = file_plan.extract_and_clean_files(spark, payloads, catalog, f"{scratch}/files")
+    raw = csv_files.read_long_csv(spark, commits_path(spark, f"{scratch}/files", "raw_csv")).collect()
+    assert sorted((r.fecha, r.valor) for r in raw) == sorted([
+        ("2022-01-03", " 1,000.5 "), ("2022-01-04", "N/E"), ("2022-01-05", 'say "hi"'),
+        ("2022-01-03", "7"), ("2022-02-01", None)])
+    got = {r.fecha: r.valor for r in cleaned.collect()}
+    # The later payload re-sent 03/01 as 7; the quoted text and N/E are filled forward from it.
+    assert got == {dt.date(2022, 1, 3): d("7"), dt.date(2022, 1, 4): d("7"), dt.date(2022, 1, 5): d("7"),
+                   dt.date(2022, 2, 1): d("7")}
+    assert figures["duplicates_removed"] == 1 and figures["rows_out"] == 4 and figures["values_imputed"] == 3
+
+
+def commits_path(spark, base, name):
+    from indicio.sources import commits
+
+    return commits.latest_entries(spark, base)[name]
