@@ -16,7 +16,7 @@ from indicio.operators import cleaning, dimensions, history, loads, merge, quali
 from indicio.plans import export as export_plan
 from indicio.plans import files as file_plan
 from indicio.plans import load as load_plan
-from indicio.plans.warehouse import Warehouse, write_parquet
+from indicio.plans.warehouse import Warehouse, lit_floor, write_parquet
 from indicio.session import work_path
 from indicio.sources import csv_files, documents, payloads
 from indicio.sources.tables import read_table
@@ -258,11 +258,14 @@ def audit_deletes(spark: SparkSession, data_dir: str, run_ts: str = DEFAULT_RUN_
 def delete_in_warehouse(warehouse: Warehouse, requests: DataFrame, run_ts: str = DEFAULT_RUN_TS) -> DataFrame:
     """Delete requested facts: write the snapshot without them, append and return the DELETE rows."""
     state = warehouse.tables()
+    floors = warehouse.id_floors(state)
     version, run_dir = warehouse.new_run()
-    kept, audit = merge.delete_facts(state["observation"], requests, state["audit_log"], _ts(run_ts))
+    kept, audit = merge.delete_facts(state["observation"], requests, state["audit_log"], _ts(run_ts),
+                                     audit_floor=lit_floor(floors["audit_id"]))
     write_parquet(kept, f"{run_dir}/observation", "series_id", "period_id")
     written = write_parquet(audit, f"{run_dir}/audit_log")
-    warehouse.commit(version, {"observation": f"{run_dir}/observation"}, {"audit_log": f"{run_dir}/audit_log"})
+    warehouse.commit(version, {"observation": f"{run_dir}/observation"}, {"audit_log": f"{run_dir}/audit_log"},
+                     {**floors, "audit_id": floors["audit_id"] + written.count()})
     return written
 
 

@@ -117,8 +117,13 @@ def snapshot_from_changes(changes: DataFrame, run_ts: Column) -> DataFrame:
     )
 
 
-def change_audit(changes: DataFrame, catalog: DataFrame, audit_log: DataFrame, run_ts: Column) -> DataFrame:
-    """INSERT and UPDATE change-log rows of a change set, ids above every stored audit_id."""
+def change_audit(changes: DataFrame, catalog: DataFrame, audit_log: DataFrame, run_ts: Column,
+                 audit_floor: Column | None = None) -> DataFrame:
+    """INSERT and UPDATE change-log rows of a change set, ids above every stored audit_id.
+
+    `audit_floor`, when known (a recorded high-water mark), saves scanning the log for it.
+    """
+    floor = audit_floor if audit_floor is not None else max_id(audit_log, "audit_id")
     logged = changes.where(F.col("operation").isin("INSERT", "UPDATE")).withColumn(
         "operation_type", F.col("operation"))
     s, p = F.col("series_id"), F.col("period_id").cast("string")
@@ -131,7 +136,7 @@ def change_audit(changes: DataFrame, catalog: DataFrame, audit_log: DataFrame, r
                  F.lit(", old="), six_decimals("old_value"), F.lit(", new="), six_decimals("new_value")),
     )
     rows = _catalog_order(logged, catalog).withColumn("description", description)
-    numbered = number_rows(rows, "audit_id", max_id(audit_log, "audit_id"), ["series_id"], _series_order(),
+    numbered = number_rows(rows, "audit_id", floor, ["series_id"], _series_order(),
                            [F.col("period_id").asc(), F.col("observation_id").asc()], ("_ord",))
     return numbered.select(
         "audit_id",
@@ -146,7 +151,8 @@ def change_audit(changes: DataFrame, catalog: DataFrame, audit_log: DataFrame, r
 
 def upsert_plan(batch: DataFrame, period_dim: DataFrame, series_dim: DataFrame, catalog: DataFrame,
                 observation: DataFrame, audit_log: DataFrame,
-                materialize: Callable[[DataFrame], DataFrame] | None = None) -> tuple[DataFrame, DataFrame]:
+                materialize: Callable[[DataFrame], DataFrame] | None = None,
+                id_floor: Column | None = None) -> tuple[DataFrame, DataFrame]:
     """(validated rows, change set) for a monthly batch against the stored facts.
 
     The change set reads the merged rows three times (kept facts, new facts
@@ -157,7 +163,8 @@ def upsert_plan(batch: DataFrame, period_dim: DataFrame, series_dim: DataFrame,
     merged = merge_batch(validated, observation)
     if materialize is not None:
         merged = materialize(merged)
-    changes = change_set(merged, catalog, id_base(observation, audit_log))
+    floor = id_floor if id_floor is not None else id_base(observation, audit_log)
+    changes = change_set(merged, catalog, floor)
     return validated, changes
 
 
@@ -167,7 +174,7 @@ def assign_keys(changes: DataFrame) -> DataFrame:
 
 
 def delete_facts(observation: DataFrame, requests: DataFrame, audit_log: DataFrame,
-                 run_ts: Column) -> tuple[DataFrame, DataFrame]:
+                 run_ts: Column, audit_floor: Column | None = None) -> tuple[DataFrame, DataFrame]:
     """(snapshot without the requested facts, DELETE change-log rows).
 
     Repeated requests count once; unknown ids do nothing. A null stored value
@@ -181,7 +188,8 @@ def delete_facts(observation: DataFrame, requests: DataFrame, audit_log: DataFra
         F.col("period_id").cast("string"), F.lit(", value="), six_decimals("value"),
     )
     rows = removed.withColumn("description", description)
-    numbered = number_rows(rows, "audit_id", max_id(audit_log, "audit_id"), ["series_id"],
+    floor = audit_floor if audit_floor is not None else max_id(audit_log, "audit_id")
+    numbered = number_rows(rows, "audit_id", floor, ["series_id"],
                            [F.col("series_id").asc()], [F.col("observation_id").asc()])
     audit = numbered.select(
         "audit_id",

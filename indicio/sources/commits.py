@@ -63,10 +63,13 @@ def committed_tags(spark: SparkSession, base: str) -> set[str]:
 
 def read_log(spark: SparkSession, base: str) -> list[dict]:
     """Every commit record under `base`, oldest first (a small driver-side list of metadata)."""
-    log = committed(spark, base)
+    log = committed(spark, base, with_info=True)
     if log is None:
         return []
-    return [r.asDict() for r in log.orderBy("version", "path").collect()]
+    records = [r.asDict() for r in log.orderBy("version", "path").collect()]
+    for r in records:
+        r["info"] = json.loads(r["info"]) if r["info"] else {}
+    return records
 
 
 def latest_entries(spark: SparkSession, base: str, records: list[dict] | None = None) -> dict[str, str]:

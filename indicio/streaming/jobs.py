@@ -19,7 +19,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from indicio import schemas
 from indicio.functions.parsing import parse_dmy_date, to_number
 from indicio.operators import loads, merge
-from indicio.plans.warehouse import Warehouse, write_parquet
+from indicio.plans.warehouse import Warehouse, lit_floor, write_parquet
 from indicio.sources import commits
 from indicio.sources.payloads import ingest_payloads
 from indicio.streaming import series_state
@@ -134,17 +134,22 @@ class ChunkUpsert:
         if tag in commits.committed_tags(wh.spark, wh.root):
             return
         state = wh.tables()
+        floors = wh.id_floors(state)
         ts = F.to_timestamp(F.lit(self.clock()))
         version, run_dir = wh.new_run()
-        validated, changes = merge.upsert_plan(
+        _, changes = merge.upsert_plan(
             chunk, state["period_dim"], state["series_dim"], self.catalog, state["observation"], state["audit_log"],
-            materialize=lambda df: write_parquet(df, f"{run_dir}/staging/merged"))
+            materialize=lambda df: write_parquet(df, f"{run_dir}/staging/merged"),
+            id_floor=lit_floor(floors["observation_id"]))
         changes = write_parquet(changes, f"{run_dir}/staging/changes")
         write_parquet(merge.snapshot_from_changes(changes, ts), f"{run_dir}/observation", "series_id", "period_id")
-        write_parquet(merge.change_audit(changes, self.catalog, state["audit_log"], ts), f"{run_dir}/audit_log")
-        entries = [{"name": "observation", "path": f"{run_dir}/observation", "kind": "snapshot"},
-                   {"name": "audit_log", "path": f"{run_dir}/audit_log", "kind": "log", "info": {"tag": tag}}]
-        commits.commit(wh.spark, wh.root, version, entries)
+        audit = write_parquet(merge.change_audit(changes, self.catalog, state["audit_log"], ts,
+                                                 audit_floor=lit_floor(floors["audit_id"])), f"{run_dir}/audit_log")
+        marks = {**floors,
+                 "observation_id": floors["observation_id"] + changes.where(F.col("operation") == "INSERT").count(),
+                 "audit_id": floors["audit_id"] + audit.count()}
+        wh.commit(version, {"observation": f"{run_dir}/observation"}, {"audit_log": f"{run_dir}/audit_log"},
+                  marks, info={"tag": tag})
 
 
 def stream_upsert_batches(spark: SparkSession, source: str, warehouse: Warehouse, catalog: DataFrame,
