@@ -195,7 +195,8 @@ def clean_to_monthly(api_points: DataFrame) -> DataFrame:
 LONG_COLUMNS = ["id_serie", "nombre_serie", "categoria", "fecha", "valor"]
 
 
-def _parse_long(rows: DataFrame, order_col: str) -> DataFrame:
+def parse_long(rows: DataFrame, order_col: str = "row_no") -> DataFrame:
+    """Long extract rows with trimmed text, ISO dates (null when unreadable) and coerced values."""
     trimmed = trim_text(rows)
     return trimmed.select(
         order_col,
@@ -215,7 +216,7 @@ def clean_long(rows: DataFrame, order_col: str = "row_no") -> DataFrame:
     forward then backward within each id. A series without any number stays,
     with nulls. A null id is a series of its own.
     """
-    parsed = _parse_long(rows, order_col).where(F.col("fecha").isNotNull())
+    parsed = parse_long(rows, order_col).where(F.col("fecha").isNotNull())
     deduped = keep_last(parsed, ["id_serie", "fecha"], order_col, ["nombre_serie", "categoria", "valor"])
     filled = fill_gaps(deduped, ["id_serie"], "fecha", "valor")
     return filled.select(*LONG_COLUMNS, "imputed")
@@ -237,7 +238,7 @@ def cleaning_stats(rows: DataFrame, order_col: str = "row_no") -> DataFrame:
     rows_in, bad_dates (unreadable fecha), duplicates_removed, values_imputed
     (nulls after deduplication minus nulls after the fills) and rows_out.
     """
-    parsed = _parse_long(rows, order_col)
+    parsed = parse_long(rows, order_col)
     intake = parsed.agg(
         F.count(F.lit(1)).alias("rows_in"),
         F.count_if(F.col("fecha").isNull()).alias("bad_dates"),

@@ -80,7 +80,7 @@ def clean_csv(spark: SparkSession, rows: DataFrame, out_path: str, order_col: st
     the sort's range sampling and the write all reuse one computation; a
     lost executor's blocks are recomputed from lineage.
     """
-    intake = cleaning._parse_long(rows, order_col).agg(
+    intake = cleaning.parse_long(rows, order_col).agg(
         F.count(F.lit(1)).alias("rows_in"), F.count_if(F.col("fecha").isNull()).alias("bad_dates")).first()
     cleaned = cleaning.clean_long(rows, order_col).persist(StorageLevel.MEMORY_AND_DISK)
     try:

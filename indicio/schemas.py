@@ -62,11 +62,8 @@ LOAD_AUDIT = _schema(
     "started_at timestamp, finished_at timestamp"
 )
 
-# The long CSV extract, raw (all text) and cleaned.
+# The long CSV extract read as text.
 LONG_CSV_TEXT = _schema("id_serie string, nombre_serie string, categoria string, fecha string, valor string")
-LONG_CSV_CLEAN = _schema(
-    "id_serie string, nombre_serie string, categoria string, fecha date, valor decimal(28,10)"
-)
 
 BY_NAME = {
     "series_catalog": SERIES_CATALOG,

@@ -85,11 +85,3 @@ def log_paths(spark: SparkSession, base: str, name: str, records: list[dict] | N
     """Paths of every committed append-only part of `name`, oldest first."""
     return [r["path"] for r in (records if records is not None else read_log(spark, base))
             if r["kind"] == "log" and r["name"] == name]
-
-
-def latest_version(spark: SparkSession, base: str) -> str | None:
-    log = committed(spark, base)
-    if log is None:
-        return None
-    row = log.agg(F.max("version").alias("v")).first()
-    return row["v"] if row else None

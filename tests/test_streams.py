@@ -1,8 +1,5 @@
 """Streaming jobs equal their batch counterparts, across several files and a restart."""
 
-import os
-
-import pytest
 from pyspark.sql import functions as F
 
 from indicio.operators import cleaning, loads, merge
