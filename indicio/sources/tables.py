@@ -30,8 +30,12 @@ def spread(df: DataFrame, key: str) -> DataFrame:
     stay deterministic when a task is retried. Large inputs already split
     into many partitions and are returned unchanged (no extra shuffle).
     """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
+    try:
+        target = df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:  # sessions without RDD access (remote clients) keep the scan as planned
+        return df
+    if partitions < target:
         return df.repartition(target, key)
     return df
 
