@@ -65,7 +65,7 @@ def monthly_means_stream(payloads: DataFrame) -> DataFrame:
 def stream_payload_ingest(spark: SparkSession, source: str, root: str,
                           files_per_batch: int | None = None) -> DataFrame:
     """Keep monthly means current from a stream of landed payloads; return the current result."""
-    sink = UpdateLog(spark, f"{root}/monthly")
+    sink = UpdateLog(spark, f"{root}/monthly", keys=["series_id", "period_date"])
     run_available(monthly_means_stream(read_stream(spark, source, "api_payloads", files_per_batch)),
                   sink, f"{root}/checkpoint")
     out = sink.latest(["series_id", "period_date"], ["value"])
@@ -82,7 +82,7 @@ def load_state_stream(load_rows: DataFrame) -> DataFrame:
 def stream_load_monitor(spark: SparkSession, source: str, root: str,
                         files_per_batch: int | None = None) -> DataFrame:
     """Per-day load counts and totals over the current state of every load seen so far."""
-    sink = UpdateLog(spark, f"{root}/loads")
+    sink = UpdateLog(spark, f"{root}/loads", keys=["load_id"])
     run_available(load_state_stream(read_stream(spark, source, "load_audit", files_per_batch)),
                   sink, f"{root}/checkpoint")
     current = sink.latest(["load_id"], [c for c in loads.LOAD_COLUMNS if c != "load_id"])
@@ -108,7 +108,7 @@ def audit_counts_stream(audit_rows: DataFrame) -> DataFrame:
 def stream_audit_feed(spark: SparkSession, source: str, root: str,
                       files_per_batch: int | None = None) -> DataFrame:
     """Changes per day and operation: audit rows and distinct facts touched."""
-    sink = UpdateLog(spark, f"{root}/audit")
+    sink = UpdateLog(spark, f"{root}/audit", keys=["day", "operation_type", "record_pk"])
     run_available(audit_counts_stream(read_stream(spark, source, "audit_log", files_per_batch)),
                   sink, f"{root}/checkpoint")
     per_fact = sink.latest(["day", "operation_type", "record_pk"], ["events"])

@@ -5,6 +5,10 @@ the batch id as a tag. A batch replayed after a restart finds its tag and
 is skipped, so nothing is counted twice; a batch that died before its
 commit left an uncommitted folder that readers never see. The current
 result is the latest row per key over the committed batches.
+
+Given its keys, the sink compacts itself every `compact_every` batches: the
+latest row per key is written as a base, and readers start from the last
+base instead of every part ever written.
 """
 
 from __future__ import annotations
@@ -20,10 +24,13 @@ BATCH_COL = "_batch_id"
 
 
 class UpdateLog:
-    def __init__(self, spark: SparkSession, root: str, name: str = "updates"):
+    def __init__(self, spark: SparkSession, root: str, name: str = "updates", keys: list[str] | None = None,
+                 compact_every: int = 32):
         self.spark = spark
         self.root = root.rstrip("/")
         self.name = name
+        self.keys = keys
+        self.compact_every = compact_every
 
     def _tag(self, batch_id: int) -> str:
         return f"{self.name}:{batch_id}"
@@ -37,13 +44,37 @@ class UpdateLog:
         df.withColumn(BATCH_COL, F.lit(batch_id).cast("bigint")).write.mode("errorifexists").parquet(path)
         commits.commit(self.spark, self.root, f"{batch_id:012d}",
                        [{"name": self.name, "path": path, "kind": "log", "info": {"tag": tag}}])
+        self._maybe_compact(batch_id)
         return True
 
     def __call__(self, df: DataFrame, batch_id: int) -> None:
         self.write(df, batch_id)
 
+    def _live_paths(self) -> tuple[list[str], int]:
+        """Paths to read (last base, then later parts) and how many parts follow the base."""
+        records = [r for r in commits.read_log(self.spark, self.root) if r["name"] == self.name]
+        bases = [r for r in records if r["kind"] == "base"]
+        start = max(r["version"] for r in bases) if bases else ""
+        parts = [r["path"] for r in records if r["kind"] == "log" and r["version"] > start]
+        base = [r["path"] for r in bases if r["version"] == start]
+        return base + parts, len(parts)
+
+    def _maybe_compact(self, batch_id: int) -> None:
+        if not self.keys:
+            return
+        paths, since_base = self._live_paths()
+        if since_base < self.compact_every:
+            return
+        rows = self.spark.read.parquet(*paths)
+        latest = F.max_by(F.struct(*[c for c in rows.columns if c not in self.keys]), F.col(BATCH_COL))
+        base = rows.groupBy(*self.keys).agg(latest.alias("_v")).select(*self.keys, "_v.*")
+        path = f"{self.root}/{self.name}/base={batch_id}-{uuid.uuid4().hex[:8]}"
+        base.write.mode("errorifexists").parquet(path)
+        commits.commit(self.spark, self.root, f"{batch_id:012d}.base",
+                       [{"name": self.name, "path": path, "kind": "base"}])
+
     def rows(self) -> DataFrame | None:
-        paths = commits.log_paths(self.spark, self.root, self.name)
+        paths, _ = self._live_paths()
         if not paths:
             return None
         return self.spark.read.parquet(*paths)
