@@ -8,6 +8,8 @@ keyword parameters carry the documented defaults.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +23,8 @@ from indicio.session import work_path
 from indicio.sources import csv_files, documents, payloads
 from indicio.sources.tables import read_table
 
+log = logging.getLogger(__name__)
+
 # Run time stamped on facts, change-log rows and load records when none is given.
 DEFAULT_RUN_TS = "2027-01-01 00:00:00"
 START, END = cleaning.DEFAULT_START, cleaning.DEFAULT_END
@@ -74,22 +78,23 @@ def extract_to_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def extract_and_clean_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    cleaned, _ = file_plan.extract_and_clean_files(spark, _t(spark, data_dir, "api_payloads"),
-                                                   _t(spark, data_dir, "series_catalog"),
-                                                   work_path(spark, "files"))
+    cleaned, figures = file_plan.extract_and_clean_files(spark, _t(spark, data_dir, "api_payloads"),
+                                                         _t(spark, data_dir, "series_catalog"),
+                                                         work_path(spark, "files"))
+    log.info("cleaning figures: %s", figures)
     return cleaned
 
 
 def write_clean_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The written lines read back as text, in file order (part files by name, then line)."""
     out = work_path(spark, "clean_csv")
-    file_plan.clean_csv(spark, _t(spark, data_dir, "extract_rows"), out)
+    log.info("cleaning figures: %s", file_plan.clean_csv(spark, _t(spark, data_dir, "extract_rows"), out))
     return csv_files.read_long_csv(spark, out).orderBy("row_no").drop("row_no")
 
 
 def clean_points(spark: SparkSession, data_dir: str) -> DataFrame:
     out = work_path(spark, "clean_points")
-    file_plan.clean_csv(spark, _t(spark, data_dir, "extract_rows"), out)
+    log.info("cleaning figures: %s", file_plan.clean_csv(spark, _t(spark, data_dir, "extract_rows"), out))
     return file_plan.read_clean_csv(spark, out)
 
 
