@@ -382,13 +382,12 @@ def report_views(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def report_preview(spark: SparkSession, data_dir: str, report: str = "inflation_thermometer",
                    n: int = 15) -> DataFrame:
+    """The first n rows of a report in display order; an unknown report gives no rows."""
     obs, period = _facts(spark, data_dir)
-    base = work_path(spark, "reports")
-    export_plan.publish_reports(spark, obs, period, base)
-    published = export_plan.read_report(spark, base, report, obs, period)
-    if published is None:
-        return reports.report_preview(reports.REPORTS[report](obs, period).limit(0), report, n)
-    return reports.report_preview(reports.REPORTS[report](obs, period), report, n)
+    build = reports.REPORTS.get(report)
+    if build is None:
+        return spark.createDataFrame([], "position int, remaining bigint")
+    return reports.report_preview(build(obs, period), report, n)
 
 
 # ----------------------------------------------------------------- documents

@@ -87,7 +87,10 @@ def change_set(merged: DataFrame, catalog: DataFrame, id_floor: Column) -> DataF
     """Classify merged rows and give new pairs their ids.
 
     ``operation`` is INSERT (new pair), UPDATE (stored value differs at six
-    decimals), UNCHANGED (matched, same value) or KEEP (not in the batch).
+    decimals), UNCHANGED (matched with an equal value, or with a null stored
+    value, which the value comparison of the change log cannot tell apart)
+    or KEEP (not in the batch). UNCHANGED facts still take the new value and
+    load time; only UPDATE is logged.
     New ids follow `id_floor` in catalog order (series outside it last, by
     id), then month.
     """

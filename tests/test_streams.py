@@ -89,3 +89,18 @@ def test_update_log_compaction_keeps_latest_rows(spark, scratch):
     assert {r.k: r.v for r in sink.latest(["k"], ["v"]).collect()} == {0: 40, 1: 41, 2: 42}
     assert sink.rows().count() < 15  # reads a base plus the parts after it, not all five batches
     assert sink.write(spark.range(1).withColumnRenamed("id", "k").withColumn("v", F.lit(-1)), 3) is False
+
+
+def test_payload_stream_resumes_from_its_checkpoint(spark, odd, scratch):
+    payloads = read_table(spark, odd, "api_payloads")
+    ordered = payloads.orderBy("payload_id").collect()
+    half = len(ordered) // 2
+    folder = f"{scratch}/landing"
+    # First landing: the earlier half of the payloads; the stream processes it and stops.
+    spark.createDataFrame(ordered[:half], payloads.schema).write.parquet(f"{folder}/part=1")
+    streams.stream_payload_ingest(spark, f"{folder}/*", f"{scratch}/state")
+    # Second landing arrives later; the restarted stream reads only the new files.
+    spark.createDataFrame(ordered[half:], payloads.schema).write.parquet(f"{folder}/part=2")
+    got = streams.stream_payload_ingest(spark, f"{folder}/*", f"{scratch}/state").collect()
+    want = cleaning.points_to_monthly(arrival_seq(ingest_payloads(payloads))).collect()
+    assert diff(got, [tuple(r) for r in want]) == ""
