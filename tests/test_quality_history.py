@@ -1,6 +1,5 @@
 """Constraint checks and change-log history on small made-up warehouses."""
 
-
 from indicio.operators import history, quality
 from tests.helpers import d, frame, period_rows
 
