@@ -146,3 +146,11 @@ def commits_path(spark, base, name):
     from indicio.sources import commits
 
     return commits.latest_entries(spark, base)[name]
+
+
+def test_command_line_lists_every_job():
+    from indicio.__main__ import available_jobs
+
+    names = set(available_jobs())
+    assert {"clean_to_monthly", "load_warehouse", "stream_payload_ingest", "inflation_rate"} <= names
+    assert "delete_in_warehouse" not in names
