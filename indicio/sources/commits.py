@@ -52,13 +52,24 @@ def committed(spark: SparkSession, base: str, with_info: bool = False) -> DataFr
     return log if with_info else log.drop("info")
 
 
-def committed_tags(spark: SparkSession, base: str) -> set[str]:
-    """The ``tag`` values recorded in commit infos (used to skip work already committed)."""
-    log = committed(spark, base, with_info=True)
-    if log is None:
-        return set()
-    tags = log.select(F.get_json_object("info", "$.tag").alias("tag")).where(F.col("tag").isNotNull()).distinct()
-    return {r["tag"] for r in tags.collect()}
+def _tag_path(base: str, tag: str) -> str:
+    safe = "".join(ch if ch.isalnum() or ch in "-_." else "_" for ch in tag)
+    return f"{base.rstrip('/')}/_tags/tag={safe}"
+
+
+def tag_exists(spark: SparkSession, base: str, tag: str) -> bool:
+    """Whether work tagged `tag` was committed (a path lookup, not a scan of the log)."""
+    try:
+        spark.read.schema("tag string").json(_tag_path(base, tag))
+        return True
+    except AnalysisException:
+        return False
+
+
+def mark_tag(spark: SparkSession, base: str, tag: str) -> None:
+    """Record that the work tagged `tag` is committed (written right after its commit record)."""
+    if not tag_exists(spark, base, tag):
+        spark.range(1).select(F.lit(tag).alias("tag")).coalesce(1).write.mode("append").json(_tag_path(base, tag))
 
 
 def read_log(spark: SparkSession, base: str) -> list[dict]:

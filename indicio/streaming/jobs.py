@@ -131,7 +131,7 @@ class ChunkUpsert:
     def __call__(self, chunk: DataFrame, batch_id: int) -> None:
         wh = self.warehouse
         tag = f"chunk:{batch_id}"
-        if tag in commits.committed_tags(wh.spark, wh.root):
+        if commits.tag_exists(wh.spark, wh.root, tag):
             return
         state = wh.tables()
         floors = wh.id_floors(state)
@@ -150,6 +150,9 @@ class ChunkUpsert:
                  "audit_id": floors["audit_id"] + audit.count()}
         wh.commit(version, {"observation": f"{run_dir}/observation"}, {"audit_log": f"{run_dir}/audit_log"},
                   marks, info={"tag": tag})
+        # A replay after a crash between these two writes finds every pair already stored with the
+        # same value, so it logs nothing new.
+        commits.mark_tag(wh.spark, wh.root, tag)
 
 
 def stream_upsert_batches(spark: SparkSession, source: str, warehouse: Warehouse, catalog: DataFrame,

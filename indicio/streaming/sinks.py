@@ -1,10 +1,12 @@
 """An exactly-once ``foreachBatch`` sink for update-mode streams.
 
 Each micro-batch's rows are written once to a new folder and committed with
-the batch id as a tag. A batch replayed after a restart finds its tag and
-is skipped, so nothing is counted twice; a batch that died before its
-commit left an uncommitted folder that readers never see. The current
-result is the latest row per key over the committed batches.
+the batch id as a tag. A batch replayed after a restart finds its tag (a
+path lookup) and is skipped, so nothing is counted twice; a batch that died
+before its commit left an uncommitted folder that readers never see. Should
+a process die between the commit and the tag, the replayed rows repeat the
+committed ones exactly, and the current result - the latest row per key
+over the committed batches - is unchanged.
 
 Given its keys, the sink compacts itself every `compact_every` batches: the
 latest row per key is written as a base, and readers start from the last
@@ -38,12 +40,13 @@ class UpdateLog:
     def write(self, df: DataFrame, batch_id: int) -> bool:
         """Append a micro-batch once; returns False when it was already committed."""
         tag = self._tag(batch_id)
-        if tag in commits.committed_tags(self.spark, self.root):
+        if commits.tag_exists(self.spark, self.root, tag):
             return False
         path = f"{self.root}/{self.name}/batch={batch_id}-{uuid.uuid4().hex[:8]}"
         df.withColumn(BATCH_COL, F.lit(batch_id).cast("bigint")).write.mode("errorifexists").parquet(path)
         commits.commit(self.spark, self.root, f"{batch_id:012d}",
                        [{"name": self.name, "path": path, "kind": "log", "info": {"tag": tag}}])
+        commits.mark_tag(self.spark, self.root, tag)
         self._maybe_compact(batch_id)
         return True
 
