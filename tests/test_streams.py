@@ -104,3 +104,16 @@ def test_payload_stream_resumes_from_its_checkpoint(spark, odd, scratch):
     got = streams.stream_payload_ingest(spark, f"{folder}/*", f"{scratch}/state").collect()
     want = cleaning.points_to_monthly(arrival_seq(ingest_payloads(payloads))).collect()
     assert diff(got, [tuple(r) for r in want]) == ""
+
+
+def test_replayed_chunk_is_not_applied_twice(spark, odd, scratch):
+    catalog = read_table(spark, odd, "series_catalog")
+    wh = Warehouse(spark, f"{scratch}/wh", odd)
+    apply = streams.ChunkUpsert(wh, catalog, clock=lambda: "2027-01-01 00:00:00")
+    chunk = read_table(spark, odd, "monthly_batch")
+    apply(chunk, 0)
+    facts, logged = wh.table("observation").count(), wh.table("audit_log").count()
+    apply(chunk, 0)  # delivered again after a restart
+    assert (wh.table("observation").count(), wh.table("audit_log").count()) == (facts, logged)
+    apply(chunk, 1)  # the same rows as a new chunk: values unchanged, so nothing is logged
+    assert (wh.table("observation").count(), wh.table("audit_log").count()) == (facts, logged)
