@@ -216,8 +216,13 @@ def clean_long(rows: DataFrame, order_col: str = "row_no") -> DataFrame:
     forward then backward within each id. A series without any number stays,
     with nulls. A null id is a series of its own.
     """
-    parsed = parse_long(rows, order_col).where(F.col("fecha").isNotNull())
-    deduped = keep_last(parsed, ["id_serie", "fecha"], order_col, ["nombre_serie", "categoria", "valor"])
+    return clean_parsed(parse_long(rows, order_col), order_col)
+
+
+def clean_parsed(parsed: DataFrame, order_col: str = "row_no") -> DataFrame:
+    """The cleaning steps after :func:`parse_long`: drop unreadable dates, keep last, fill."""
+    dated = parsed.where(F.col("fecha").isNotNull())
+    deduped = keep_last(dated, ["id_serie", "fecha"], order_col, ["nombre_serie", "categoria", "valor"])
     filled = fill_gaps(deduped, ["id_serie"], "fecha", "valor")
     return filled.select(*LONG_COLUMNS, "imputed")
 

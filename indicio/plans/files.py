@@ -76,14 +76,16 @@ def extract_to_csv(spark: SparkSession, payloads: DataFrame, catalog: DataFrame,
 def clean_csv(spark: SparkSession, rows: DataFrame, out_path: str, order_col: str = "row_no") -> dict:
     """Clean long rows, write them sorted as CSV, and return the cleaning figures.
 
-    The cleaned rows are persisted (memory, spilling to disk) so the figures,
-    the sort's range sampling and the write all reuse one computation; a
-    lost executor's blocks are recomputed from lineage.
+    The parsed rows and the cleaned rows are persisted (memory, spilling to
+    disk), so the text is parsed once and the figures, the sort's range
+    sampling and the write reuse one computation; a lost executor's blocks
+    are recomputed from lineage.
     """
-    intake = cleaning.parse_long(rows, order_col).agg(
-        F.count(F.lit(1)).alias("rows_in"), F.count_if(F.col("fecha").isNull()).alias("bad_dates")).first()
-    cleaned = cleaning.clean_long(rows, order_col).persist(StorageLevel.MEMORY_AND_DISK)
+    parsed = cleaning.parse_long(rows, order_col).persist(StorageLevel.MEMORY_AND_DISK)
+    cleaned = cleaning.clean_parsed(parsed, order_col).persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        intake = parsed.agg(F.count(F.lit(1)).alias("rows_in"),
+                            F.count_if(F.col("fecha").isNull()).alias("bad_dates")).first()
         outcome = cleaned.agg(F.count(F.lit(1)).alias("rows_out"),
                               F.count_if(F.col("imputed")).alias("values_imputed")).first()
         out = cleaned.select(
@@ -94,6 +96,7 @@ def clean_csv(spark: SparkSession, rows: DataFrame, out_path: str, order_col: st
         csv_files.write_sorted_csv(out, out_path, F.col("id_serie").asc_nulls_first(), F.col("fecha").asc())
     finally:
         cleaned.unpersist()
+        parsed.unpersist()
     figures = {**intake.asDict(), **outcome.asDict()}
     figures["duplicates_removed"] = figures["rows_in"] - figures["bad_dates"] - figures["rows_out"]
     return figures
