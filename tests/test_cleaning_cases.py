@@ -141,3 +141,16 @@ def test_results_do_not_depend_on_partitioning(spark, points):
     one = sorted(cleaning.clean_to_monthly(points.coalesce(1)).collect())
     many = sorted(cleaning.clean_to_monthly(points.repartition(7, F.col("seq"))).collect())
     assert one == many
+
+
+def test_series_coverage_counts_and_fails_without_data(spark, points):
+    from indicio.operators.summaries import series_coverage
+
+    catalog = frame(spark, "series_catalog", [("A", "0", "a", "Rates"), ("B", "1", "b", "Rates"),
+                                              ("Q", "2", "q", "Rates")])
+    got = {r.series_id: (r.months, r.has_data, r.series_with_data)
+           for r in series_coverage(cleaning.clean_to_monthly(points), catalog).collect()}
+    assert got == {"A": (3, True, 1), "B": (0, False, 1), "Q": (0, False, 1)}
+    empty = frame(spark, "series_catalog", [("Q", "2", "q", "Rates")])
+    with pytest.raises(Exception, match="no catalog series has any monthly data"):
+        series_coverage(cleaning.clean_to_monthly(points), empty).collect()
