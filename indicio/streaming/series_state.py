@@ -27,43 +27,41 @@ _LIMIT = Decimal("1000000000000")  # values need at most twelve integer digits
 _EPOCH = pd.Timestamp("1970-01-01")
 
 
-def _merge(days, arrival, vals, batch: pd.DataFrame):
-    """Keep-last per date over the stored points and the new ones."""
-    latest: dict[int, tuple[tuple, str | None]] = {}
-    for d, a, v in zip(days, arrival, vals):
-        latest[int(d)] = (tuple(a), v)
-    for row in batch.itertuples(index=False):
-        key = (int(row.ts), int(row.payload_id), int(row.position))
-        day = int(row.day)
-        val = None if row.value is None or (isinstance(row.value, float) and pd.isna(row.value)) else str(row.value)
-        if day not in latest or latest[day][0] < key:
-            latest[day] = (key, val)
-    return latest
+def _merge(days, arrival, vals, batch: pd.DataFrame) -> pd.DataFrame:
+    """Keep-last per date over the stored points and the new ones (vectorized)."""
+    stored = pd.DataFrame({
+        "day": pd.Series(days, dtype="int64"),
+        "ts": pd.Series([a[0] for a in arrival], dtype="int64"),
+        "payload_id": pd.Series([a[1] for a in arrival], dtype="int64"),
+        "position": pd.Series([a[2] for a in arrival], dtype="int64"),
+        "value": pd.Series(vals, dtype="object"),
+    })
+    fresh = pd.DataFrame({
+        "day": batch["day"].astype("int64"),
+        "ts": batch["ts"].astype("int64"),
+        "payload_id": batch["payload_id"].astype("int64"),
+        "position": batch["position"].astype("int64"),
+        "value": batch["value"].map(lambda v: None if v is None or v != v else str(v)).astype("object"),
+    })
+    both = pd.concat([stored, fresh], ignore_index=True)
+    both = both.sort_values(["day", "ts", "payload_id", "position"], kind="stable")
+    return both.drop_duplicates("day", keep="last").reset_index(drop=True)
 
 
-def _monthly(latest: dict) -> list[tuple]:
+def _monthly(latest: pd.DataFrame) -> list[tuple]:
     """Fill forward then backward over dates and average per month (exact)."""
-    ordered = sorted(latest.items())
-    values = [None if v is None else Decimal(v) for _, (_, v) in ordered]
-    last = None
-    for i, v in enumerate(values):
-        if v is None:
-            values[i] = last
-        else:
-            last = v
-    first = next((v for v in values if v is not None), None)
-    if first is None:
+    values = latest["value"].map(lambda v: None if v is None else Decimal(v))
+    filled = values.ffill().bfill()
+    if filled.isna().all():
         return []
-    values = [first if v is None else v for v in values]
-    months: dict[pd.Timestamp, list[Decimal]] = {}
-    for (day, _), v in zip(ordered, values):
-        d = _EPOCH + pd.Timedelta(days=day)
-        months.setdefault(pd.Timestamp(d.year, d.month, 1), []).append(v)
+    days = _EPOCH + pd.to_timedelta(latest["day"], unit="D")
+    month = days.dt.to_period("M").dt.to_timestamp()
     out = []
     with localcontext(Context(prec=60)):
-        for month, vs in sorted(months.items()):
+        for m, group in filled.groupby(month, sort=True):
+            vs = list(group)
             mean = (sum(vs) / len(vs)).quantize(_SIX, rounding=ROUND_HALF_UP)
-            out.append((month.date(), mean if abs(mean) < _LIMIT else None))
+            out.append((m.date(), mean if abs(mean) < _LIMIT else None))
     return out
 
 
@@ -78,11 +76,11 @@ def update_series(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.Da
     if not frames:
         return
     latest = _merge(days, arrival, vals, pd.concat(frames, ignore_index=True))
-    items = sorted(latest.items())
     state.update((
-        [d for d, _ in items],
-        [{"ts": a[0], "payload_id": a[1], "position": a[2]} for _, (a, _) in items],
-        [v for _, (_, v) in items],
+        latest["day"].tolist(),
+        [{"ts": t, "payload_id": p, "position": q}
+         for t, p, q in zip(latest["ts"].tolist(), latest["payload_id"].tolist(), latest["position"].tolist())],
+        latest["value"].tolist(),
     ))
     rows = _monthly(latest)
     yield pd.DataFrame({
