@@ -6,6 +6,11 @@ written, after all its data; readers take the latest committed version.
 Nothing is deleted: a failed or stopped writer leaves an uncommitted
 version that readers ignore. All I/O goes through Spark, so any file system
 the cluster mounts works.
+
+The log is kept in generations so reading it stays cheap: :func:`summarize`
+writes every record so far as one summary, and later records go to the next
+generation's folder. A reader reads the latest summary and the records of
+the current generation only.
 """
 
 from __future__ import annotations
@@ -19,6 +24,8 @@ from pyspark.sql import functions as F
 from indicio.session import new_run_id
 
 COMMITS = "_commits"
+SUMMARIES = "_summaries"
+RECORD_SCHEMA = "version string, name string, path string, kind string, info string"
 
 
 def new_version(base: str) -> tuple[str, str]:
@@ -39,19 +46,52 @@ def commit(spark: SparkSession, base: str, version: str, entries: list[dict]) ->
         for e in entries
     ]
     df = spark.range(1).select(F.inline(F.array(*records)))
-    df.coalesce(1).write.mode("append").json(f"{base.rstrip('/')}/{COMMITS}/version={version}")
+    generation = _generation(spark, base)
+    df.coalesce(1).write.mode("append").json(f"{base.rstrip('/')}/{COMMITS}/gen={generation}/version={version}")
 
 
-def committed(spark: SparkSession, base: str, with_info: bool = False) -> DataFrame | None:
-    """All commit records under `base`, or None when nothing was ever committed."""
+def _read(spark: SparkSession, path: str, schema: str = RECORD_SCHEMA) -> DataFrame | None:
     try:
-        log = spark.read.schema("version string, name string, path string, kind string, info string") \
-            .json(f"{base.rstrip('/')}/{COMMITS}/*")
+        return spark.read.schema(schema).json(path)
     except AnalysisException:
         return None
+
+
+def _generation(spark: SparkSession, base: str) -> int:
+    """The current generation: one past the latest summary (0 before any)."""
+    summaries = _read(spark, f"{base.rstrip('/')}/{SUMMARIES}", RECORD_SCHEMA + ", gen int")
+    if summaries is None:
+        return 0
+    latest = summaries.select(F.max("gen")).first()[0]
+    return 0 if latest is None else latest
+
+
+def committed(spark: SparkSession, base: str, with_info: bool = False) -> DataFrame | None:
+    """All commit records under `base` (latest summary plus the current generation), or None."""
+    root = base.rstrip("/")
+    generation = _generation(spark, base)
+    parts = []
+    summary = _read(spark, f"{root}/{SUMMARIES}/gen={generation}") if generation else None
+    if summary is not None:
+        parts.append(summary)
+    current = _read(spark, f"{root}/{COMMITS}/gen={generation}/*")
+    if current is not None:
+        parts.append(current)
+    if not parts:
+        return None
+    log = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
     return log if with_info else log.drop("info")
 
 
+def summarize(spark: SparkSession, base: str) -> None:
+    """Write every record so far as one summary and start a new generation of the log."""
+    log = committed(spark, base, with_info=True)
+    if log is None:
+        return
+    generation = _generation(spark, base) + 1
+    log.coalesce(1).write.mode("errorifexists").json(f"{base.rstrip('/')}/{SUMMARIES}/gen={generation}")
+
+
 def _tag_path(base: str, tag: str) -> str:
     safe = "".join(ch if ch.isalnum() or ch in "-_." else "_" for ch in tag)
     return f"{base.rstrip('/')}/_tags/tag={safe}"

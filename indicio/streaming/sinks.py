@@ -75,6 +75,7 @@ class UpdateLog:
         base.write.mode("errorifexists").parquet(path)
         commits.commit(self.spark, self.root, f"{batch_id:012d}.base",
                        [{"name": self.name, "path": path, "kind": "base"}])
+        commits.summarize(self.spark, self.root)
 
     def rows(self) -> DataFrame | None:
         paths, _ = self._live_paths()

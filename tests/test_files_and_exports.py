@@ -154,3 +154,19 @@ def test_command_line_lists_every_job():
     names = set(available_jobs())
     assert {"clean_to_monthly", "load_warehouse", "stream_payload_ingest", "inflation_rate"} <= names
     assert "delete_in_warehouse" not in names
+
+
+def test_commit_log_generations_keep_every_record(spark, scratch):
+    from indicio.sources import commits
+
+    base = f"{scratch}/log"
+    assert commits.read_log(spark, base) == []
+    commits.commit(spark, base, "v1", [{"name": "a", "path": "p1"}])
+    commits.commit(spark, base, "v2", [{"name": "a", "path": "p2", "kind": "log", "info": {"tag": "t"}}])
+    commits.summarize(spark, base)
+    commits.commit(spark, base, "v3", [{"name": "b", "path": "p3"}])
+    records = commits.read_log(spark, base)
+    assert [(r["version"], r["name"], r["path"]) for r in records] == [("v1", "a", "p1"), ("v2", "a", "p2"),
+                                                                       ("v3", "b", "p3")]
+    assert records[1]["info"] == {"tag": "t"}
+    assert commits.latest_entries(spark, base, records) == {"a": "p1", "b": "p3"}
