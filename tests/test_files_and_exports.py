@@ -170,3 +170,21 @@ def test_commit_log_generations_keep_every_record(spark, scratch):
                                                                        ("v3", "b", "p3")]
     assert records[1]["info"] == {"tag": "t"}
     assert commits.latest_entries(spark, base, records) == {"a": "p1", "b": "p3"}
+
+
+def test_invalid_point_date_fails_and_commits_nothing(spark, scratch):
+    from indicio.sources import commits
+
+    # Made-up response with one impossible date among valid ones.
+    body = '{"bmx":{"series":[{"datos":[{"fecha":"03/01/2022","dato":"1"},{"fecha":"31/02/2022","dato":"2"}]}]}}'
+    payloads = frame(spark, "api_payloads", [("1", "SP1", "2022-01-01", "2024-12-31", "2025-01-01 00:00:00",
+                                              "200", body)])
+    catalog = frame(spark, "series_catalog", [("SP1", "0", "Headline", "Inflation")])
+    base = f"{scratch}/files"
+    try:
+        file_plan.extract_to_csv(spark, payloads, catalog, base)
+        raised = False
+    except Exception as exc:
+        raised = "invalid day/month/year date: 31/02/2022" in str(exc)
+    assert raised
+    assert commits.read_log(spark, base) == []
