@@ -424,7 +424,7 @@ def dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     obs, period = _facts(spark, data_dir)
     base = work_path(spark, "reports")
     export_plan.publish_reports(spark, obs, period, base)
-    return export_plan.dashboard(spark, base, obs, period)
+    return export_plan.dashboard(spark, base)
 
 
 # ----------------------------------------------------------------- streams

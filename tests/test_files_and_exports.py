@@ -80,7 +80,7 @@ def test_published_reports_and_dashboard(spark, scratch):
     written = export_plan.publish_reports(spark, tables["observation"], tables["period_dim"], base).collect()
     assert {(r.collection, r.documents) for r in written} == {("inflation_thermometer", 2), ("seasonal_profile", 2)}
     board = {r.report: (r.rows_shown, r.rows_remaining)
-             for r in export_plan.dashboard(spark, base, tables["observation"], tables["period_dim"]).collect()}
+             for r in export_plan.dashboard(spark, base).collect()}
     assert board == {"inflation_thermometer": (2, 0), "seasonal_profile": (2, 0)}
     back = export_plan.read_report(spark, base, "inflation_thermometer", tables["observation"], tables["period_dim"])
     assert sorted(r.cpi_index for r in back.collect()) == [1.5, 101.0]
