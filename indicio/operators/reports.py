@@ -28,7 +28,8 @@ REPORT_NAMES = (
 
 
 def _dec(c: Column, scale: int) -> Column:
-    return F.round(c, scale).cast(f"decimal(18,{scale})")
+    """Round half away from zero to `scale` places as decimal(18, scale); null if it does not fit."""
+    return F.round(c, scale).try_cast(f"decimal(18,{scale})")
 
 
 def series_slice(observation: DataFrame, period_dim: DataFrame, series_id: str = HEADLINE) -> DataFrame:

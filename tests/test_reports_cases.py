@@ -83,3 +83,9 @@ def test_report_preview_counts(spark, rows, shown, remaining):
     assert {r.remaining for r in got} == {remaining}
     assert "year" not in preview.columns
     assert got[0].period == "2000-01"
+
+
+def test_inflation_rate_overflow_is_null_not_an_error(spark):
+    obs, per = _facts(spark, {"SP1": [(1, "0.000001"), (5, "900000000000")]})
+    got = [(r.period, r.annual_inflation_pct) for r in reports.inflation_rate(obs, per).collect()]
+    assert got == [("2023-01", None)]
