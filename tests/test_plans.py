@@ -39,3 +39,21 @@ def test_monthly_pipeline_shuffles_twice_and_prunes_columns(spark, sf001):
 def test_keep_last_is_partially_aggregated(spark, sf001):
     plan = _plan(jobs.dedup_keep_last(spark, sf001))
     assert "partial_max_by" in plan
+
+
+def test_reports_broadcast_the_period_dimension(spark, sf001):
+    df = jobs.inflation_origin(spark, sf001)
+    df.collect()
+    plan = _plan(df)
+    assert "BroadcastHashJoin" in plan
+    assert "SortMergeJoin" not in plan
+
+
+def test_merge_shuffles_each_side_once(spark, sf001):
+    from indicio.operators import merge
+
+    merged = merge.merge_batch(jobs.validate_observations(spark, sf001), jobs._t(spark, sf001, "observation"))
+    merged.collect()
+    plan = _plan(merged)
+    # One exchange of the stored facts and one of the batch (its de-duplicating aggregate feeds the join).
+    assert plan.count("Exchange hashpartitioning(period_id") == 2, plan
