@@ -47,30 +47,36 @@ def _parsed_points(spark: SparkSession, data_dir: str) -> DataFrame:
 # ----------------------------------------------------------------- sources
 
 def ingest_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw points of the first series of every usable landed response."""
     return payloads.ingest_payloads(_t(spark, data_dir, "api_payloads"))
 
 
 def payload_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed responses that give no point, with the first reason, for refetching."""
     return payloads.payload_quarantine(_t(spark, data_dir, "api_payloads"))
 
 
 def extract_long(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Points of catalog series with the series' name and category."""
     out = summaries.extract_long(_t(spark, data_dir, "api_payloads"), _t(spark, data_dir, "series_catalog"))
     return out.drop("fetched_at")
 
 
 def extraction_summary(spark: SparkSession, data_dir: str, start: str = START, end: str = END) -> DataFrame:
+    """Per catalog series: point count and first and last point by arrival, as raw text."""
     return summaries.extraction_summary(_t(spark, data_dir, "api_payloads"),
                                         _t(spark, data_dir, "series_catalog"), start, end)
 
 
 def write_raw_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the raw long CSV (ISO dates, value text untouched) and return it read back."""
     out = work_path(spark, "raw_csv")
     file_plan.write_raw_extract(_t(spark, data_dir, "api_payloads"), _t(spark, data_dir, "series_catalog"), out)
     return csv_files.read_csv_text(spark, out)
 
 
 def extract_to_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the raw long CSV and extraction summary as a committed version; return the CSV rows."""
     base = work_path(spark, "extract")
     run = file_plan.extract_to_csv(spark, _t(spark, data_dir, "api_payloads"),
                                    _t(spark, data_dir, "series_catalog"), base)
@@ -78,6 +84,7 @@ def extract_to_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def extract_and_clean_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payloads to raw CSV to cleaned CSV; return the cleaned rows."""
     cleaned, figures = file_plan.extract_and_clean_files(spark, _t(spark, data_dir, "api_payloads"),
                                                          _t(spark, data_dir, "series_catalog"),
                                                          work_path(spark, "files"))
@@ -93,6 +100,7 @@ def write_clean_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean the long extract, write it as sorted CSV and return the cleaned rows."""
     out = work_path(spark, "clean_points")
     log.info("cleaning figures: %s", file_plan.clean_csv(spark, _t(spark, data_dir, "extract_rows"), out))
     return file_plan.read_clean_csv(spark, out)
@@ -101,64 +109,78 @@ def clean_points(spark: SparkSession, data_dir: str) -> DataFrame:
 # ----------------------------------------------------------------- cleaning
 
 def select_range(spark: SparkSession, data_dir: str, start: str = START, end: str = END) -> DataFrame:
+    """Points of catalog series dated inside an inclusive range."""
     out = cleaning.select_range(_t(spark, data_dir, "api_points"), _t(spark, data_dir, "series_catalog"),
                                 start, end)
     return out.select("seq", "series_id", "obs_date", "raw_value")
 
 
 def trim_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The long extract with id, name and category trimmed."""
     return cleaning.trim_text(_t(spark, data_dir, "extract_rows"))
 
 
 def normalize_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Day/month/year dates rewritten as ISO text; any unreadable date fails the job."""
     out = cleaning.normalize_dates(_t(spark, data_dir, "api_points"))
     return out.select("seq", "series_id", "iso_date", "raw_value")
 
 
 def drop_bad_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Points whose day/month/year date can be read, with the parsed date."""
     out = cleaning.drop_bad_dates(_t(spark, data_dir, "api_points"))
     return out.select("seq", "series_id", "obs_date", "raw_value")
 
 
 def coerce_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Points with their value text read as decimal(28,10) (null when unreadable)."""
     out = cleaning.coerce_values(_t(spark, data_dir, "api_points"))
     return out.select("seq", "series_id", "raw_date", "value")
 
 
 def dedup_keep_last(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The last-arriving point per series and date."""
     out = cleaning.dedup_keep_last(_parsed_points(spark, data_dir))
     return out.select("seq", "series_id", "obs_date", "value")
 
 
 def forward_fill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deduplicated points with gaps filled from the latest earlier value."""
     return cleaning.forward_fill(cleaning.dedup_keep_last(_parsed_points(spark, data_dir)))
 
 
 def backward_fill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forward-filled points with leading gaps filled from the earliest later value."""
     return cleaning.backward_fill(cleaning.dedup_keep_last(_parsed_points(spark, data_dir)))
 
 
 def drop_unfilled(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Filled points without the rows still missing (series with no number)."""
     return cleaning.drop_unfilled(backward_fill(spark, data_dir))
 
 
 def monthly_mean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact monthly means of the filled points, with the number of points averaged."""
     return cleaning.monthly_mean(drop_unfilled(spark, data_dir))
 
 
 def clean_to_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly mean value per series and calendar month from raw points."""
     return cleaning.clean_to_monthly(_t(spark, data_dir, "api_points"))
 
 
 def sort_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned long extract ordered by id (binary, nulls first) then date."""
     return cleaning.sort_points(cleaning.clean_points(_t(spark, data_dir, "extract_rows")))
 
 
 def cleaning_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows in, bad dates, duplicates removed, values imputed and rows out of cleaning."""
     return cleaning.cleaning_stats(_t(spark, data_dir, "extract_rows"))
 
 
 def value_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Series dates whose value was revised between re-fetches."""
     return history.value_revisions(_t(spark, data_dir, "api_points"))
 
 
@@ -169,39 +191,48 @@ def _batch_months(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def series_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Months of data per catalog series; fails when no series has any."""
     return summaries.series_coverage(clean_to_monthly(spark, data_dir), _t(spark, data_dir, "series_catalog"))
 
 
 def distinct_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct months present in the monthly values."""
     return _batch_months(spark, data_dir)
 
 
 def series_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catalog series with unit and frequency derived from the category."""
     return dimensions.series_attributes(_t(spark, data_dir, "series_catalog"))
 
 
 def period_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Calendar attributes of each month present in the monthly values."""
     return dimensions.period_attributes(_batch_months(spark, data_dir))
 
 
 def seed_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The series dimension plus catalog series it lacks."""
     return dimensions.seed_series(_t(spark, data_dir, "series_catalog"), _t(spark, data_dir, "series_dim"))
 
 
 def seed_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The period dimension plus the months it lacks, numbered in date order."""
     return dimensions.seed_periods(_batch_months(spark, data_dir), _t(spark, data_dir, "period_dim"))
 
 
 def missing_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Months of the monthly values absent from the period dimension."""
     return dimensions.missing_months(_batch_months(spark, data_dir), _t(spark, data_dir, "period_dim"))
 
 
 def seeding_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """New and existing rows per dimension when seeding."""
     return dimensions.seeding_stats(_t(spark, data_dir, "series_catalog"), _t(spark, data_dir, "series_dim"),
                                     clean_to_monthly(spark, data_dir), _t(spark, data_dir, "period_dim"))
 
 
 def resolve_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The period id of each incoming monthly value (null when unknown)."""
     out = dimensions.resolve_periods(_t(spark, data_dir, "monthly_batch"), _t(spark, data_dir, "period_dim"))
     return out.select("series_id", "period_date", "period_id", "matched")
 
@@ -209,10 +240,12 @@ def resolve_periods(spark: SparkSession, data_dir: str) -> DataFrame:
 # ----------------------------------------------------------------- upsert and audit
 
 def quantize_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Incoming values narrowed to decimal(18,6), null when they do not fit."""
     return merge.quantize_values(_t(spark, data_dir, "monthly_batch"))
 
 
 def validate_observations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Incoming values with the reason of the first guard they fail."""
     return merge.validate_observations(_t(spark, data_dir, "monthly_batch"), _t(spark, data_dir, "period_dim"),
                                        _t(spark, data_dir, "series_dim"))
 
@@ -235,10 +268,12 @@ def _upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def assign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """New facts of the upsert with their ids."""
     return merge.assign_keys(_upsert(spark, data_dir))
 
 
 def upsert_observations(spark: SparkSession, data_dir: str, run_ts: str = DEFAULT_RUN_TS) -> DataFrame:
+    """The fact table after merging the incoming batch."""
     return merge.snapshot_from_changes(_upsert(spark, data_dir), _ts(run_ts))
 
 
@@ -248,14 +283,17 @@ def _change_audit(spark: SparkSession, data_dir: str, run_ts: str) -> DataFrame:
 
 
 def audit_inserts(spark: SparkSession, data_dir: str, run_ts: str = DEFAULT_RUN_TS) -> DataFrame:
+    """Change-log rows for facts the upsert inserts."""
     return _change_audit(spark, data_dir, run_ts).where(F.col("operation_type") == "INSERT")
 
 
 def audit_updates(spark: SparkSession, data_dir: str, run_ts: str = DEFAULT_RUN_TS) -> DataFrame:
+    """Change-log rows for facts whose value the upsert changes."""
     return _change_audit(spark, data_dir, run_ts).where(F.col("operation_type") == "UPDATE")
 
 
 def audit_deletes(spark: SparkSession, data_dir: str, run_ts: str = DEFAULT_RUN_TS) -> DataFrame:
+    """Delete the requested facts in a new warehouse version; return the change-log rows."""
     warehouse = Warehouse(spark, work_path(spark, "warehouse"), data_dir)
     return delete_in_warehouse(warehouse, _t(spark, data_dir, "delete_requests"), run_ts)
 
@@ -278,11 +316,13 @@ def delete_in_warehouse(warehouse: Warehouse, requests: DataFrame, run_ts: str =
 
 def open_loads(spark: SparkSession, data_dir: str, run_ts: str = DEFAULT_RUN_TS, start: str = START,
                end: str = END) -> DataFrame:
+    """RUNNING load records for every catalog series."""
     return loads.open_loads(_t(spark, data_dir, "series_catalog"), _t(spark, data_dir, "load_audit"),
                             _ts(run_ts), start, end)
 
 
 def close_loads(spark: SparkSession, data_dir: str, run_ts: str = DEFAULT_RUN_TS) -> DataFrame:
+    """Closed load records with counts and status from the validated batch."""
     opened = open_loads(spark, data_dir, run_ts)
     validated = validate_observations(spark, data_dir)
     closed = loads.close_loads(opened, validated, _ts(run_ts))
@@ -291,31 +331,38 @@ def close_loads(spark: SparkSession, data_dir: str, run_ts: str = DEFAULT_RUN_TS
 
 
 def current_load_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current state of every load in the append-only load log."""
     return loads.current_load_status(_t(spark, data_dir, "load_audit"))
 
 
 def daily_load_totals(spark: SparkSession, data_dir: str, day: str | None = None) -> DataFrame:
+    """Inserted and failed totals over the loads started on one day."""
     return loads.daily_load_totals(_t(spark, data_dir, "load_audit"), day)
 
 
 def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Closed loads whose counts or status break the load rules."""
     return loads.load_reconciliation(_t(spark, data_dir, "load_audit"))
 
 
 def check_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Warehouse rows breaking key, unique, foreign-key, not-null or length rules."""
     return quality.check_constraints({n: _t(spark, data_dir, n) for n in schemas.WAREHOUSE_TABLES})
 
 
 def series_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per stored series: usable facts, latest month and latest load outcome."""
     return summaries.series_freshness(_t(spark, data_dir, "series_dim"), _t(spark, data_dir, "observation"),
                                       _t(spark, data_dir, "period_dim"), _t(spark, data_dir, "load_audit"))
 
 
 def audit_trail(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The change log parsed into typed change records."""
     return history.audit_trail(_t(spark, data_dir, "audit_log"))
 
 
 def facts_as_of(spark: SparkSession, data_dir: str, as_of: str | None = None) -> DataFrame:
+    """Each fact's value as of a past time, rebuilt from the change log."""
     return history.facts_as_of(_t(spark, data_dir, "audit_log"), as_of)
 
 
@@ -323,6 +370,7 @@ def facts_as_of(spark: SparkSession, data_dir: str, as_of: str | None = None) ->
 
 def load_warehouse(spark: SparkSession, data_dir: str, run_ts: str = DEFAULT_RUN_TS, start: str = START,
                    end: str = END) -> DataFrame:
+    """Load landed payloads into a new warehouse version; return the closed load records."""
     warehouse = Warehouse(spark, work_path(spark, "warehouse"), data_dir)
     run = load_plan.load_warehouse(warehouse, _t(spark, data_dir, "api_payloads"),
                                    _t(spark, data_dir, "series_catalog"), run_ts, start, end)
@@ -336,47 +384,58 @@ def _facts(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
 
 
 def series_slice(spark: SparkSession, data_dir: str, series_id: str = reports.HEADLINE) -> DataFrame:
+    """One series' facts with calendar attributes."""
     return reports.series_slice(*_facts(spark, data_dir), series_id)
 
 
 def series_pair(spark: SparkSession, data_dir: str, series_a: str = reports.HEADLINE,
                 series_b: str = reports.CORE) -> DataFrame:
+    """Two series aligned month by month."""
     return reports.series_pair(*_facts(spark, data_dir), series_a, series_b)
 
 
 def inflation_thermometer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Headline index, growth since the 2018 base and an alert label per month."""
     return reports.inflation_thermometer(*_facts(spark, data_dir))
 
 
 def purchasing_power(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Inflation-indexed unit value and what ten pesos buy in it per month."""
     return reports.purchasing_power(*_facts(spark, data_dir))
 
 
 def savings_advice(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Treasury bill rate beside the price index, with savings advice per month."""
     return reports.savings_advice(*_facts(spark, data_dir))
 
 
 def currency_strength(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pesos per dollar and US cents per peso per month."""
     return reports.currency_strength(*_facts(spark, data_dir))
 
 
 def seasonal_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Average index per month of the year, most expensive first."""
     return reports.seasonal_profile(*_facts(spark, data_dir))
 
 
 def inflation_origin(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Headline against core index per month, telling volatile from structural inflation."""
     return reports.inflation_origin(*_facts(spark, data_dir))
 
 
 def inflation_rate(spark: SparkSession, data_dir: str, series_id: str = reports.HEADLINE) -> DataFrame:
+    """Year-over-year change of a price index per month."""
     return reports.inflation_rate(*_facts(spark, data_dir), series_id)
 
 
 def series_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Months missing inside each stored series' span."""
     return summaries.series_gaps(*_facts(spark, data_dir))
 
 
 def report_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Register the six reports as views and count the rows of each."""
     return reports.report_views(spark, *_facts(spark, data_dir))
 
 
@@ -393,10 +452,12 @@ def report_preview(spark: SparkSession, data_dir: str, report: str = "inflation_
 # ----------------------------------------------------------------- documents
 
 def to_documents(spark: SparkSession, data_dir: str, table: str = "observation") -> DataFrame:
+    """A table's rows in document form (decimals as doubles, dates as timestamps)."""
     return documents.to_documents(_t(spark, data_dir, table))
 
 
 def export_table(spark: SparkSession, data_dir: str, table: str = "observation") -> DataFrame:
+    """Export one table as a document collection and return it read back."""
     base = work_path(spark, "export")
     df = _t(spark, data_dir, table)
     documents.export_collections(spark, base, {table: df}, keep_current=True)
@@ -408,19 +469,23 @@ def export_table(spark: SparkSession, data_dir: str, table: str = "observation")
 
 
 def export_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export every warehouse table as collections; return the manifest."""
     tables = {n: _t(spark, data_dir, n) for n in schemas.WAREHOUSE_TABLES}
     return export_plan.export_warehouse(spark, tables, work_path(spark, "export"))
 
 
 def export_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the warehouse and count the documents of each collection."""
     return export_warehouse(spark, data_dir)
 
 
 def publish_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the six reports as collections; return documents per collection."""
     return export_plan.publish_reports(spark, *_facts(spark, data_dir), work_path(spark, "reports"))
 
 
 def dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the reports and return rows shown and not shown per report."""
     obs, period = _facts(spark, data_dir)
     base = work_path(spark, "reports")
     export_plan.publish_reports(spark, obs, period, base)
@@ -435,6 +500,7 @@ def _stream_source(data_dir: str, table: str) -> str:
 
 
 def stream_payload_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly means kept current from a stream of landed payloads."""
     from indicio.streaming import jobs as streams
 
     return streams.stream_payload_ingest(spark, _stream_source(data_dir, "api_payloads"),
@@ -442,6 +508,7 @@ def stream_payload_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_load_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-day load counts and totals kept current from the load log stream."""
     from indicio.streaming import jobs as streams
 
     return streams.stream_load_monitor(spark, _stream_source(data_dir, "load_audit"),
@@ -449,6 +516,7 @@ def stream_load_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_audit_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Changes per day and operation kept current from the change-log stream."""
     from indicio.streaming import jobs as streams
 
     return streams.stream_audit_feed(spark, _stream_source(data_dir, "audit_log"),
@@ -456,6 +524,7 @@ def stream_audit_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_upsert_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply a stream of monthly values to the facts; return the final fact table."""
     from indicio.streaming import jobs as streams
 
     root = work_path(spark, "stream_upsert")
