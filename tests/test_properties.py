@@ -59,3 +59,42 @@ def test_cleaning_long_rows_is_idempotent(spark, points):
                    None if r.valor is None else str(r.valor)) for i, r in enumerate(once.collect())]
     twice = cleaning.clean_points(frame(spark, "extract_rows", again_rows))
     assert sorted(map(tuple, once.collect()), key=str) == sorted(map(tuple, twice.collect()), key=str)
+
+
+def _value_model(text):
+    """Plain-Python reading of a raw value: drop commas, strip, plain numeral, ten places half up."""
+    import re
+    from decimal import InvalidOperation
+
+    if text is None:
+        return None
+    t = text.replace(",", "").strip()
+    if not re.fullmatch(r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?", t):
+        return None
+    try:
+        v = Decimal(t).quantize(Decimal("0.0000000001"), rounding=ROUND_HALF_UP)
+    except InvalidOperation:
+        return None
+    return v if abs(v) < Decimal(10) ** 18 else None
+
+
+numeral = st.builds(
+    lambda sign, whole, frac, exp, pad_l, pad_r, comma: pad_l + sign + (
+        whole[:comma] + "," + whole[comma:] if comma and comma < len(whole) else whole) + frac + exp + pad_r,
+    st.sampled_from(["", "-", "+"]),
+    st.text("0123456789", min_size=1, max_size=14),
+    st.one_of(st.just(""), st.text("0123456789", min_size=1, max_size=14).map(lambda s: "." + s)),
+    st.one_of(st.just(""), st.integers(-30, 30).map(lambda e: f"e{e}")),
+    st.sampled_from(["", " ", "\t", " ", "  "]),
+    st.sampled_from(["", " ", "\n", " "]),
+    st.integers(0, 4),
+)
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.one_of(numeral, st.sampled_from(["N/E", "", "n.d.", "inf", "NaN", "1.2.3", "—", "-"])),
+                min_size=1, max_size=40))
+def test_value_parsing_matches_model(spark, texts):
+    rows = [(str(i), "S", "01/01/2022", t) for i, t in enumerate(texts)]
+    got = [r.value for r in cleaning.coerce_values(frame(spark, "api_points", rows)).orderBy("seq").collect()]
+    assert got == [_value_model(t) for t in texts]
