@@ -57,3 +57,13 @@ def test_merge_shuffles_each_side_once(spark, sf001):
     plan = _plan(merged)
     # One exchange of the stored facts and one of the batch (its de-duplicating aggregate feeds the join).
     assert plan.count("Exchange hashpartitioning(period_id") == 2, plan
+
+
+def test_spread_only_when_the_scan_is_narrow(spark):
+    from indicio.sources.tables import spread
+
+    target = spark.sparkContext.defaultParallelism
+    wide = spark.range(0, 1000, numPartitions=target * 2)
+    assert spread(wide, "id") is wide
+    narrow = spark.range(0, 1000, numPartitions=1)
+    assert spread(narrow, "id").rdd.getNumPartitions() == target
