@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from indicio.llm import line_quality, neighbour_vote, toxic_spans
+from indicio.llm import line_quality, merge_pieces, neighbour_vote, packing, toxic_spans
 from indicio.llm.samples import labelled_sample
 
 # Labelled documents of each class that a classifier is fitted on.
@@ -51,3 +53,21 @@ def line_model(spark: SparkSession, data_dir: str):
 def line_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts and the keep-or-drop verdict of every document."""
     return line_quality.judge_documents(_table(spark, data_dir, "documents"), line_model(spark, data_dir))
+
+
+def merge_piece_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Token count and digests of every document's piece ids and of the text decoded from them."""
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return merge_pieces.encode_documents(_table(spark, data_dir, "documents"), model).select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2(F.col("decoded"), 256).alias("decoded_sha256"), "agrees")
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's pieces, packed into sequences of at most 1024 tokens."""
+    return packing.pack_documents(_table(spark, data_dir, "documents"), byte_vocabulary(), end_id=2)
+
+
+def byte_vocabulary() -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
