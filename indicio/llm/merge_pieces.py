@@ -20,6 +20,8 @@ from indicio.llm.text import blocks
 
 SPACE = "▁"
 _STRETCH = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
+_PLACE = (1 << 40) - 1
+SHORT = 32  # symbols up to which a plain search of the agenda is faster than a heap
 KEPT_STRETCHES = 200_000  # encoded stretches a task remembers at once
 
 
@@ -30,8 +32,10 @@ class MergeEncoder:
         self.library = sentencepiece.SentencePieceProcessor(model_proto=model)
         own = self.library
         special = (own.is_control, own.is_unknown, own.is_byte, own.is_unused)
-        self.pieces = {own.id_to_piece(i): (i, own.get_score(i)) for i in range(own.get_piece_size())
-                       if not any(kind(i) for kind in special)}
+        plain = [i for i in range(own.get_piece_size()) if not any(kind(i) for kind in special)]
+        order = {score: k for k, score in enumerate(sorted({own.get_score(i) for i in plain}, reverse=True))}
+        self.ids = {own.id_to_piece(i): i for i in plain}
+        self.ranks = {own.id_to_piece(i): order[own.get_score(i)] << 40 for i in plain}
         self.bytes = [own.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
         self.known: dict[str, list[int]] = {}
 
@@ -49,33 +53,48 @@ class MergeEncoder:
         return ids
 
     def _merge(self, stretch: str) -> list[int]:
-        if whole := self.pieces.get(stretch) if len(stretch) == 1 else None:
-            return [whole[0]]
-        parts: list[str] = list(stretch)
-        before, after = list(range(-1, len(parts) - 1)), [*range(1, len(parts)), -1]
-        agenda: list[tuple[float, int, int, str]] = []
-
-        def offer(left: int, right: int) -> None:
-            if left >= 0 and right >= 0 and (piece := self.pieces.get(joined := parts[left] + parts[right])):
-                heapq.heappush(agenda, (-piece[1], left, right, joined))
-
-        for i in range(len(parts) - 1):
-            offer(i, i + 1)
+        """Ids of one stretch."""
+        ids: list[int] = []
+        for part in self._short(list(stretch)) if len(stretch) <= SHORT else self._long(list(stretch)):
+            piece = self.ids.get(part)
+            ids += [self.bytes[b] for b in part.encode("utf-8")] if piece is None else [piece]
+        return ids
+
+    def _short(self, parts: list[str]) -> list[str]:
+        """Merge a few symbols; the agenda is the list of the pairs' ranks, searched for the best."""
+        rank, none = self.ranks.get, 1 << 62
+        agenda = [rank(a + b, none) for a, b in zip(parts, parts[1:])]
+        while agenda and (best := min(agenda)) != none:
+            i = agenda.index(best)
+            parts[i : i + 2] = [joined := parts[i] + parts[i + 1]]
+            del agenda[i]
+            if i:
+                agenda[i - 1] = rank(parts[i - 1] + joined, none)
+            if i < len(agenda):
+                agenda[i] = rank(joined + parts[i + 1], none)
+        return parts
+
+    def _long(self, parts: list[str]) -> list[str]:
+        """Merge any number of symbols; the agenda is a heap of pairs, rank plus place of the left symbol."""
+        end, rank = len(parts), self.ranks.get
+        before, after = list(range(-1, end - 1)), list(range(1, end + 1))
+        agenda = [r + i for i, (a, b) in enumerate(zip(parts, parts[1:])) if (r := rank(a + b)) is not None]
+        heapq.heapify(agenda)
         while agenda:
-            _, left, right, joined = heapq.heappop(agenda)
-            if not parts[left] or not parts[right] or after[left] != right or parts[left] + parts[right] != joined:
+            entry = heapq.heappop(agenda)
+            left = entry & _PLACE
+            right = after[left]
+            if right == end or not parts[left] or rank(joined := parts[left] + parts[right]) != entry - left:
                 continue  # one of the two has been merged elsewhere since
             parts[left], parts[right] = joined, ""
-            after[left] = after[right]
-            if after[right] >= 0:
-                before[after[right]] = left
-            offer(before[left], left)
-            offer(left, after[left])
-        ids: list[int] = []
-        for part in filter(None, parts):
-            piece = self.pieces.get(part)
-            ids += [piece[0]] if piece else [self.bytes[b] for b in part.encode("utf-8")]
-        return ids
+            following = after[left] = after[right]
+            if following < end:
+                before[following] = left
+                if (r := rank(joined + parts[following])) is not None:
+                    heapq.heappush(agenda, r + left)
+            if (previous := before[left]) >= 0 and (r := rank(parts[previous] + joined)) is not None:
+                heapq.heappush(agenda, r + previous)
+        return [part for part in parts if part]
 
 
 def encode_documents(documents: DataFrame, model_file: str) -> DataFrame:
