@@ -22,7 +22,7 @@ SPACE = "▁"
 _STRETCH = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 _PLACE = (1 << 40) - 1
 SHORT = 32  # symbols up to which a plain search of the agenda is faster than a heap
-KEPT_STRETCHES = 200_000  # encoded stretches a task remembers at once
+KEPT_STRETCHES = 500_000  # encoded stretches a task remembers at once
 
 
 class MergeEncoder:

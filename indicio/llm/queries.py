@@ -7,11 +7,13 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from indicio.llm import line_quality, merge_pieces, neighbour_vote, packing, toxic_spans
+from indicio.llm import line_quality, merge_pieces, neighbour_vote, packing, pseudonyms, toxic_spans
 from indicio.llm.samples import labelled_sample
 
 # Labelled documents of each class that a classifier is fitted on.
 SAMPLE = 1500
+# Keep the key of real data secret: whoever knows it can undo the pseudonyms.
+PSEUDONYM_KEY = os.environ.get("PSEUDONYM_KEY", "example key")
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -69,5 +71,10 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     return packing.pack_documents(_table(spark, data_dir, "documents"), byte_vocabulary(), end_id=2)
 
 
+def pseudonymized_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents with the personal data in their texts replaced by pseudonyms of the same format."""
+    return pseudonyms.pseudonymize(_table(spark, data_dir, "documents"), key=PSEUDONYM_KEY)
+
+
 def byte_vocabulary() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
