@@ -7,9 +7,10 @@ are written as Parquet and read again, so a lost executor never repeats an earli
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from indicio.llm import line_quality
-from indicio.llm.queries import line_model
+from indicio.llm import line_quality, line_templates, ngram_join, packing, pseudonyms
+from indicio.llm.queries import PSEUDONYM_KEY, byte_vocabulary, line_model
 from indicio.llm.staging import staged
 
 
@@ -18,8 +19,34 @@ def drop_boilerplate_documents(spark: SparkSession, docs: DataFrame, data_dir: s
     return line_quality.keep_good(docs, line_model(spark, data_dir))
 
 
+def drop_recurring_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Remove lines that an earlier document has, and documents of which nothing else is left."""
+    rows = line_templates.drop_recurring_lines(docs).where("dropped_lines = 0 or text rlike '[^ \\t-\\r]'")
+    return rows.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+
+
+def keep_one_of_similar(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Keep the document with the smallest id of each group of near duplicates."""
+    others = ngram_join.similar_groups(docs).where("doc_id <> component_id").select("doc_id").distinct()
+    return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
+
+
+def pseudonymize(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Replace personal data by pseudonyms of the same format."""
+    return pseudonyms.pseudonymize(docs, PSEUDONYM_KEY).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Cut documents into pieces of at most 1024 tokens and pack those into sequences."""
+    return packing.pack_documents(docs, byte_vocabulary(), end_id=2)
+
+
 STAGES = [
     ("quality rules", drop_boilerplate_documents),
+    ("line dedup", drop_recurring_lines),
+    ("n-gram Jaccard join", keep_one_of_similar),
+    ("PII", pseudonymize),
+    ("best-fit packing", pack),
 ]
 
 

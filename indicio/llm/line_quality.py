@@ -12,6 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from indicio.llm import chain
@@ -129,15 +130,15 @@ def judge_documents(documents: DataFrame, model: chain.Chain) -> DataFrame:
 
 def keep_good(documents: DataFrame, model: chain.Chain) -> DataFrame:
     """The rows of `documents` that pass, all columns as they are."""
-    names = documents.columns
 
-    def judge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = batch["text"].tolist()
+            texts = batch["text"].to_pylist()
             for part in blocks(texts):
-                yield batch.iloc[part][measure(model, texts[part])["kept"].to_numpy()][names]
+                kept = measure(model, texts[part])["kept"].to_numpy()
+                yield batch.slice(part.start, part.stop - part.start).filter(pa.array(kept))
 
-    return documents.mapInPandas(judge, documents.schema)
+    return documents.mapInArrow(judge, documents.schema)
 
 
 def _schema(documents: DataFrame) -> str:

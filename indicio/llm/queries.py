@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from indicio.llm import line_quality, merge_pieces, neighbour_vote, packing, pseudonyms, toxic_spans
+from indicio.llm import line_quality, line_templates, merge_pieces, neighbour_vote, ngram_join, packing, pseudonyms, toxic_spans
 from indicio.llm.samples import labelled_sample
 
 # Labelled documents of each class that a classifier is fitted on.
@@ -78,3 +78,13 @@ def pseudonymized_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def byte_vocabulary() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
+def documents_without_recurring_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents, each without the lines that an earlier document already has."""
+    return line_templates.drop_recurring_lines(_table(spark, data_dir, "documents"))
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of near duplicates of every document: five-word shingles, similarity 0.75 or more."""
+    return ngram_join.similar_groups(_table(spark, data_dir, "documents"))
