@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from indicio.llm import line_quality, line_templates, merge_pieces, neighbour_vote, ngram_join, packing, pseudonyms, toxic_spans
+from indicio.llm import line_quality, line_templates, merge_pieces, neighbour_graph, neighbour_vote, ngram_join, packing, pseudonyms, toxic_spans
 from indicio.llm.samples import labelled_sample
 
 # Labelled documents of each class that a classifier is fitted on.
@@ -88,3 +88,9 @@ def documents_without_recurring_lines(spark: SparkSession, data_dir: str) -> Dat
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of near duplicates of every document: five-word shingles, similarity 0.75 or more."""
     return ngram_join.similar_groups(_table(spark, data_dir, "documents"))
+
+
+def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links and group of every embedding, at a cosine of 0.9 or more."""
+    vectors = _table(spark, data_dir, "embeddings").select(F.col("vec_id").alias("id"), F.col("embedding").alias("v"))
+    return neighbour_graph.near_duplicates(vectors).withColumnRenamed("id", "vec_id")
