@@ -92,10 +92,11 @@ def profiles(documents: DataFrame, rule: Similar) -> DataFrame:
 
 
 def first_ngrams(documents: DataFrame, rule: Similar, grams: np.ndarray, times: np.ndarray) -> DataFrame:
-    """gram, place, n, common and salt for the n-grams of each row that any partner must share one of.
+    """doc_id, bucket and rank of the n-grams of each row that any partner must share one of.
 
-    `grams` is sorted and `times` has their counts. `common` counts the row's frequent n-grams; `salt`
-    deals the documents of a very frequent n-gram out to several places.
+    `grams` is sorted and `times` has their counts. A bucket is the upper 48 bits of the n-gram's hash; the
+    lower 16 are 0, or for a very frequent n-gram deal its documents out to several places. The upper half
+    of a rank is smaller the more of the row's n-grams are frequent, the lower is the n-gram's place.
     """
 
     def first(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -103,37 +104,52 @@ def first_ngrams(documents: DataFrame, rule: Similar, grams: np.ndarray, times:
             texts, docs = batch["text"].tolist(), batch["doc_id"].to_numpy()
             for part in blocks(texts):
                 doc, found = ngram_sets(texts[part], rule.words)
-                at = np.minimum(np.searchsorted(grams, found), max(len(grams) - 1, 0))
-                known = grams[at] == found if len(grams) else np.zeros(len(found), bool)
-                count = np.where(known, times[at], 1) if len(grams) else np.ones(len(found), np.int64)
+                count = np.ones(len(found), np.int64)
+                if len(grams):
+                    at = np.minimum(np.searchsorted(grams, found), len(grams) - 1)
+                    count = np.where(grams[at] == found, times[at], 1)
                 order = np.lexsort((found, count, doc))
                 doc, found, count = doc[order], found[order], count[order]
                 size = np.bincount(doc, minlength=len(texts[part]))
-                common = np.bincount(doc, count > 1, minlength=len(size)).astype(np.int64)
+                rare = 255 * np.bincount(doc, count == 1, minlength=len(size)).astype(np.int64) // np.maximum(size, 1)
                 place = np.arange(len(doc)) - np.repeat(np.cumsum(size) - size, size)
                 keep = place < size[doc] - (rule.percent * size[doc] + 99) // 100 + 1
                 doc, found, count, place = doc[keep], found[keep], count[keep], place[keep]
-                salts = 1 + count // SALTED
-                yield pd.DataFrame({"doc_id": docs[part][doc], "gram": found.view(np.int64), "place": place, "n": size[doc],
-                                    "common": common[doc], "salt": (_mixed(found + doc.astype(np.uint64)) % salts.astype(np.uint64)).astype(np.int64)
-                                    * (salts > 1) - (salts == 1)})
+                places = np.minimum(count // SALTED, 65534).astype(np.uint64)
+                salt = np.where(places > 0, 1 + _mixed(found + doc.astype(np.uint64)) % (places + np.uint64(1)), 0).astype(np.uint64)
+                bucket = (found >> np.uint64(16) << np.uint64(16)) | salt
+                yield pd.DataFrame({"doc_id": docs[part][doc], "bucket": bucket.view(np.int64), "rank": (rare[doc] << 32) | place})
 
     kind = documents.schema["doc_id"].dataType.simpleString()
-    return documents.select("doc_id", "text").where("doc_id is not null").mapInPandas(
-        first, f"doc_id {kind}, gram long, place int, n int, common int, salt int")
+    return documents.select("doc_id", "text").where("doc_id is not null").mapInPandas(first, f"doc_id {kind}, bucket long, rank long")
 
 
-def _may_link(rule: Similar) -> Column:
-    """Length, positional and suffix filter for columns n, place and classes of the sides l and r.
+def _near_in_size(rule: Similar) -> Column:
+    """Length and positional filter for columns n and place of the sides l and r.
 
-    The overlap must reach `need`. N-grams before a shared one number at most the smaller place, those
-    after it at most the smaller rest; and no value class holds more shared ones than either side has.
+    N-grams before a shared one number at most the smaller place, those after it at most the smaller rest.
     """
     c = F.col
-    need = F.ceil(rule.percent * (c("l.n") + c("r.n")) / (100 + rule.percent))
     reach = F.least("l.place", "r.place") + F.least(c("l.n") - c("l.place"), c("r.n") - c("r.place"))
+    return (100 * F.least("l.n", "r.n") >= rule.percent * F.greatest("l.n", "r.n")) & (reach >= _need(rule))
+
+
+def _need(rule: Similar) -> Column:
+    """The n-grams that two sets of these sizes must share."""
+    return F.ceil(rule.percent * (F.col("l.n") + F.col("r.n")) / (100 + rule.percent))
+
+
+def _candidates(met: DataFrame, sets: DataFrame, rule: Similar) -> DataFrame:
+    """Each pair (a, b) of `met` (columns l and r) once, if it passes all filters; smaller id first.
+
+    The suffix filter splits both sets in classes by value: no class holds more shared n-grams than
+    either side has.
+    """
+    pairs = (met.where(_near_in_size(rule)).where("l.doc_id <> r.doc_id")
+             .select(F.least("l.doc_id", "r.doc_id").alias("a"), F.greatest("l.doc_id", "r.doc_id").alias("b")).distinct())
+    side = lambda name, key: sets.select(F.col("doc_id").alias(key), F.struct("n", "classes").alias(name))
     shared = F.aggregate(F.zip_with("l.classes", "r.classes", lambda a, b: F.least(a, b)), F.lit(0), lambda a, b: a + b)
-    return (100 * F.least("l.n", "r.n") >= rule.percent * F.greatest("l.n", "r.n")) & (reach >= need) & (shared >= need)
+    return pairs.join(side("l", "a"), "a").join(side("r", "b"), "b").where(shared >= _need(rule)).select("a", "b").distinct()
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, rule: Similar) -> DataFrame:
@@ -176,47 +192,42 @@ def similar_groups(documents: DataFrame, rule: Similar = Similar()) -> DataFrame
     sets = found.where("gram is null")
     filled = sets.where("n > 0 and doc_id is not null")
     same = filled.groupBy("n", "a", "b").agg(F.min("doc_id").alias("first"))
-    ids = filled.join(same, ["n", "a", "b"]).select("doc_id", "first", "classes")
-    ids = staged(ids.groupBy("doc_id", "first").agg(F.first("classes").alias("classes")), "equal_sets")
-
-    # Of documents that share an n-gram, the one with the largest share of common n-grams is met by all others.
-    group = Window.partitionBy("gram", "salt")
-    typical = group.orderBy(F.desc(F.col("common") / F.col("n")), "doc_id")
-    meeting = first_ngrams(documents, rule, grams[order], times[order])
-    shared = (meeting.withColumn("head", F.first(F.struct("doc_id", "n", "place")).over(typical))
-              .withColumn("following", F.lead("doc_id").over(typical))
-              .where("salt >= 0 or following is not null or head.doc_id <> doc_id").drop("following"))
-    shared = staged(shared.join(ids.where("doc_id = first").select("doc_id", "classes"), "doc_id"), "shared_ngrams")
+    equal = staged(filled.join(same, ["n", "a", "b"]).select("doc_id", "first", "n", "classes"), "equal_sets")
+    single = equal.where("doc_id = first")
 
-    involved = shared.select("doc_id").distinct()
-    texts = staged(documents.select("doc_id", "text").join(involved, "doc_id"), "texts")
-    heads = ids.select(F.col("doc_id").alias("head_id"), F.col("first").alias("head_first"), F.col("classes").alias("head_classes"))
-    met = (shared.where("head.doc_id <> doc_id").join(heads, F.col("head.doc_id") == F.col("head_id"))
-           .select(F.struct("doc_id", "n", "place", "classes").alias("l"),
-                   F.struct(F.col("head_first").alias("doc_id"), "head.n", "head.place", F.col("head_classes").alias("classes")).alias("r")))
-    links = staged(_verified(_pairs(met, rule), texts, rule), "links")
+    # Of documents that share an n-gram, the one with the fewest rare n-grams is met by all others.
+    typical = Window.partitionBy("bucket").orderBy("rank", "doc_id")
+    shared = (first_ngrams(documents, rule, grams[order], times[order])
+              .withColumn("head", F.first(F.struct("doc_id", "rank")).over(typical))
+              .withColumn("following", F.lead("doc_id").over(typical))
+              .where("bucket & 65535 > 0 or following is not null or head.doc_id <> doc_id"))
+    place = lambda rank: rank.bitwiseAND(0xFFFFFFFF)
+    shared = staged(shared.select("doc_id", "bucket", place(F.col("rank")).alias("place"), F.col("head.doc_id").alias("head"),
+                                  place(F.col("head.rank")).alias("head_place")), "shared_ngrams")
+    texts = staged(documents.select("doc_id", "text").join(
+        shared.select("doc_id").distinct().join(single.select("doc_id"), "doc_id"), "doc_id"), "texts")
+
+    met = shared.where("doc_id <> head").groupBy("doc_id", "head").agg(F.first(F.struct("place", "head_place")).alias("at"))
+    side = lambda key: equal.select(F.col("doc_id").alias(key), F.col("first").alias(f"{key}_first"), F.col("n").alias(f"{key}_n"))
+    met = met.join(side("doc_id"), "doc_id").join(side("head"), "head").select(
+        F.struct(F.col("doc_id_first").alias("doc_id"), F.col("doc_id_n").alias("n"), "at.place").alias("l"),
+        F.struct(F.col("head_first").alias("doc_id"), F.col("head_n").alias("n"), F.col("at.head_place").alias("place")).alias("r"))
+    links = staged(_verified(_candidates(met, single, rule), texts, rule), "links")
 
     # All others: documents that share an n-gram but are not connected yet.
-    group_of = components(links)
-    placed = (shared.drop("head").join(group_of, F.col("doc_id") == F.col("node"), "left")
-              .withColumn("component", F.coalesce("component", "doc_id")).drop("node"))
+    groups = single.select("doc_id", "n").join(components(links).withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
+        "doc_id", "n", F.coalesce("component", "doc_id").alias("component"))
+    placed = staged(shared.select("doc_id", F.expr("bucket & ~65535L").alias("gram"), "place").join(groups, "doc_id"), "placed")
     mixed = placed.groupBy("gram").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    main = (placed.join(mixed.select("gram"), "gram").groupBy("gram", "component").count()
+    placed = staged(placed.join(mixed.select("gram"), "gram"), "unconnected")
+    main = (placed.groupBy("gram", "component").count()
             .groupBy("gram").agg(F.max(F.struct("count", "component"))["component"].alias("main")))
-    placed = staged(placed.join(main, "gram"), "unconnected")
-    fields = F.struct("doc_id", "n", "place", "classes", "component", "main")
-    rest = (placed.where("component <> main").select("gram", fields.alias("l"))
+    fields = F.struct("doc_id", "n", "place", "component")
+    rest = (placed.join(main, "gram").where("component <> main").select("gram", "main", fields.alias("l"))
             .join(placed.select("gram", fields.alias("r")), "gram")
-            .where("l.component <> r.component and (r.component = r.main or l.doc_id < r.doc_id)"))
-    more = _verified(_pairs(rest, rule), texts, rule)
-    everything = links.union(more).union(ids.where("doc_id <> first").select(F.col("first").alias("a"), F.col("doc_id").alias("b")))
-    final = components(everything)
+            .where("l.component <> r.component and (r.component = main or l.doc_id < r.doc_id)"))
+    more = _verified(_candidates(rest, single, rule), texts, rule)
+    final = components(links.union(more).union(equal.where("doc_id <> first").select(F.col("first").alias("a"), F.col("doc_id").alias("b"))))
     return (sets.select("doc_id", F.col("n").alias("n_shingles"))
             .join(final.withColumnRenamed("node", "doc_id"), "doc_id", "left")
             .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")))
-
-
-def _pairs(met: DataFrame, rule: Similar) -> DataFrame:
-    """Each pair of documents that passes the filters once, smaller id first."""
-    low, high = F.least("l.doc_id", "r.doc_id"), F.greatest("l.doc_id", "r.doc_id")
-    return met.where(_may_link(rule)).select(low.alias("a"), high.alias("b")).where("a <> b").distinct()
