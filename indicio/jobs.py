@@ -9,6 +9,7 @@ keyword parameters carry the documented defaults.
 from __future__ import annotations
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -71,21 +72,21 @@ def extraction_summary(spark: SparkSession, data_dir: str, start: str = START, e
 def write_raw_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the raw long CSV (ISO dates, value text untouched) and return it read back."""
     out = work_path(spark, "raw_csv")
-    file_plan.write_raw_extract(_t(spark, data_dir, "api_payloads"), _t(spark, data_dir, "series_catalog"), out)
+    file_plan.write_raw_extract(_t(spark, data_dir, "dated_payloads"), _t(spark, data_dir, "series_catalog"), out)
     return csv_files.read_csv_text(spark, out)
 
 
 def extract_to_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the raw long CSV and extraction summary as a committed version; return the CSV rows."""
     base = work_path(spark, "extract")
-    run = file_plan.extract_to_csv(spark, _t(spark, data_dir, "api_payloads"),
+    run = file_plan.extract_to_csv(spark, _t(spark, data_dir, "dated_payloads"),
                                    _t(spark, data_dir, "series_catalog"), base)
     return csv_files.read_csv_text(spark, run.raw_path)
 
 
 def extract_and_clean_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payloads to raw CSV to cleaned CSV; return the cleaned rows."""
-    cleaned, figures = file_plan.extract_and_clean_files(spark, _t(spark, data_dir, "api_payloads"),
+    cleaned, figures = file_plan.extract_and_clean_files(spark, _t(spark, data_dir, "dated_payloads"),
                                                          _t(spark, data_dir, "series_catalog"),
                                                          work_path(spark, "files"))
     log.info("cleaning figures: %s", figures)
@@ -122,7 +123,7 @@ def trim_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def normalize_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Day/month/year dates rewritten as ISO text; any unreadable date fails the job."""
-    out = cleaning.normalize_dates(_t(spark, data_dir, "api_points"))
+    out = cleaning.normalize_dates(_t(spark, data_dir, "dated_points"))
     return out.select("seq", "series_id", "iso_date", "raw_value")
 
 
@@ -429,6 +430,16 @@ def inflation_rate(spark: SparkSession, data_dir: str, series_id: str = reports.
     return reports.inflation_rate(*_facts(spark, data_dir), series_id)
 
 
+def real_interest_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Treasury bill rate minus yearly inflation per month."""
+    return reports.real_interest_rate(*_facts(spark, data_dir))
+
+
+def load_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every load of the catalog's series over time."""
+    return loads.load_history(_t(spark, data_dir, "load_audit"), _t(spark, data_dir, "series_catalog"))
+
+
 def series_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Months missing inside each stored series' span."""
     return summaries.series_gaps(*_facts(spark, data_dir))
@@ -460,7 +471,7 @@ def export_table(spark: SparkSession, data_dir: str, table: str = "observation")
     """Export one table as a document collection and return it read back."""
     base = work_path(spark, "export")
     df = _t(spark, data_dir, table)
-    documents.export_collections(spark, base, {table: df}, keep_current=True)
+    documents.export_collections(spark, base, {table: df}, keep_current=True, strict=True)
     folder = documents.current_collections(spark, base).get(table)
     schema = documents.document_schema(df)
     if folder is None:
@@ -470,7 +481,7 @@ def export_table(spark: SparkSession, data_dir: str, table: str = "observation")
 
 def export_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export every warehouse table as collections; return the manifest."""
-    tables = {n: _t(spark, data_dir, n) for n in schemas.WAREHOUSE_TABLES}
+    tables = {n: partial(_t, spark, data_dir, n) for n in schemas.WAREHOUSE_TABLES}
     return export_plan.export_warehouse(spark, tables, work_path(spark, "export"))
 
 

@@ -50,8 +50,8 @@ def select_range(points: DataFrame, catalog: DataFrame, start: str = DEFAULT_STA
     return in_range.join(catalog.select("series_id"), "series_id", "left_semi")
 
 
-def normalize_dates(points: DataFrame, date_col: str = "raw_date", out_col: str = "iso_date") -> DataFrame:
-    """Rewrite day/month/year text as yyyy-MM-dd; any unreadable date fails the whole job."""
+def with_iso_date(points: DataFrame, date_col: str = "raw_date", out_col: str = "iso_date") -> DataFrame:
+    """Rewrite day/month/year text as yyyy-MM-dd; reading an unreadable date's new text fails."""
     parsed = parse_dmy_date(date_col)
     iso = F.when(
         parsed.isNull(),
@@ -61,6 +61,14 @@ def normalize_dates(points: DataFrame, date_col: str = "raw_date", out_col: str
     return points.withColumn(out_col, iso.cast("string"))
 
 
+def normalize_dates(points: DataFrame, date_col: str = "raw_date", out_col: str = "iso_date") -> DataFrame:
+    """As `with_iso_date`, but any unreadable date fails the job even if the new text is never read.
+
+    The check is a row filter, which column pruning cannot remove.
+    """
+    return with_iso_date(points, date_col, out_col).where(F.col(out_col).isNotNull())
+
+
 def coerce_values(points: DataFrame, raw_col: str = "raw_value", out_col: str = "value") -> DataFrame:
     """Raw value text to decimal(28,10); unreadable text becomes null and the row stays."""
     return points.withColumn(out_col, to_number(raw_col))

@@ -140,6 +140,24 @@ def inflation_origin(observation: DataFrame, period_dim: DataFrame, headline: st
     )
 
 
+def real_interest_rate(observation: DataFrame, period_dim: DataFrame, rate_id: str = "SF43936",
+                       index_id: str = HEADLINE) -> DataFrame:
+    """Treasury bill rate minus the year-over-year change of prices, per month.
+
+    A month without the rate, its index or the index a year before gives no row; the inflation columns
+    are null when that earlier index is 0.
+    """
+    rate = _known(series_slice(observation, period_dim, rate_id), "value").select("period", "year", "period_date", F.col("value").alias("r"))
+    index = _known(series_slice(observation, period_dim, index_id), "value")
+    now = index.select("period_date", F.col("value").alias("c"))
+    before = index.select(F.add_months("period_date", 12).alias("period_date"), F.col("value").alias("b"))
+    inflation = F.try_divide(F.lit(100) * (F.col("c") - F.col("b")), F.col("b"))
+    wide = lambda c: F.round(c, 2).try_cast("decimal(28,2)")
+    return rate.join(now, "period_date").join(before, "period_date").orderBy("period_date").select(
+        "period", "year", _dec(F.col("r"), 4).alias("cetes_rate_28d_pct"), wide(inflation).alias("yearly_inflation_pct"),
+        wide(F.col("r") - inflation).alias("real_rate_pct"), (F.col("r") > inflation).alias("saving_beats_prices"))
+
+
 def inflation_rate(observation: DataFrame, period_dim: DataFrame, series_id: str = HEADLINE) -> DataFrame:
     """Year-over-year change of a price index: each month against the same month a year before.
 

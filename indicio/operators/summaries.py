@@ -46,8 +46,9 @@ def series_coverage(monthly: DataFrame, catalog: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1))).scalar()
     guarded = F.when(with_data == 0, F.raise_error(F.lit("no catalog series has any monthly data"))) \
         .otherwise(with_data).cast("bigint")
-    return per_series.select("series_id", "months", (F.col("months") > 0).alias("has_data"),
-                             guarded.alias("series_with_data"))
+    # As a row filter the check holds even when only the rows are counted.
+    return per_series.where(guarded.isNotNull()).select(
+        "series_id", "months", (F.col("months") > 0).alias("has_data"), guarded.alias("series_with_data"))
 
 
 def series_freshness(series_dim: DataFrame, observation: DataFrame, period_dim: DataFrame,

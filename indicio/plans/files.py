@@ -36,7 +36,7 @@ def raw_extract(payloads: DataFrame, catalog: DataFrame, keep_arrival: bool = Fa
     With `keep_arrival` the arrival columns are kept so a writer can order lines by them.
     """
     long = summaries.extract_long(payloads, catalog)
-    iso = cleaning.normalize_dates(long, "raw_date", "fecha")
+    iso = cleaning.with_iso_date(long, "raw_date", "fecha")
     return iso.select(
         F.col("series_id").alias("id_serie"),
         F.col("name").alias("nombre_serie"),

@@ -70,6 +70,8 @@ BY_NAME = {
     "api_points": API_POINTS,
     "extract_rows": EXTRACT_ROWS,
     "api_payloads": API_PAYLOADS,
+    "dated_points": API_POINTS,
+    "dated_payloads": API_PAYLOADS,
     "monthly_batch": MONTHLY_BATCH,
     "delete_requests": DELETE_REQUESTS,
     "period_dim": PERIOD_DIM,

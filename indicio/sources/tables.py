@@ -1,8 +1,7 @@
 """Reading the warehouse's Parquet tables by name.
 
 Tables are read lazily with ``spark.read.parquet`` so Catalyst prunes columns
-and pushes filters into the scan (filters and pruning pass through the
-repartition below).
+and pushes filters into the scan.
 """
 
 from __future__ import annotations
@@ -11,36 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from indicio import schemas
 
-# Raw inputs whose rows need regex, date and JSON parsing: worth spreading
-# over every core when the files give the scan too few partitions. Their
-# first column is a unique key.
-RAW_TABLES = frozenset({"api_points", "extract_rows", "api_payloads"})
-
-
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def spread(df: DataFrame, key: str) -> DataFrame:
-    """Hash the rows over the default parallelism when the scan has fewer partitions.
-
-    A file written as one row group is read by one task, which would leave
-    the per-row parsing on a single core. Hashing on the table's unique key
-    spreads rows evenly and, unlike a round-robin split, needs no sort to
-    stay deterministic when a task is retried. Large inputs already split
-    into many partitions and are returned unchanged (no extra shuffle).
-    """
-    try:
-        target = df.sparkSession.sparkContext.defaultParallelism
-        partitions = df.rdd.getNumPartitions()
-    except Exception:  # sessions without RDD access (remote clients) keep the scan as planned
-        return df
-    if partitions < target:
-        return df.repartition(target, key)
-    return df
-
-
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One named table from a folder of ``<name>.parquet`` files, cast to its declared schema."""
-    df = schemas.conform(spark.read.parquet(table_path(data_dir, name)), name)
-    return spread(df, df.columns[0]) if name in RAW_TABLES else df
+    return schemas.conform(spark.read.parquet(table_path(data_dir, name)), name)

@@ -123,14 +123,23 @@ def stream_audit_feed(spark: SparkSession, source: str, root: str,
 class ChunkUpsert:
     """foreachBatch handler: validate and merge each chunk into the warehouse exactly once."""
 
-    def __init__(self, warehouse: Warehouse, catalog: DataFrame, clock=None):
+    def __init__(self, warehouse: Warehouse, catalog: DataFrame, clock=None, checkpoint: str | None = None):
         self.warehouse = warehouse
         self.catalog = catalog
+        self.checkpoint = checkpoint
+        self.stream: str | None = None
         self.clock = clock or (lambda: datetime.now(timezone.utc).strftime("%Y-%m-%d %H:%M:%S.%f"))
 
+    def _stream_id(self) -> str:
+        """The id that Spark gave the stream's checkpoint; batch numbers start anew with each."""
+        if self.stream is None:
+            self.stream = "direct" if self.checkpoint is None else (
+                self.warehouse.spark.read.schema("id string").json(f"{self.checkpoint}/metadata").first()["id"])
+        return self.stream
+
     def __call__(self, chunk: DataFrame, batch_id: int) -> None:
         wh = self.warehouse
-        tag = f"chunk:{batch_id}"
+        tag = f"chunk:{self._stream_id()}:{batch_id}"
         if commits.tag_exists(wh.spark, wh.root, tag):
             return
         state = wh.tables()
@@ -159,5 +168,5 @@ def stream_upsert_batches(spark: SparkSession, source: str, warehouse: Warehouse
                           checkpoint: str, files_per_batch: int | None = None) -> DataFrame:
     """Apply monthly values arriving as a stream to the fact table; return the final snapshot."""
     chunks = read_stream(spark, source, "monthly_batch", files_per_batch)
-    run_available(chunks, ChunkUpsert(warehouse, catalog), checkpoint, output_mode="append")
+    run_available(chunks, ChunkUpsert(warehouse, catalog, checkpoint=checkpoint), checkpoint, output_mode="append")
     return warehouse.table("observation")

@@ -93,6 +93,8 @@ def test_normalize_dates_is_strict(spark):
     bad = frame(spark, "api_points", [("1", "S", "3/1/2005", "1"), ("2", "S", "31/02/2005", "1")])
     with pytest.raises(Exception, match="invalid day/month/year date"):
         cleaning.normalize_dates(bad).collect()
+    with pytest.raises(Exception, match="invalid day/month/year date"):
+        cleaning.normalize_dates(bad).count()
 
 
 def test_select_range_inclusive(spark):

@@ -30,9 +30,9 @@ def test_monthly_pipeline_shuffles_twice_and_prunes_columns(spark, sf001):
     df = jobs.clean_to_monthly(spark, sf001)
     df.collect()
     plan = _plan(df)
-    # Two shuffles on the series keys; a single-row-group file may add one spread on seq.
+    # Two shuffles on the series keys.
     assert plan.count("Exchange hashpartitioning(series_id") == 2, plan
-    assert plan.count("Exchange hashpartitioning") - plan.count("Exchange hashpartitioning(seq") == 2, plan
+    assert plan.count("Exchange hashpartitioning") == 2, plan
     assert "ReadSchema: struct<seq:bigint,series_id:string,raw_date:string,raw_value:string>" in plan
 
 
@@ -57,13 +57,3 @@ def test_merge_shuffles_each_side_once(spark, sf001):
     plan = _plan(merged)
     # One exchange of the stored facts and one of the batch (its de-duplicating aggregate feeds the join).
     assert plan.count("Exchange hashpartitioning(period_id") == 2, plan
-
-
-def test_spread_only_when_the_scan_is_narrow(spark):
-    from indicio.sources.tables import spread
-
-    target = spark.sparkContext.defaultParallelism
-    wide = spark.range(0, 1000, numPartitions=target * 2)
-    assert spread(wide, "id") is wide
-    narrow = spark.range(0, 1000, numPartitions=1)
-    assert spread(narrow, "id").rdd.getNumPartitions() == target

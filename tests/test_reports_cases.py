@@ -89,3 +89,24 @@ def test_inflation_rate_overflow_is_null_not_an_error(spark):
     obs, per = _facts(spark, {"SP1": [(1, "0.000001"), (5, "900000000000")]})
     got = [(r.period, r.annual_inflation_pct) for r in reports.inflation_rate(obs, per).collect()]
     assert got == [("2023-01", None)]
+
+
+def test_real_rate_is_the_rate_less_yearly_inflation(spark):
+    period = spark.sql("select * from values (1, date'2020-01-01', '2020-01', 2020, 1), (2, date'2021-01-01', '2021-01', 2021, 1) "
+                       "as t(period_id, period_date, label, year, month)")
+    facts = spark.sql("select id observation_id, p period_id, s series_id, cast(v as decimal(18,6)) value from values "
+                      "(1, 1, 'SP1', 120), (2, 2, 'SP1', 126), (3, 2, 'SF43936', 7), (4, 1, 'SF43936', 9) as t(id, p, s, v)")
+    found = [tuple(map(str, r)) for r in reports.real_interest_rate(facts, period).collect()]
+    assert found == [("2021-01", "2021", "7.0000", "5.00", "2.00", "True")]
+
+
+def test_load_history_compares_closed_loads(spark):
+    from indicio.operators import loads
+
+    rows = [(1, "A", 10, "OK", 1), (2, "A", 0, "RUNNING", 2), (3, "A", 7, "PARTIAL", 3), (4, "B", 5, "OK", 1), (5, "X", 5, "OK", 1)]
+    log = spark.createDataFrame(rows, "load_id long, series_id string, records_received long, status string, d int").selectExpr(
+        "*", "date'2024-01-01' start_date", "date'2024-01-01' end_date", "0L records_inserted", "0L records_failed",
+        "'' error_message", "timestamp_seconds(d) started_at", "if(status = 'RUNNING', null, timestamp_seconds(d + 1)) finished_at")
+    catalog = spark.createDataFrame([("B", "b", 1), ("A", "a", 2)], "series_id string, name string, ord long")
+    assert [(r.load_id, r.name, r.received_change) for r in loads.load_history(log, catalog).collect()] == [
+        (4, "b", None), (1, "a", None), (2, "a", None), (3, "a", -3)]

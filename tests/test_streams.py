@@ -117,3 +117,17 @@ def test_replayed_chunk_is_not_applied_twice(spark, odd, scratch):
     assert (wh.table("observation").count(), wh.table("audit_log").count()) == (facts, logged)
     apply(chunk, 1)  # the same rows as a new chunk: values unchanged, so nothing is logged
     assert (wh.table("observation").count(), wh.table("audit_log").count()) == (facts, logged)
+
+
+def test_two_streams_into_one_warehouse_both_land(spark, odd, scratch):
+    catalog = read_table(spark, odd, "series_catalog")
+    wh = Warehouse(spark, f"{scratch}/wh", odd)
+    known = wh.table("observation").join(wh.table("period_dim"), "period_id").join(catalog, "series_id").where("value is not null")
+    key = known.select("series_id", "period_date").first()
+    for name, value in (("one", 111), ("two", 222)):
+        row = spark.createDataFrame([(key.series_id, key.period_date)], "series_id string, period_date date")
+        row.withColumn("value", F.lit(value).cast("decimal(28,10)")).write.parquet(f"{scratch}/{name}/part=1")
+        facts = streams.stream_upsert_batches(spark, f"{scratch}/{name}/*", wh, catalog, f"{scratch}/checkpoint-{name}")
+        stored = facts.join(wh.table("period_dim"), "period_id").where(
+            (F.col("series_id") == key.series_id) & (F.col("period_date") == F.lit(key.period_date)))
+        assert value in {int(r.value) for r in stored.collect() if r.value is not None}
