@@ -22,7 +22,7 @@ from indicio.llm.staging import staged
 from indicio.llm.text import ascii_words, blocks, coded
 
 FREQUENT = 1 << 17  # n-grams whose counts order the rest; those left out of the table count as rare
-CLASSES = 32  # value classes of the suffix filter
+CLASSES = 128  # value classes of the suffix filter
 SALTED = 20_000  # documents that meet at one n-gram before they are dealt out to several places
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
@@ -75,7 +75,7 @@ def profiles(documents: DataFrame, rule: Similar) -> DataFrame:
                 size = np.bincount(doc, minlength=n)
                 ends = np.concatenate([[0], np.cumsum(size)])
                 sums = [np.concatenate([[np.uint64(0)], np.cumsum(x, dtype=np.uint64)]) for x in (grams, _mixed(grams ^ _ODD))]
-                classes = np.bincount(doc * CLASSES + (grams >> np.uint64(59)).astype(np.int64), minlength=n * CLASSES)
+                classes = np.bincount(doc * CLASSES + (grams % np.uint64(CLASSES)).astype(np.int64), minlength=n * CLASSES)
                 yield pd.DataFrame({"doc_id": batch["doc_id"].iloc[part].to_numpy(), "n": size,
                                     "a": (sums[0][ends[1:]] - sums[0][ends[:-1]]).view(np.int64),
                                     "b": (sums[1][ends[1:]] - sums[1][ends[:-1]]).view(np.int64),
@@ -139,17 +139,21 @@ def _need(rule: Similar) -> Column:
     return F.ceil(rule.percent * (F.col("l.n") + F.col("r.n")) / (100 + rule.percent))
 
 
-def _candidates(met: DataFrame, sets: DataFrame, rule: Similar) -> DataFrame:
-    """Each pair (a, b) of `met` (columns l and r) once, if it passes all filters; smaller id first.
+def _enough_in_common(rule: Similar) -> Column:
+    """Suffix filter for columns n and classes of the sides l and r.
 
-    The suffix filter splits both sets in classes by value: no class holds more shared n-grams than
-    either side has.
+    Both sets are split in classes by value; no class holds more shared n-grams than either side has.
     """
+    shared = F.aggregate(F.zip_with("l.classes", "r.classes", lambda a, b: F.least(a, b)), F.lit(0), lambda a, b: a + b)
+    return shared >= _need(rule)
+
+
+def _candidates(met: DataFrame, sets: DataFrame, rule: Similar) -> DataFrame:
+    """Each pair (a, b) of `met` (columns l and r) once, if it passes all filters; smaller id first."""
     pairs = (met.where(_near_in_size(rule)).where("l.doc_id <> r.doc_id")
              .select(F.least("l.doc_id", "r.doc_id").alias("a"), F.greatest("l.doc_id", "r.doc_id").alias("b")).distinct())
     side = lambda name, key: sets.select(F.col("doc_id").alias(key), F.struct("n", "classes").alias(name))
-    shared = F.aggregate(F.zip_with("l.classes", "r.classes", lambda a, b: F.least(a, b)), F.lit(0), lambda a, b: a + b)
-    return pairs.join(side("l", "a"), "a").join(side("r", "b"), "b").where(shared >= _need(rule)).select("a", "b").distinct()
+    return pairs.join(side("l", "a"), "a").join(side("r", "b"), "b").where(_enough_in_common(rule)).select("a", "b").distinct()
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, rule: Similar) -> DataFrame:
@@ -219,14 +223,17 @@ def similar_groups(documents: DataFrame, rule: Similar = Similar()) -> DataFrame
         "doc_id", "n", F.coalesce("component", "doc_id").alias("component"))
     placed = staged(shared.select("doc_id", F.expr("bucket & ~65535L").alias("gram"), "place").join(groups, "doc_id"), "placed")
     mixed = placed.groupBy("gram").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    placed = staged(placed.join(mixed.select("gram"), "gram"), "unconnected")
+    placed = placed.join(mixed.select("gram"), "gram").join(single.select("doc_id", "classes"), "doc_id")
+    placed = staged(placed, "unconnected")
     main = (placed.groupBy("gram", "component").count()
             .groupBy("gram").agg(F.max(F.struct("count", "component"))["component"].alias("main")))
-    fields = F.struct("doc_id", "n", "place", "component")
+    fields = F.struct("doc_id", "n", "place", "component", "classes")
     rest = (placed.join(main, "gram").where("component <> main").select("gram", "main", fields.alias("l"))
             .join(placed.select("gram", fields.alias("r")), "gram")
-            .where("l.component <> r.component and (r.component = main or l.doc_id < r.doc_id)"))
-    more = _verified(_candidates(rest, single, rule), texts, rule)
+            .where("l.component <> r.component and (r.component = main or l.doc_id < r.doc_id)")
+            .where(F.when(_near_in_size(rule), _enough_in_common(rule))))
+    pairs = rest.select(F.least("l.doc_id", "r.doc_id").alias("a"), F.greatest("l.doc_id", "r.doc_id").alias("b")).distinct()
+    more = _verified(pairs, texts, rule)
     final = components(links.union(more).union(equal.where("doc_id <> first").select(F.col("first").alias("a"), F.col("doc_id").alias("b"))))
     return (sets.select("doc_id", F.col("n").alias("n_shingles"))
             .join(final.withColumnRenamed("node", "doc_id"), "doc_id", "left")
