@@ -6,12 +6,22 @@ from pyspark.sql import DataFrame
 
 from indicio.session import work_path
 
+# Spark 4.1 deletes a step's shuffle files when the step ends, where this is set; earlier versions ignore it.
+_DELETE_SHUFFLED = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def staged(rows: DataFrame, name: str) -> DataFrame:
     """Write `rows` to a new folder that all executors reach and read them back.
 
     Later steps start from the files: nothing is computed twice, and a lost executor loses nothing.
+    What the step shuffled is of no further use and goes at once, so steps don't add up on disk.
     """
-    path = work_path(rows.sparkSession, f"llm/{name}")
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    spark = rows.sparkSession
+    path = work_path(spark, f"llm/{name}")
+    before = spark.conf.get(_DELETE_SHUFFLED, "false")
+    spark.conf.set(_DELETE_SHUFFLED, "true")
+    try:
+        rows.write.parquet(path)
+    finally:
+        spark.conf.set(_DELETE_SHUFFLED, before)
+    return spark.read.schema(rows.schema).parquet(path)
