@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from indicio.llm.components import components
 from indicio.llm.staging import staged
-from indicio.llm.text import ascii_words, blocks, coded
+from indicio.llm.text import blocks, word_hashes
 
 FREQUENT = 1 << 17  # n-grams whose counts order the rest; those left out of the table count as rare
 CLASSES = 128  # value classes of the suffix filter
@@ -43,26 +43,36 @@ def _mixed(x: np.ndarray) -> np.ndarray:
 
 def ngram_sets(texts: list[str | None], words: int) -> tuple[np.ndarray, np.ndarray]:
     """(text number, 64-bit hash) of each text's distinct n-grams, sorted; a shorter text is one n-gram."""
-    codes, distinct, lengths = coded([ascii_words(t) for t in texts])
-    values = pd.util.hash_array(distinct, categorize=False) if len(distinct) else np.zeros(0, np.uint64)
-    doc = np.repeat(np.arange(len(texts)), lengths)
-    place = np.arange(len(codes)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
-    left = np.repeat(lengths, lengths) - place
-    first = (left >= words) | (place == 0)
-    grams = np.zeros(len(codes), np.uint64)
-    token = values[codes]
-    for k in range(words):
-        inside = first & (left > k)
-        at = np.flatnonzero(inside)
-        grams[at] = _mixed(grams[at] * _ODD + token[at + k] + np.uint64(k + 1))
-    doc, grams = doc[first], grams[first]
-    order = np.lexsort((grams, doc))
-    doc, grams = doc[order], grams[order]
+    tokens, lengths = word_hashes(texts)
+    tokens = _mixed(tokens)
+    factors = _mixed(np.arange(1, words + 1, dtype=np.uint64)) | np.uint64(1)
+    begins = np.cumsum(lengths) - lengths
+    windows = np.zeros(len(tokens), np.uint64)
+    for k, factor in enumerate(factors):
+        windows[: max(len(tokens) - k, 0)] += tokens[k:] * factor
+    short = np.flatnonzero((lengths > 0) & (lengths < words))
+    windows[begins[short]] = 0
+    for k, factor in enumerate(factors):
+        at = begins[short[lengths[short] > k]]
+        windows[at] += tokens[at + k] * factor
+    size = np.where(lengths > 0, np.maximum(lengths - words + 1, 1), 0)
+    doc = np.repeat(np.arange(len(texts)), size)
+    ends = np.cumsum(size)
+    grams = _mixed(windows[np.arange(len(doc)) + np.repeat(begins - ends + size, size)])
+    _sort_each(grams, ends)
     new = np.ones(len(doc), bool)
     new[1:] = (doc[1:] != doc[:-1]) | (grams[1:] != grams[:-1])
     return doc[new], grams[new]
 
 
+def _sort_each(values: np.ndarray, ends: np.ndarray) -> None:
+    """Sort each stretch of `values` in place."""
+    start = 0
+    for end in ends.tolist():
+        values[start:end].sort()
+        start = end
+
+
 def profiles(documents: DataFrame, rule: Similar) -> DataFrame:
     """Per row its set's size, digest (a, b) and value classes; and extra rows that count n-grams."""
 
@@ -100,15 +110,18 @@ def first_ngrams(documents: DataFrame, rule: Similar, grams: np.ndarray, times:
     """
 
     def first(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        listed = np.zeros(1 << 24, bool)  # by the upper bits; spares most n-grams the search
+        listed[grams >> np.uint64(40)] = True
         for batch in batches:
             texts, docs = batch["text"].tolist(), batch["doc_id"].to_numpy()
             for part in blocks(texts):
                 doc, found = ngram_sets(texts[part], rule.words)
                 count = np.ones(len(found), np.int64)
-                if len(grams):
-                    at = np.minimum(np.searchsorted(grams, found), len(grams) - 1)
-                    count = np.where(grams[at] == found, times[at], 1)
-                order = np.lexsort((found, count, doc))
+                maybe = np.flatnonzero(listed[found >> np.uint64(40)])
+                if len(maybe):
+                    at = np.minimum(np.searchsorted(grams, found[maybe]), len(grams) - 1)
+                    count[maybe] = np.where(grams[at] == found[maybe], times[at], 1)
+                order = np.lexsort((count, doc))  # stable: by hash among equal counts
                 doc, found, count = doc[order], found[order], count[order]
                 size = np.bincount(doc, minlength=len(texts[part]))
                 rare = 255 * np.bincount(doc, count == 1, minlength=len(size)).astype(np.int64) // np.maximum(size, 1)
@@ -171,8 +184,7 @@ def _verified(pairs: DataFrame, texts: DataFrame, rule: Similar) -> DataFrame:
                 doc, grams = ngram_sets(both[part], rule.words)
                 size = np.bincount(doc, minlength=part.stop - part.start).reshape(-1, 2)
                 pair = doc // 2
-                order = np.lexsort((grams, pair))
-                pair, grams = pair[order], grams[order]
+                _sort_each(grams, np.cumsum(size.sum(axis=1)))
                 twice = pair[1:][(pair[1:] == pair[:-1]) & (grams[1:] == grams[:-1])]
                 shared = np.bincount(twice, minlength=len(size))
                 good = (100 * shared >= rule.percent * (size.sum(axis=1) - shared)) & (shared > 0)
