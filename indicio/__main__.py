@@ -32,13 +32,17 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--show", type=int, default=0, help="print this many result rows")
     parser.add_argument("--master", help="Spark master, e.g. local[8] (default: from the environment)")
     parser.add_argument("--work", help="shared folder for files the job writes (spark.checkpoint.dir)")
+    parser.add_argument("--warehouse", help="lasting warehouse folder, for jobs that load, change or export one")
     args = parser.parse_args(argv)
+    options = {"warehouse": args.warehouse} if args.warehouse else {}
+    if options and "warehouse" not in inspect.signature(known[args.job]).parameters:
+        parser.error(f"{args.job} does not work on a warehouse folder")
 
     conf = {"spark.checkpoint.dir": args.work} if args.work else {}
     spark = build_session(args.master, app_name=f"indicio-{args.job}", **conf)
     if args.work:
         spark.sparkContext.setCheckpointDir(args.work)
-    result = known[args.job](spark, args.data_dir)
+    result = known[args.job](spark, args.data_dir, **options)
     if args.out:
         result.write.mode("errorifexists").parquet(args.out)
     if args.show or not args.out:

@@ -19,6 +19,9 @@ from indicio.operators import cleaning, dimensions, history, loads, merge, quali
 from indicio.plans import export as export_plan
 from indicio.plans import files as file_plan
 from indicio.plans import load as load_plan
+from indicio.plans.refresh import ALL_DATES
+from indicio.plans.refresh import refresh_warehouse as refresh
+from indicio.plans.upsert import upsert_batch
 from indicio.plans.warehouse import Warehouse, lit_floor, write_parquet
 from indicio.session import work_path
 from indicio.sources import csv_files, documents, payloads
@@ -35,6 +38,11 @@ def _t(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_table(spark, data_dir, name)
 
 
+def _warehouse(spark: SparkSession, data_dir: str, folder: str | None) -> Warehouse:
+    """The warehouse in `folder`, which starts as the given tables; a new one without a folder."""
+    return Warehouse(spark, folder or work_path(spark, "warehouse"), data_dir)
+
+
 def _ts(run_ts: str) -> F.Column:
     return F.to_timestamp(F.lit(run_ts))
 
@@ -273,9 +281,12 @@ def assign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return merge.assign_keys(_upsert(spark, data_dir))
 
 
-def upsert_observations(spark: SparkSession, data_dir: str, run_ts: str = DEFAULT_RUN_TS) -> DataFrame:
-    """The fact table after merging the incoming batch."""
-    return merge.snapshot_from_changes(_upsert(spark, data_dir), _ts(run_ts))
+def upsert_observations(spark: SparkSession, data_dir: str, run_ts: str = DEFAULT_RUN_TS,
+                        warehouse: str | None = None) -> DataFrame:
+    """Merge the incoming batch into a warehouse and return its new fact table."""
+    run = upsert_batch(_warehouse(spark, data_dir, warehouse), _t(spark, data_dir, "monthly_batch"),
+                       _t(spark, data_dir, "series_catalog"), run_ts)
+    return run.facts
 
 
 def _change_audit(spark: SparkSession, data_dir: str, run_ts: str) -> DataFrame:
@@ -293,10 +304,10 @@ def audit_updates(spark: SparkSession, data_dir: str, run_ts: str = DEFAULT_RUN_
     return _change_audit(spark, data_dir, run_ts).where(F.col("operation_type") == "UPDATE")
 
 
-def audit_deletes(spark: SparkSession, data_dir: str, run_ts: str = DEFAULT_RUN_TS) -> DataFrame:
+def audit_deletes(spark: SparkSession, data_dir: str, run_ts: str = DEFAULT_RUN_TS,
+                  warehouse: str | None = None) -> DataFrame:
     """Delete the requested facts in a new warehouse version; return the change-log rows."""
-    warehouse = Warehouse(spark, work_path(spark, "warehouse"), data_dir)
-    return delete_in_warehouse(warehouse, _t(spark, data_dir, "delete_requests"), run_ts)
+    return delete_in_warehouse(_warehouse(spark, data_dir, warehouse), _t(spark, data_dir, "delete_requests"), run_ts)
 
 
 def delete_in_warehouse(warehouse: Warehouse, requests: DataFrame, run_ts: str = DEFAULT_RUN_TS) -> DataFrame:
@@ -316,17 +327,18 @@ def delete_in_warehouse(warehouse: Warehouse, requests: DataFrame, run_ts: str =
 # ----------------------------------------------------------------- loads
 
 def open_loads(spark: SparkSession, data_dir: str, run_ts: str = DEFAULT_RUN_TS, start: str = START,
-               end: str = END) -> DataFrame:
-    """RUNNING load records for every catalog series."""
-    return loads.open_loads(_t(spark, data_dir, "series_catalog"), _t(spark, data_dir, "load_audit"),
-                            _ts(run_ts), start, end)
-
-
-def close_loads(spark: SparkSession, data_dir: str, run_ts: str = DEFAULT_RUN_TS) -> DataFrame:
-    """Closed load records with counts and status from the validated batch."""
-    opened = open_loads(spark, data_dir, run_ts)
-    validated = validate_observations(spark, data_dir)
-    closed = loads.close_loads(opened, validated, _ts(run_ts))
+               end: str = END, warehouse: str | None = None) -> DataFrame:
+    """Append RUNNING load records for every catalog series to a warehouse's load log."""
+    return load_plan.open_in_warehouse(_warehouse(spark, data_dir, warehouse), _t(spark, data_dir, "series_catalog"),
+                                       run_ts, start, end)
+
+
+def close_loads(spark: SparkSession, data_dir: str, run_ts: str = DEFAULT_RUN_TS,
+                warehouse: str | None = None) -> DataFrame:
+    """Open a warehouse's loads and append their closed records, with counts and status from the batch."""
+    target = _warehouse(spark, data_dir, warehouse)
+    opened = load_plan.open_in_warehouse(target, _t(spark, data_dir, "series_catalog"), run_ts)
+    closed = load_plan.close_in_warehouse(target, opened, _t(spark, data_dir, "monthly_batch"), run_ts)
     return closed.select("load_id", "series_id", "records_received", "records_inserted", "records_failed",
                          "status", "error_message", "finished_at")
 
@@ -370,14 +382,20 @@ def facts_as_of(spark: SparkSession, data_dir: str, as_of: str | None = None) ->
 # ----------------------------------------------------------------- warehouse load
 
 def load_warehouse(spark: SparkSession, data_dir: str, run_ts: str = DEFAULT_RUN_TS, start: str = START,
-                   end: str = END) -> DataFrame:
+                   end: str = END, warehouse: str | None = None) -> DataFrame:
     """Load landed payloads into a new warehouse version; return the closed load records."""
-    warehouse = Warehouse(spark, work_path(spark, "warehouse"), data_dir)
-    run = load_plan.load_warehouse(warehouse, _t(spark, data_dir, "api_payloads"),
+    run = load_plan.load_warehouse(_warehouse(spark, data_dir, warehouse), _t(spark, data_dir, "api_payloads"),
                                    _t(spark, data_dir, "series_catalog"), run_ts, start, end)
     return run.result
 
 
+def refresh_warehouse(spark: SparkSession, data_dir: str, run_ts: str = DEFAULT_RUN_TS, start: str = ALL_DATES[0],
+                      end: str = ALL_DATES[1], warehouse: str | None = None) -> DataFrame:
+    """Load payloads, export the tables and publish the reports of one warehouse; documents per collection."""
+    return refresh(_warehouse(spark, data_dir, warehouse), _t(spark, data_dir, "api_payloads"),
+                   _t(spark, data_dir, "series_catalog"), run_ts, start, end)
+
+
 # ----------------------------------------------------------------- reports
 
 def _facts(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

@@ -17,10 +17,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from indicio import schemas
+from indicio.functions.dates import utc_date
 from indicio.functions.parsing import parse_dmy_date, to_number
-from indicio.operators import loads, merge
-from indicio.plans.warehouse import Warehouse, lit_floor, write_parquet
-from indicio.sources import commits
+from indicio.operators import loads
+from indicio.plans.upsert import upsert_batch
+from indicio.plans.warehouse import Warehouse
 from indicio.sources.payloads import ingest_payloads
 from indicio.streaming import series_state
 from indicio.streaming.sinks import UpdateLog
@@ -89,7 +90,7 @@ def stream_load_monitor(spark: SparkSession, source: str, root: str,
     if current is None:
         return spark.createDataFrame([], "day date, loads bigint, running bigint, total_inserted bigint, "
                                          "total_failed bigint")
-    return current.groupBy(F.to_date("started_at").alias("day")).agg(
+    return current.groupBy(utc_date("started_at").alias("day")).agg(
         F.count_distinct("load_id").alias("loads"),
         F.count_if(F.col("status") == "RUNNING").alias("running"),
         F.coalesce(F.sum("records_inserted"), F.lit(0)).cast("bigint").alias("total_inserted"),
@@ -101,7 +102,7 @@ def stream_load_monitor(spark: SparkSession, source: str, root: str,
 
 def audit_counts_stream(audit_rows: DataFrame) -> DataFrame:
     """Streaming row counts per (UTC day, operation, fact)."""
-    return audit_rows.groupBy(F.to_date("event_time").alias("day"), "operation_type", "record_pk").agg(
+    return audit_rows.groupBy(utc_date("event_time").alias("day"), "operation_type", "record_pk").agg(
         F.count(F.lit(1)).alias("events"))
 
 
@@ -138,30 +139,10 @@ class ChunkUpsert:
         return self.stream
 
     def __call__(self, chunk: DataFrame, batch_id: int) -> None:
-        wh = self.warehouse
         tag = f"chunk:{self._stream_id()}:{batch_id}"
-        if commits.tag_exists(wh.spark, wh.root, tag):
-            return
-        state = wh.tables()
-        floors = wh.id_floors(state)
-        ts = F.to_timestamp(F.lit(self.clock()))
-        version, run_dir = wh.new_run()
-        _, changes = merge.upsert_plan(
-            chunk, state["period_dim"], state["series_dim"], self.catalog, state["observation"], state["audit_log"],
-            materialize=lambda df: write_parquet(df, f"{run_dir}/staging/merged"),
-            id_floor=lit_floor(floors["observation_id"]))
-        changes = write_parquet(changes, f"{run_dir}/staging/changes")
-        write_parquet(merge.snapshot_from_changes(changes, ts), f"{run_dir}/observation", "series_id", "period_id")
-        audit = write_parquet(merge.change_audit(changes, self.catalog, state["audit_log"], ts,
-                                                 audit_floor=lit_floor(floors["audit_id"])), f"{run_dir}/audit_log")
-        marks = {**floors,
-                 "observation_id": floors["observation_id"] + changes.where(F.col("operation") == "INSERT").count(),
-                 "audit_id": floors["audit_id"] + audit.count()}
-        wh.commit(version, {"observation": f"{run_dir}/observation"}, {"audit_log": f"{run_dir}/audit_log"},
-                  marks, info={"tag": tag})
-        # A replay after a crash between these two writes finds every pair already stored with the
-        # same value, so it logs nothing new.
-        commits.mark_tag(wh.spark, wh.root, tag)
+        records = self.warehouse.log()
+        if not any(r["info"].get("tag") == tag for r in records):
+            upsert_batch(self.warehouse, chunk, self.catalog, self.clock(), records, {"tag": tag})
 
 
 def stream_upsert_batches(spark: SparkSession, source: str, warehouse: Warehouse, catalog: DataFrame,
