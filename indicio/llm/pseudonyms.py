@@ -9,7 +9,8 @@ so equal values stay equal across documents and nothing has to be looked up or s
 | date | a day of the years 1700 to 2099 | the day within those 400 years |
 | IPv4 address | four numbers up to 255 | the 32-bit number |
 | card number | Luhn check digit | all digits but the last, which is computed anew |
-| other long numbers, phones, mail addresses, keys, passwords | pattern | each letter and digit within its kind |
+| bank account (IBAN) | remainder 1 by 97 | all but the country and the check digits, which are computed anew |
+| other long numbers and accounts, phones, social security numbers, mail addresses, keys, passwords | pattern | each letter and digit within its kind |
 """
 
 from __future__ import annotations
@@ -24,14 +25,27 @@ ALPHABETS = ("0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUV
 _ISO = r"[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _DAY_FIRST = r"[0-9]{2}[/.][0-9]{2}[/.][0-9]{4}"
 _IP = r"[0-9]{1,3}(?:\.[0-9]{1,3}){3}"
-_LONG = r"[0-9]{4}(?:[ -]?[0-9]{4}){2}[ -]?[0-9]{1,7}"
+_NO_DATE = f"(?!{_ISO}|{_DAY_FIRST})"
+_LONG = rf"[0-9]{{4}}(?:(?:[ -]?{_NO_DATE}[0-9]{{4}}){{2}}[ -]?{_NO_DATE}[0-9]{{1,7}}|[ -][0-9]{{6}}[ -][0-9]{{5}})"
+_ACCOUNT = (r"[A-Z]{2}[0-9]{2}(?=(?:[ ]?[A-Z]){0,6}(?:[ ]?[0-9]){7})[ ]?[A-Z0-9]{4}"
+            r"(?:(?:[ ](?=[A-Z ]{0,8}[0-9]))?[A-Z0-9]{4}){1,6}(?:[ ][0-9]{1,2}[A-Z0-9]?|[A-Z0-9]{1,3})?")
 _MAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
+_SOCIAL = r"[0-9]{3}[ -][0-9]{2}[ -][0-9]{4}"
+_PAIRS = r"(?:\+[0-9]{1,3}[ .-]?(?:\(0\)[ ]?)?[0-9]{1,2}(?:[ .-][0-9]{2}){3,4}|(?<![0-9.])0[0-9](?:[ .-][0-9]{2}){4})"
+_JOINED = r"\+[0-9]{8,15}"
 _PHONE = r"(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{2,4}\)[ .-]?|(?<![0-9])[0-9]{2,4}[ .-])[0-9]{3,4}[ .-][0-9]{3,4}"
 _SECRET = r"(?<=(?:password|passwd|token|secret|key)[ ]{0,2}[=:][ ]{0,2}[\"']?)[A-Za-z0-9_/+-]{8,}"
 _KEY_ID = r"(?<![A-Za-z0-9])AKIA[0-9A-Z]{16}"
 _NOT_INSIDE = r"(?<![0-9.])(?:{})(?![0-9])"
 
-PERSONAL = "|".join([_MAIL, _KEY_ID, _SECRET, _PHONE + r"(?![0-9])", _NOT_INSIDE.format("|".join([_ISO, _DAY_FIRST, _IP, _LONG]))])
+# Further groups of digits belong to a phone, unless another value begins there.
+_MORE = (r"(?![0-9])(?:(?:[.-]|[ ](?=[0-9]{2}))(?!(?:" + "|".join([_ISO, _DAY_FIRST, _IP, _LONG, _SOCIAL, _PAIRS, _PHONE])
+         + r")(?![0-9]))[0-9]{1,4}(?![0-9]))*")
+
+# The first kind that fits wins, so that no phone takes the beginning of a longer value.
+PERSONAL = "|".join([
+    _MAIL, _KEY_ID, _SECRET, rf"(?<![A-Za-z0-9]){_ACCOUNT}(?![A-Za-z0-9])", _PAIRS + _MORE,
+    _NOT_INSIDE.format("|".join([_ISO, _DAY_FIRST, _IP, _LONG, _SOCIAL])), f"(?:{_JOINED}|{_PHONE}){_MORE}"])
 
 
 def _digest(key: str, *parts: Column) -> Column:
@@ -110,6 +124,25 @@ def _permuted_card(value: Column, key: str) -> Column:
     return F.when(_luhn_sum(F.regexp_replace(value, "[ -]", ""), 0) % 10 == 0, checked)
 
 
+def _remainder(text: Column) -> Column:
+    """Remainder by 97 of the number that the text spells, with A to Z as 10 to 35."""
+
+    def step(total: Column, i: Column) -> Column:
+        value = F.instr(F.lit(ALPHABETS[0] + ALPHABETS[2]), F.substring(text, i, F.lit(1))) - 1
+        return (total * F.when(value > 9, 100).otherwise(10) + value) % 97
+
+    return F.aggregate(F.sequence(F.lit(1), F.length(text)), F.lit(0), step)
+
+
+def _permuted_account(value: Column, key: str) -> Column:
+    """Another account of the same country with right check digits; null without right ones."""
+    country, rest = F.substring(value, 1, 2), F.substring(value, F.lit(5), F.length(value))
+    plain = lambda text, check: F.concat(F.regexp_replace(text, " ", ""), country, check)
+    new = F.transform(F.array(_permuted_text(rest, key)), lambda r: F.concat(
+        country, F.lpad((98 - _remainder(plain(r, F.lit("00")))).cast("string"), 2, "0"), r))
+    return F.when(_remainder(plain(rest, F.substring(value, 3, 2))) == 1, new[0])
+
+
 def pseudonym(value: Column, key: str) -> Column:
     """Another value of the same format; the same one for the same value and key."""
     exact = lambda pattern: value.rlike(f"^(?:{pattern})$")
@@ -119,6 +152,7 @@ def pseudonym(value: Column, key: str) -> Column:
         F.when(exact(_DAY_FIRST.replace("[/.]", r"\.")), _permuted_date(value, "dd.MM.yyyy", key)),
         F.when(exact(_IP), _permuted_address(value, key)),
         F.when(exact(_LONG), _permuted_card(value, key)),
+        F.when(exact(_ACCOUNT), _permuted_account(value, key)),
         _permuted_text(value, key))
 
 
