@@ -1,10 +1,10 @@
 """Near-duplicate vectors through a neighbour graph that is refined step by step.
 
 The graph starts from random hyperplanes: vectors sorted by the sides on which they lie have near ones
-around them. Each pass then joins neighbours of neighbours and keeps the closest, with longer lists once
-lists are full of links. Links make groups, and inside each group all links are counted in blocks, without
-writing them out. A sample of vectors compared with all others audits the recall; while it is too low, more
-hyperplanes are added.
+around them. All links between vectors compared there join their groups, however many there are; only of
+weaker pairs are the closest kept. Each pass then compares neighbours of neighbours. Inside each group all
+links are counted in blocks, without writing them out. A sample of vectors compared with all others audits
+the recall; while it is too low, more hyperplanes are added.
 """
 
 from __future__ import annotations
@@ -49,8 +49,26 @@ def comparable(vectors: DataFrame) -> DataFrame:
     return good.where(F.size("v") == (length["n"] if length else 0)).dropDuplicates(["id"])
 
 
-def _sorted_neighbours(good: DataFrame, seed: int, floor: float) -> DataFrame:
-    """Pairs (a, b, cosine) of at least `floor` that are close in one of the sortings."""
+def _joined(near: np.ndarray) -> np.ndarray:
+    """For each column the first column of its group; `near` has a row for each of the last columns."""
+    count = near.shape[1]
+    own, first = slice(count - near.shape[0], count), np.arange(count)
+    if near.sum() == near.shape[0]:  # each is only near itself
+        return first
+    while True:
+        before = first.copy()
+        first[own] = np.where(near, first, count).min(axis=1)
+        first = np.minimum(first, np.where(near, first[own, None], count).min(axis=0))
+        if (first == before).all():
+            return first
+
+
+def _sorted_neighbours(good: DataFrame, seed: int, least: float, floor: float) -> DataFrame:
+    """Pairs (a, b, cosine) of at least `floor` that are close in one of the sortings.
+
+    Vectors that links of at least `least` join, directly or through others, are paired with the first
+    of them, with 1 as cosine: one pair a vector holds a group together, whatever its size.
+    """
 
     def sides(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -66,14 +84,19 @@ def _sorted_neighbours(good: DataFrame, seed: int, floor: float) -> DataFrame:
             for start in range(0, len(batch), BLOCK):
                 part = batch.iloc[start : start + BLOCK]
                 ids, rows = part["id"].to_numpy(), _unit(part["v"])
+                linked = []
                 for other in ([before] if before else []) + [(ids, rows)]:
                     cosine = rows @ other[1].T
-                    cosine[ids[:, None] == other[0]] = -1
+                    linked.append((cosine >= least) | (ids[:, None] == other[0]))
+                    cosine[linked[-1]] = -1
                     most = min(NEIGHBOURS, cosine.shape[1])
                     at = np.argpartition(-cosine, most - 1, axis=1)[:, :most]
                     near = np.take_along_axis(cosine, at, axis=1)
                     i, j = np.nonzero(near >= floor)
                     yield pd.DataFrame({"a": ids[i], "b": other[0][at[i, j]], "cosine": near[i, j]})
+                first = _joined(np.hstack(linked))
+                both = np.concatenate([before[0], ids]) if before else ids
+                yield pd.DataFrame({"a": both[first], "b": both, "cosine": 1.0}).query("a != b")
                 before = (ids, rows)
 
     kind = good.schema["id"].dataType.simpleString()
@@ -88,12 +111,13 @@ def _once(pairs: DataFrame) -> DataFrame:
             .groupBy("a", "b").agg(F.max("cosine").alias("cosine")))
 
 
-def _closest(pairs: DataFrame, most: int) -> DataFrame:
-    """Each vector's closest neighbours, as node and near (id and cosine), at most `most` of them."""
-    both = pairs.select(F.col("a").alias("node"), F.struct("cosine", F.col("b").alias("id")).alias("near")).union(
-        pairs.select(F.col("b").alias("node"), F.struct("cosine", F.col("a").alias("id")).alias("near")))
-    place = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("near")))
-    return both.withColumn("place", place).where(F.col("place") <= most).groupBy("node").agg(F.collect_list("near").alias("near"))
+def _closest(pairs: DataFrame, least: float) -> DataFrame:
+    """node, id and linked: each vector's closest neighbours, up to NEIGHBOURS linked and as many weaker ones."""
+    linked = (F.col("cosine") >= least).alias("linked")
+    both = pairs.select(F.col("a").alias("node"), F.col("b").alias("id"), "cosine", linked).union(
+        pairs.select(F.col("b").alias("node"), F.col("a").alias("id"), "cosine", linked))
+    place = F.row_number().over(Window.partitionBy("node", "linked").orderBy(F.desc("cosine"), "id"))
+    return both.withColumn("place", place).where(F.col("place") <= NEIGHBOURS).select("node", "id", "linked")
 
 
 def _cosines(pairs: DataFrame, good: DataFrame, floor: float) -> DataFrame:
@@ -164,18 +188,15 @@ def near_duplicates(vectors: DataFrame, least: float = 0.9) -> DataFrame:
     floor = 2 * least**2 - 1  # two links away
     pairs, groups = None, None
     for attempt in range(4):
-        more = _sorted_neighbours(good, attempt, floor)
+        more = _sorted_neighbours(good, attempt, least, floor)
         pairs = staged(more if pairs is None else _once(pairs.union(more)), "neighbours")
-        most = NEIGHBOURS
         for _ in range(PASSES):
-            lists = staged(_closest(pairs, most), "lists")
-            steps = lists.select("node", F.explode("near.id").alias("id"))
-            further = (steps.join(steps.select(F.col("node").alias("id"), F.col("id").alias("next")), "id")
+            steps = staged(_closest(pairs, least), "lists")
+            onward = steps.select(F.col("node").alias("id"), F.col("id").alias("next"), F.col("linked").alias("next_linked"))
+            further = (steps.join(onward, "id").where("not (linked and next_linked)")  # those are in one group already
                        .select(F.least("node", "next").alias("a"), F.greatest("node", "next").alias("b")).where("a <> b").distinct()
                        .join(pairs.select("a", "b"), ["a", "b"], "left_anti"))
             pairs = staged(pairs.union(_cosines(further, good, floor)), "neighbours")
-            full = lists.where((F.size("near") == most) & (F.array_min("near.cosine") >= least))
-            most *= 1 if full.isEmpty() else 2
         groups = staged(components(pairs.where(F.col("cosine") >= least)), "groups")
         recall = audit(good, groups, least)
         log.info("audited recall %.3f after %d sortings", recall, (attempt + 1) * ORDERS)

@@ -26,3 +26,15 @@ def test_groups_and_links_equal_comparing_all_pairs(spark, monkeypatch):
 
 def test_empty_table(spark):
     assert neighbour_graph.near_duplicates(spark.createDataFrame([], "id long, v array<float>")).count() == 0
+
+
+def _table(spark, rows):
+    return spark.createDataFrame([(i, [float(x) for x in v]) for i, v in enumerate(rows)], "id long, v array<float>")
+
+
+def test_dense_groups_with_links_between_them_are_one(spark, monkeypatch):
+    monkeypatch.setattr(neighbour_graph, "AUDITED", 0)  # the search alone has to find the links
+    rng = np.random.default_rng(4)
+    one, two = np.eye(32)[0], 0.95 * np.eye(32)[0] + 0.31 * np.eye(32)[1]
+    found = neighbour_graph.near_duplicates(_table(spark, np.repeat([one, two], 40, axis=0) + rng.normal(size=(80, 32)) * 0.001))
+    assert {(r.n_links, r.component_id) for r in found.collect()} == {(79, 0)}
