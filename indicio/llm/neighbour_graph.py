@@ -4,7 +4,7 @@ The graph starts from random hyperplanes: vectors sorted by the sides on which t
 around them. All links between vectors compared there join their groups, however many there are; only of
 weaker pairs are the closest kept. Each pass then compares neighbours of neighbours. Inside each group all
 links are counted in blocks, without writing them out. A sample of vectors compared with all others audits
-the recall; while it is too low, more hyperplanes are added.
+the recall and joins the groups whose links were missed; while recall is too low, more hyperplanes are added.
 """
 
 from __future__ import annotations
@@ -25,6 +25,7 @@ PLANES = 24
 BLOCK = 512  # neighbours in a sorting that are compared with each other
 NEIGHBOURS = 8
 PASSES = 2
+ATTEMPTS = 16
 CHUNK = 2000  # vectors of a large group that are compared at once
 AUDITED = 1000
 RECALL = 0.97
@@ -156,38 +157,47 @@ def _count_links(groups: DataFrame, good: DataFrame, least: float) -> DataFrame:
             .applyInPandas(count, f"id {kind}, n_links long").groupBy("id").agg(F.sum("n_links").alias("n_links")))
 
 
-def audit(good: DataFrame, groups: DataFrame, least: float) -> float:
-    """Share of the true links of up to AUDITED vectors that lie inside a group."""
-    chosen = good.orderBy(F.xxhash64("id")).limit(AUDITED).toPandas()
-    if not len(chosen):
-        return 1.0
-    ids, unit = chosen["id"].to_numpy(), _unit(chosen["v"])
+def audit(good: DataFrame, groups: DataFrame, least: float, seed: int = 0) -> tuple[float, DataFrame]:
+    """Recall of up to AUDITED vectors, and pairs (a, b) of groups that their links join.
+
+    A vector's recall is the share of its true links that lie inside its group. The mean is over the
+    vectors that have links, so that a large group counts no more than its vectors.
+    """
+    placed = good.join(groups.withColumnRenamed("node", "id"), "id", "left").select(
+        "id", "v", F.coalesce("component", "id").alias("component"))
+    chosen = placed.orderBy(F.xxhash64("id", F.lit(seed))).limit(AUDITED).toPandas()
+    ids, own = chosen["id"].to_numpy(), chosen["component"].to_numpy()
+    unit = _unit(chosen["v"]) if len(chosen) else None
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            if len(batch):
-                i, j = np.nonzero(_unit(batch["v"]) @ unit.T >= least)
-                yield pd.DataFrame({"a": batch["id"].to_numpy()[i], "b": ids[j]}).query("a != b")
+            if len(batch) and unit is not None:
+                near = (_unit(batch["v"]) @ unit.T >= least) & (batch["id"].to_numpy()[:, None] != ids)
+                others = batch["component"].to_numpy()
+                inside = near & (others[:, None] == own)
+                i, j = np.nonzero(near & ~inside)
+                yield pd.DataFrame({"id": ids, "a": own, "b": own, "links": inside.sum(axis=0)}).query("links > 0")
+                yield pd.DataFrame({"id": ids[j], "a": own[j], "b": others[i], "links": 1}).groupby(["id", "a", "b"], as_index=False).sum()
 
     kind = good.schema["id"].dataType.simpleString()
-    true = good.mapInPandas(search, f"a {kind}, b {kind}")
-    side = lambda name: groups.select(F.col("node").alias(name), F.col("component").alias(f"of_{name}"))
-    found = true.join(side("a"), "a", "left").join(side("b"), "b", "left").agg(
-        F.avg(F.coalesce(F.col("of_a") == F.col("of_b"), F.lit(False)).cast("double"))).first()[0]
-    return 1.0 if found is None else found
+    true = staged(placed.mapInPandas(search, f"id {kind}, a {kind}, b {kind}, links long"), "audited")
+    share = F.sum(F.when(F.col("a") == F.col("b"), F.col("links")).otherwise(0)) / F.sum("links")
+    recall = true.groupBy("id").agg(share.alias("share")).agg(F.avg("share")).first()[0]
+    return 1.0 if recall is None else recall, true.where("a <> b").select("a", "b").distinct()
 
 
 def near_duplicates(vectors: DataFrame, least: float = 0.9) -> DataFrame:
     """id, n_links, component_id and kept of every row of `vectors` (columns id and v).
 
     Vectors link if their cosine is at least `least`. Those that `comparable` leaves out link with
-    nothing; rows with the same id get the same result; an empty table gives an empty one.
+    nothing; rows with the same id get the same result; an empty table gives an empty one. An error is
+    raised if the audited recall stays below RECALL.
     """
     vectors = vectors.select("id", "v")
     good = staged(comparable(vectors), "vectors")
     floor = 2 * least**2 - 1  # two links away
     pairs, groups = None, None
-    for attempt in range(4):
+    for attempt in range(ATTEMPTS):
         more = _sorted_neighbours(good, attempt, least, floor)
         pairs = staged(more if pairs is None else _once(pairs.union(more)), "neighbours")
         for _ in range(PASSES):
@@ -198,10 +208,15 @@ def near_duplicates(vectors: DataFrame, least: float = 0.9) -> DataFrame:
                        .join(pairs.select("a", "b"), ["a", "b"], "left_anti"))
             pairs = staged(pairs.union(_cosines(further, good, floor)), "neighbours")
         groups = staged(components(pairs.where(F.col("cosine") >= least)), "groups")
-        recall = audit(good, groups, least)
+        recall, missed = audit(good, groups, least, attempt)
         log.info("audited recall %.3f after %d sortings", recall, (attempt + 1) * ORDERS)
+        if not missed.isEmpty():
+            pairs = pairs.union(missed.withColumn("cosine", F.lit(1.0)))
+            groups = staged(components(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).union(missed)), "groups")
         if recall >= RECALL:
             break
+    else:
+        raise RuntimeError(f"recall of links is {recall:.3f} after {ATTEMPTS * ORDERS} sortings, below {RECALL}")
     counts = _count_links(groups, good, least).join(groups.withColumnRenamed("node", "id"), "id")
     return (vectors.join(counts, "id", "left")
             .select("id", F.coalesce("n_links", F.lit(0)).alias("n_links"), F.coalesce("component", "id").alias("component_id"))

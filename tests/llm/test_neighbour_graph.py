@@ -1,6 +1,7 @@
 """Near-duplicate vectors against comparing all pairs."""
 
 import numpy as np
+import pytest
 
 from indicio.llm import neighbour_graph
 
@@ -38,3 +39,16 @@ def test_dense_groups_with_links_between_them_are_one(spark, monkeypatch):
     one, two = np.eye(32)[0], 0.95 * np.eye(32)[0] + 0.31 * np.eye(32)[1]
     found = neighbour_graph.near_duplicates(_table(spark, np.repeat([one, two], 40, axis=0) + rng.normal(size=(80, 32)) * 0.001))
     assert {(r.n_links, r.component_id) for r in found.collect()} == {(79, 0)}
+
+
+def test_missed_pairs_count_beside_a_large_group(spark, monkeypatch):
+    rows = [np.eye(64)[0]] * 100 + [v for v in np.eye(64)[1:31] for _ in range(2)]
+    vectors = _table(spark, rows)
+    groups = spark.range(100).selectExpr("id as node", "0L as component")
+    recall, missed = neighbour_graph.audit(vectors, groups, 0.9)
+    assert recall == pytest.approx(100 / 160) and {tuple(sorted(r)) for r in missed.collect()} == {(i, i + 1) for i in range(100, 160, 2)}
+    monkeypatch.setattr(neighbour_graph, "_sorted_neighbours", lambda good, *_: spark.createDataFrame([], "a long, b long, cosine double"))
+    monkeypatch.setattr(neighbour_graph, "AUDITED", 5)
+    monkeypatch.setattr(neighbour_graph, "ATTEMPTS", 1)
+    with pytest.raises(RuntimeError, match="recall"):
+        neighbour_graph.near_duplicates(vectors)
