@@ -1,9 +1,10 @@
 """Removal of lines that recur across documents, by a tree of line templates.
 
 A line descends a tree of fixed depth: its number of tokens, then its first tokens. In the leaf it reaches,
-lines are compared field by field; a field is one token, or a stretch of tokens in a long line. The values
+lines are compared field by field; a field is one further token, or a stretch of them in a long line. Tokens
+with digits lead to the same leaf but are no sign of likeness, so fields without a word don't count. The values
 that most lines of a leaf agree on form its template, the others are variable. A line close to the template
-belongs to it, any other line stands for itself. Each template's lines stay in the first document (by id)
+belongs to it, any other line only recurs where it is equal. Each template's lines stay in the first document (by id)
 that has one and go from all others.
 """
 
@@ -24,7 +25,8 @@ from indicio.llm.text import blocks
 
 LEADING = 3
 FIELDS = 16
-CLOSE = 0.7  # share of a line's fields that must equal the template's
+CLOSE = 0.7  # share of a line's fields with words that must equal the template's
+LEAST_EQUAL = 2  # and their number
 
 _DIGITS = b"0123456789"
 
@@ -41,11 +43,13 @@ def _key(tokens: list[bytes]) -> int:
     return xxh3_64_intdigest(b" ".join(tokens)) - 2**63
 
 
-def _fields(tokens: list[bytes]) -> list[int]:
-    """Hashes of up to FIELDS stretches of about equal length that make up the line."""
+def _fields(tokens: list[bytes]) -> list[int | None]:
+    """Hashes of up to FIELDS stretches of about equal length after the leading tokens; None for one without a word."""
+    tokens = tokens[LEADING:]
     n, count = len(tokens), min(len(tokens), FIELDS)
-    ends = [i * n // count for i in range(count + 1)]
-    return [crc32(b" ".join(tokens[a:b])) - 2**31 for a, b in zip(ends, ends[1:])]
+    ends = [i * n // count for i in range(count + 1)] if n else []
+    stretches = [tokens[a:b] for a, b in zip(ends, ends[1:])]
+    return [crc32(b" ".join(part)) - 2**31 if any(t != b"#" for t in part) else None for part in stretches]
 
 
 def parsed_lines(documents: DataFrame) -> DataFrame:
@@ -55,7 +59,7 @@ def parsed_lines(documents: DataFrame) -> DataFrame:
         for batch in batches:
             texts, docs = batch["text"].tolist(), batch["doc_id"].to_numpy()
             for part in blocks(texts):
-                found = [(doc, _key(tokens), _key([b"%d" % len(tokens), *tokens[:LEADING]]), _fields(tokens))
+                found = [(doc, _key(line.split()), _key([b"%d" % len(tokens), *tokens[:LEADING]]), _fields(tokens))
                          for doc, text in zip(docs[part], texts[part])
                          for line in text.encode("utf-8", "surrogatepass").split(b"\n") if (tokens := _tokens(line))]
                 yield pd.DataFrame(found, columns=["doc_id", "line", "leaf", "fields"])
@@ -75,8 +79,9 @@ def recurring_lines(documents: DataFrame) -> DataFrame:
               .groupBy("leaf", "place").agg(F.max(F.struct("n", "value")).alias("top")))
     templates = values.groupBy("leaf").agg(F.array_sort(F.collect_list(F.struct("place", "top.value"))).alias("template"))
     equal = F.size(F.filter(F.zip_with("fields", "template.value", lambda a, b: a == b), lambda same: same))
-    grouped = lines.join(templates, "leaf").select("doc_id", "line", F.when(
-        equal >= CLOSE * F.size("fields"), F.col("leaf")).otherwise(F.col("line")).alias("template"))
+    worded = F.size(F.filter("fields", lambda field: field.isNotNull()))
+    grouped = lines.join(templates, "leaf", "left").select("doc_id", "line", F.when(
+        (equal >= CLOSE * worded) & (equal >= LEAST_EQUAL), F.col("leaf")).otherwise(F.col("line")).alias("template"))
     first = grouped.groupBy("template").agg(F.min("doc_id").alias("first"))
     return grouped.join(first, "template").where("doc_id > first").select("doc_id", "line").distinct()
 
@@ -108,5 +113,5 @@ def _without(text: str | None, lines: Iterable[int] | None) -> tuple[str | None,
     if text is None or lines is None:
         return text, 0
     gone, own = set(lines), text.split("\n")
-    stay = [line for line in own if _key(_tokens(line.encode("utf-8", "surrogatepass"))) not in gone]
+    stay = [line for line in own if _key(line.encode("utf-8", "surrogatepass").split()) not in gone]
     return "\n".join(stay), len(own) - len(stay)

@@ -28,6 +28,13 @@ def test_unlike_lines_with_the_same_beginning_stay(spark):
     assert {r.dropped_lines for r in line_templates.drop_recurring_lines(docs).collect()} == {0}
 
 
+def test_numbers_and_first_words_alone_make_no_template(spark):
+    texts = ["10 20 30 40 50\nthe old town hall\n7 8 9\nred 1 2 3 4", "11 21 31 41 51\nthe old town square\n7 8 9\nred 5 6 7 8"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    out = {r.doc_id: r.text for r in line_templates.drop_recurring_lines(docs).collect()}
+    assert out == {0: texts[0], 1: texts[1].replace("7 8 9\n", "")}  # only the equal line recurs
+
+
 def _brute(scores, moves):
     """Marginals and best labelling by trying every labelling."""
     n, total, ones, best = len(scores), 0.0, np.zeros(len(scores)), (-np.inf, None)
