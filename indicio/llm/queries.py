@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from indicio.llm import line_quality, line_templates, merge_pieces, neighbour_graph, neighbour_vote, ngram_join, packing, pseudonyms, toxic_spans
+from indicio.llm import line_quality, line_templates, merge_pieces, neighbour_graph, neighbour_vote, ngram_join, packing, prefix_pieces, pseudonyms, toxic_spans
 from indicio.llm.samples import labelled_sample
 
 # Labelled documents of each class that a classifier is fitted on.
@@ -66,6 +66,14 @@ def merge_piece_digests(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.col("decoded"), 256).alias("decoded_sha256"), "agrees")
 
 
+def word_token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Token count and digests of every document's word-vocabulary ids and of the text decoded from them."""
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return prefix_pieces.encode_documents(_table(spark, data_dir, "documents"), vocabulary).select(
+        "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's pieces, packed into sequences of at most 1024 tokens."""
     return packing.pack_documents(_table(spark, data_dir, "documents"), byte_vocabulary(), end_id=2)
