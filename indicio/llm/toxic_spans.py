@@ -25,6 +25,7 @@ WORD = re.compile(r"\w+")
 FEATURE_BITS = 18
 BEGINNINGS = (3, 4, 5, 6, 7)
 STRETCH = 128
+STRONGEST = 8  # log-odds beyond which a token counts no further
 
 
 @dataclass
@@ -36,10 +37,11 @@ class ToxicModel:
 
 
 def _features(words: np.ndarray) -> np.ndarray:
-    """Hashed ids of each word and its beginnings, one row a word; 0 stands for none."""
+    """Hashed ids of each lower-cased word and its beginnings, one row a word; 0 stands for none."""
     out = np.zeros((len(words), 1 + len(BEGINNINGS)), np.int64)
     mask = (1 << FEATURE_BITS) - 1
     for i, word in enumerate(words):
+        word = word.lower()
         out[i, 0] = zlib.crc32(word.encode("utf-8", "surrogatepass")) & mask
         for k, n in enumerate(BEGINNINGS, 1):
             if len(word) >= n:
@@ -86,35 +88,50 @@ def _token_labels(codes, lengths, features, toxic) -> np.ndarray:
     return (marked[features].any(axis=1)[codes] & (toxic[doc] == 1)).astype(np.int64)
 
 
-def _document_features(odds: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """Intercept, the strongest token, the expected number of toxic tokens, and their share."""
-    out = np.zeros((len(lengths), 4))
-    out[:, 0] = 1
+def _document_features(odds: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(intercept, log-odds of the strongest token, root of the share of tokens more likely toxic than not; their expected number)."""
+    out, expected = np.zeros((len(lengths), 3)), np.zeros(len(lengths))
+    out[:, 0], out[:, 1] = 1, -STRONGEST
     full = lengths > 0
     if full.any():
         starts = (np.cumsum(lengths) - lengths)[full]
-        p = 1 / (1 + np.exp(-np.clip(odds, -30, 30)))
-        total = np.add.reduceat(p, starts)
-        out[full, 1] = np.maximum.reduceat(p, starts)
-        out[full, 2] = np.log1p(total)
-        out[full, 3] = np.sqrt(total / lengths[full])
-    return out
+        out[full, 1] = np.clip(np.maximum.reduceat(odds, starts), -STRONGEST, STRONGEST)
+        out[full, 2] = np.sqrt(np.add.reduceat((odds > 0).astype(np.float64), starts) / lengths[full])
+        expected[full] = np.add.reduceat(1 / (1 + np.exp(-np.clip(odds, -30, 30))), starts)
+    return out, expected
 
 
-def _logistic(x: np.ndarray, y: np.ndarray, counts: np.ndarray, ridge: float = 0.02) -> np.ndarray:
-    """Newton steps of a ridge-penalized logistic regression."""
-    w = np.zeros(x.shape[1])
+def _logistic(x: np.ndarray, y: np.ndarray, counts: np.ndarray, ridge: float = 1e-3) -> np.ndarray:
+    """Weights of a ridge-penalized logistic regression whose first column is the intercept.
+
+    Newton steps on columns of equal spread, each halved until the penalized likelihood grows.
+    """
     if not len(y):
-        return w
-    counts = counts / counts.mean()
-    share = np.average(y, weights=counts)
-    w[0] = np.log((share + 1e-3) / (1 - share + 1e-3))
-    keep = np.eye(len(w)) * ridge * len(y) / 100
-    keep[0, 0] = 1e-6
-    for _ in range(25):
+        return np.zeros(x.shape[1])
+    counts = counts / counts.sum()
+    spread = np.maximum(x.std(axis=0), 1e-9)
+    spread[0] = 1
+    x = x / spread
+    keep = np.full(x.shape[1], ridge)
+    keep[0] = 1e-9
+
+    def loss(w: np.ndarray) -> float:
+        return float(counts @ (np.logaddexp(0, x @ w) - y * (x @ w)) + (keep * w**2).sum() / 2)
+
+    w = np.zeros(x.shape[1])
+    share = float(np.clip(counts @ y, 1e-3, 1 - 1e-3))
+    w[0] = np.log(share / (1 - share))
+    now = loss(w)
+    for _ in range(50):
         p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
-        w = w + np.linalg.solve((x * (counts * p * (1 - p) + 1e-9)[:, None]).T @ x + keep, x.T @ (counts * (y - p)) - keep @ w)
-    return w
+        slope = x.T @ (counts * (y - p)) - keep * w
+        step = np.linalg.solve((x * (counts * p * (1 - p))[:, None]).T @ x + np.diag(keep + 1e-12), slope)
+        while (then := loss(w + step)) > now and np.abs(step).max() > 1e-9:
+            step = step / 2
+        if then > now - 1e-12:
+            break
+        w, now = w + step, then
+    return w / spread
 
 
 def fit(texts: list[str | None], toxic: np.ndarray, counts: np.ndarray) -> ToxicModel:
@@ -124,34 +141,34 @@ def fit(texts: list[str | None], toxic: np.ndarray, counts: np.ndarray) -> Toxic
     any toxic text every score is about the share of toxic labels, 0 where there are none at all.
     """
     same: dict[str, str] = {}
-    words = [[same.setdefault(w, w) for w in WORD.findall((t or "").lower())] for t in texts]
+    words = [[same.setdefault(w, w) for w in WORD.findall(t or "")] for t in texts]
     codes, distinct, lengths = coded(words)
     tokens = _Tokens(codes, _features(distinct))
     labels = _token_labels(codes, lengths, tokens.features, toxic)
     model = chain.fit(tokens, labels, chain.stretches(lengths, STRETCH))
     odds = chain.marginals(tokens @ model.weights, lengths, model.moves)
     model.weights = model.weights.astype(np.float32)
-    return ToxicModel(model, _logistic(_document_features(odds, lengths), toxic, counts))
+    return ToxicModel(model, _logistic(_document_features(odds, lengths)[0], toxic, counts))
 
 
 def score_texts(model: ToxicModel, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, list[list[dict]]]:
     """(score, expected number of toxic tokens, offending character ranges) of each text."""
-    codes, distinct, lengths = coded([WORD.findall((t or "").lower()) for t in texts])
+    codes, distinct, lengths = coded([WORD.findall(t or "") for t in texts])
     odds = chain.marginals(_Tokens(codes, _features(distinct)) @ model.chain.weights, lengths, model.chain.moves)
-    document = _document_features(odds, lengths)
+    document, expected = _document_features(odds, lengths)
     scores = 1 / (1 + np.exp(-np.clip(document @ model.document, -30, 30)))
     starts, spans = np.cumsum(lengths) - lengths, []
     for text, start, n in zip(texts, starts, lengths):
         marked = odds[start : start + n] > 0
         spans.append(_ranges(text, marked) if marked.any() else [])
-    return scores, np.expm1(document[:, 2]), spans
+    return scores, expected, spans
 
 
 def _ranges(text: str, marked: np.ndarray) -> list[dict]:
-    """Character ranges of the runs of marked words, offsets counted in the lower-cased text."""
+    """Character ranges of the runs of marked words."""
     found: list[dict] = []
     before = False
-    for word, toxic in zip(WORD.finditer(text.lower()), marked):
+    for word, toxic in zip(WORD.finditer(text), marked):
         if toxic and before:
             found[-1]["end"] = word.end()
         elif toxic:

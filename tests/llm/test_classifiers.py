@@ -33,6 +33,20 @@ def test_toxic_texts_and_their_spans_are_found():
     assert any("zonk" in text[s["start"] : s["end"]].lower() or "qux" in text[s["start"] : s["end"]] for s in found)
 
 
+def test_scores_still_differ_with_many_labelled_texts():
+    texts, labels = _texts(3400, _insult, 4)
+    model = toxic_spans.fit(texts[:3000], labels[:3000], np.ones(3000))
+    scores, _, _ = toxic_spans.score_texts(model, texts[3000:])
+    assert np.abs(model.document).max() < 1000 and ((scores >= 0.3) == labels[3000:]).mean() > 0.97
+
+
+def test_spans_count_in_the_original_text():
+    texts, labels = _texts(600, _insult, 1)
+    model = toxic_spans.fit(texts, labels, np.ones(600))
+    text = "İİİ İİ zonkhead abc"  # lower-casing makes the first words longer
+    assert [text[s["start"] : s["end"]] for s in toxic_spans.score_texts(model, [text])[2][0]] == ["zonkhead"]
+
+
 def test_poor_texts_get_low_votes():
     texts, good = _texts(600, lambda words, _: " ".join(w + "***" for w in words), 2)
     model = neighbour_vote.fit(texts[:400], 1 - good[:400], np.ones(400))
