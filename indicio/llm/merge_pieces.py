@@ -3,7 +3,8 @@
 Encoding starts from single characters and keeps an agenda of adjacent pairs that together form a
 piece, best score first and leftmost among equals, and merges until none is left. Characters without a
 piece become their UTF-8 bytes. No piece holds a space mark after another character, so a text is encoded
-in stretches that begin with their space marks, and repeated stretches are looked up.
+in stretches that begin with their space marks. Where no piece joins letters and other characters either,
+those are encoded apart. Workers remember what they have encoded from task to task.
 """
 
 from __future__ import annotations
@@ -11,8 +12,11 @@ from __future__ import annotations
 import heapq
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 
-import pandas as pd
+import numpy as np
+import pyarrow as pa
+import regex
 import sentencepiece
 from pyspark.sql import DataFrame
 
@@ -20,9 +24,21 @@ from indicio.llm.text import blocks
 
 SPACE = "▁"
 _STRETCH = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
+_RUNS = regex.compile(rf"{SPACE}*\p{{L}}+|\P{{L}}+")
 _PLACE = (1 << 40) - 1
 SHORT = 32  # symbols up to which a plain search of the agenda is faster than a heap
-KEPT_STRETCHES = 500_000  # encoded stretches a task remembers at once
+KEPT_STRETCHES = 500_000  # encoded stretches, and as many runs, that a worker remembers at once
+
+
+class _Encoded(dict):
+    """Ids, as 32-bit numbers, of each text asked for."""
+
+    def __init__(self, encode):
+        self.encode = encode
+
+    def __missing__(self, text: str) -> bytes:
+        found = self[text] = self.encode(text)
+        return found
 
 
 class MergeEncoder:
@@ -37,20 +53,22 @@ class MergeEncoder:
         self.ids = {own.id_to_piece(i): i for i in plain}
         self.ranks = {own.id_to_piece(i): order[own.get_score(i)] << 40 for i in plain}
         self.bytes = [own.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
-        self.known: dict[str, list[int]] = {}
+        apart = not any(len(_RUNS.findall(piece)) > 1 for piece in self.ids)
+        self.runs = _Encoded(lambda run: np.array(self._merge(run), np.int32).tobytes())
+        self.stretches = _Encoded(lambda s: b"".join(map(self.runs.__getitem__, _RUNS.findall(s)))) if apart else self.runs
+
+    def encode_packed(self, text: str | None) -> bytes:
+        """Ids of a text as 32-bit numbers; none for a null or empty one."""
+        if not text:
+            return b""
+        if max(len(self.stretches), len(self.runs)) > KEPT_STRETCHES:
+            self.stretches.clear()
+            self.runs.clear()
+        return b"".join(map(self.stretches.__getitem__, _STRETCH.findall(SPACE + text.replace(" ", SPACE))))
 
     def encode(self, text: str | None) -> list[int]:
-        """Ids of a text; none for a null or empty one."""
-        ids: list[int] = []
-        if text:
-            for stretch in _STRETCH.findall(SPACE + text.replace(" ", SPACE)):
-                found = self.known.get(stretch)
-                if found is None:
-                    if len(self.known) >= KEPT_STRETCHES:
-                        self.known.clear()
-                    found = self.known[stretch] = self._merge(stretch)
-                ids += found
-        return ids
+        """Ids of a text."""
+        return np.frombuffer(self.encode_packed(text), np.int32).tolist()
 
     def _merge(self, stretch: str) -> list[int]:
         """Ids of one stretch."""
@@ -97,6 +115,12 @@ class MergeEncoder:
         return [part for part in parts if part]
 
 
+@lru_cache(maxsize=1)
+def merge_encoder(model: bytes) -> MergeEncoder:
+    """The encoder of a model; a worker keeps it from task to task."""
+    return MergeEncoder(model)
+
+
 def encode_documents(documents: DataFrame, model_file: str) -> DataFrame:
     """doc_id, ids, decoded text, and agrees: whether the library finds the same ids.
 
@@ -107,17 +131,22 @@ def encode_documents(documents: DataFrame, model_file: str) -> DataFrame:
     with open(model_file, "rb") as file:
         model = file.read()
 
-    def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = MergeEncoder(model)
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = merge_encoder(model)
         for batch in batches:
-            texts = batch["text"].fillna("").tolist()
+            texts = [t or "" for t in batch["text"].to_pylist()]
             for part in blocks(texts):
-                ids = [encoder.encode(t) for t in texts[part]]
-                same = encoder.library.encode(texts[part], num_threads=1)
-                yield pd.DataFrame({"doc_id": batch["doc_id"].iloc[part].to_numpy(), "ids": ids,
-                                    "decoded": [encoder.library.decode(x) if x else "" for x in ids],
-                                    "agrees": [a == b for a, b in zip(ids, same)]})
+                packed = [encoder.encode_packed(t) for t in texts[part]]
+                same = encoder.library.EncodeAsNumpy(texts[part], num_threads=1)
+                flat = np.frombuffer(b"".join(packed), np.int32)
+                ends = np.cumsum([0, *(len(p) // 4 for p in packed)])
+                ids = flat.tolist()
+                decoded = encoder.library.decode([ids[a:b] for a, b in zip(ends, ends[1:])], num_threads=1)
+                yield pa.RecordBatch.from_arrays(
+                    [batch["doc_id"][part.start : part.stop], pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat)),
+                     pa.array(decoded, pa.string()), pa.array([p == s.tobytes() for p, s in zip(packed, same)])],
+                    ["doc_id", "ids", "decoded", "agrees"])
 
     kind = documents.schema["doc_id"].dataType.simpleString()
     schema = f"doc_id {kind}, ids array<int>, decoded string, agrees boolean"
-    return documents.select("doc_id", "text").mapInPandas(encode, schema)
+    return documents.select("doc_id", "text").mapInArrow(encode, schema)
