@@ -21,8 +21,10 @@ from indicio.plans import files as file_plan
 from indicio.plans import load as load_plan
 from indicio.plans.refresh import ALL_DATES
 from indicio.plans.refresh import refresh_warehouse as refresh
+from indicio.plans.repair import delete_facts
+from indicio.plans.repair import repair_warehouse as repair
 from indicio.plans.upsert import upsert_batch
-from indicio.plans.warehouse import Warehouse, lit_floor, write_parquet
+from indicio.plans.warehouse import Warehouse, write_parquet
 from indicio.session import work_path
 from indicio.sources import csv_files, documents, payloads
 from indicio.sources.tables import read_table
@@ -68,20 +70,22 @@ def payload_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 def extract_long(spark: SparkSession, data_dir: str) -> DataFrame:
     """Points of catalog series with the series' name and category."""
     out = summaries.extract_long(_t(spark, data_dir, "api_payloads"), _t(spark, data_dir, "series_catalog"))
-    return out.drop("fetched_at")
+    return out.drop("fetched_at", "ord")
 
 
 def extraction_summary(spark: SparkSession, data_dir: str, start: str = START, end: str = END) -> DataFrame:
     """Per catalog series: point count and first and last point by arrival, as raw text."""
-    return summaries.extraction_summary(_t(spark, data_dir, "api_payloads"),
-                                        _t(spark, data_dir, "series_catalog"), start, end)
+    points = summaries.extract_long(_t(spark, data_dir, "api_payloads"), _t(spark, data_dir, "series_catalog"))
+    return summaries.extraction_summary(points, start, end)
 
 
 def write_raw_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the raw long CSV (ISO dates, value text untouched) and return it read back."""
     out = work_path(spark, "raw_csv")
-    file_plan.write_raw_extract(_t(spark, data_dir, "dated_payloads"), _t(spark, data_dir, "series_catalog"), out)
-    return csv_files.read_csv_text(spark, out)
+    points = file_plan.staged_extract(spark, _t(spark, data_dir, "dated_payloads"), _t(spark, data_dir, "series_catalog"),
+                                      f"{out}/staging")
+    file_plan.write_raw_extract(points, f"{out}/csv")
+    return csv_files.read_csv_text(spark, f"{out}/csv")
 
 
 def extract_to_csv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -307,21 +311,7 @@ def audit_updates(spark: SparkSession, data_dir: str, run_ts: str = DEFAULT_RUN_
 def audit_deletes(spark: SparkSession, data_dir: str, run_ts: str = DEFAULT_RUN_TS,
                   warehouse: str | None = None) -> DataFrame:
     """Delete the requested facts in a new warehouse version; return the change-log rows."""
-    return delete_in_warehouse(_warehouse(spark, data_dir, warehouse), _t(spark, data_dir, "delete_requests"), run_ts)
-
-
-def delete_in_warehouse(warehouse: Warehouse, requests: DataFrame, run_ts: str = DEFAULT_RUN_TS) -> DataFrame:
-    """Delete requested facts: write the snapshot without them, append and return the DELETE rows."""
-    state = warehouse.tables()
-    floors = warehouse.id_floors(state)
-    version, run_dir = warehouse.new_run()
-    kept, audit = merge.delete_facts(state["observation"], requests, state["audit_log"], _ts(run_ts),
-                                     audit_floor=lit_floor(floors["audit_id"]))
-    write_parquet(kept, f"{run_dir}/observation", "series_id", "period_id")
-    written = write_parquet(audit, f"{run_dir}/audit_log")
-    warehouse.commit(version, {"observation": f"{run_dir}/observation"}, {"audit_log": f"{run_dir}/audit_log"},
-                     {**floors, "audit_id": floors["audit_id"] + written.count()})
-    return written
+    return delete_facts(_warehouse(spark, data_dir, warehouse), _t(spark, data_dir, "delete_requests"), run_ts)
 
 
 # ----------------------------------------------------------------- loads
@@ -379,6 +369,21 @@ def facts_as_of(spark: SparkSession, data_dir: str, as_of: str | None = None) ->
     return history.facts_as_of(_t(spark, data_dir, "audit_log"), as_of)
 
 
+def unlogged_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Facts whose stored state the change log does not explain."""
+    return history.unlogged_changes(_t(spark, data_dir, "observation"), _t(spark, data_dir, "audit_log"))
+
+
+def warehouse_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored facts that disagree with the values recomputed from the received points."""
+    return summaries.warehouse_drift(_t(spark, data_dir, "api_points"), *_facts(spark, data_dir))
+
+
+def repair_warehouse(spark: SparkSession, data_dir: str, run_ts: str = DEFAULT_RUN_TS, warehouse: str | None = None) -> DataFrame:
+    """Remove the facts that break a rule from a warehouse, keep them apart, and return the others."""
+    return repair(_warehouse(spark, data_dir, warehouse), run_ts).facts
+
+
 # ----------------------------------------------------------------- warehouse load
 
 def load_warehouse(spark: SparkSession, data_dir: str, run_ts: str = DEFAULT_RUN_TS, start: str = START,
@@ -458,6 +463,11 @@ def load_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return loads.load_history(_t(spark, data_dir, "load_audit"), _t(spark, data_dir, "series_catalog"))
 
 
+def annual_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Facts, average and extremes per series and year, with the change from the year before."""
+    return reports.annual_summary(*_facts(spark, data_dir))
+
+
 def series_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Months missing inside each stored series' span."""
     return summaries.series_gaps(*_facts(spark, data_dir))

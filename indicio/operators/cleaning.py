@@ -186,7 +186,12 @@ def points_to_monthly(points: DataFrame, seq_col: str = "seq", start: str | None
     parsed = coerce_values(dated)
     deduped = keep_last(parsed.select("series_id", "obs_date", seq_col, "value"),
                         ["series_id", "obs_date"], seq_col, ["value"])
-    filled = drop_unfilled(fill_gaps(deduped, ["series_id"], "obs_date", "value"))
+    return latest_to_monthly(deduped)
+
+
+def latest_to_monthly(points: DataFrame) -> DataFrame:
+    """Monthly values from one point per series and date (series_id, obs_date, value)."""
+    filled = drop_unfilled(fill_gaps(points, ["series_id"], "obs_date", "value"))
     monthly = monthly_mean(filled)
     return monthly.select("series_id", "period_date", quantize("value").alias("value"))
 
@@ -216,28 +221,41 @@ def parse_long(rows: DataFrame, order_col: str = "row_no") -> DataFrame:
     )
 
 
-def clean_long(rows: DataFrame, order_col: str = "row_no") -> DataFrame:
-    """Typed, deduplicated, gap-filled points of the long extract at the original frequency.
+def counted_clean(parsed: DataFrame, order_col: str = "row_no") -> DataFrame:
+    """Parsed rows as one cleaned row per (id, date), each with the number of rows it stands for.
 
-    Ids, names and categories are trimmed; unreadable ISO dates are dropped;
-    the last row per (id, date) by `order_col` is kept; values are filled
-    forward then backward within each id. A series without any number stays,
-    with nulls. A null id is a series of its own.
+    The last row per (id, date) by `order_col` is kept, and values are filled forward, then backward, within each id.
+    A series without any number stays, with nulls. A null id is a series of its own. Rows without a
+    readable date are counted in a row of their id without date, value or effect on the fills.
     """
-    return clean_parsed(parse_long(rows, order_col), order_col)
+    order = F.col(order_col)
+    value = F.when(F.col("fecha").isNotNull(), F.max_by("valor", order))
+    kept = parsed.groupBy("id_serie", "fecha").agg(
+        *[F.max_by(c, order).alias(c) for c in ("nombre_serie", "categoria")], value.alias("valor"),
+        F.count(F.lit(1)).alias("received"))
+    return fill_gaps(kept, ["id_serie"], "fecha", "valor").select(*LONG_COLUMNS, "imputed", "received")
+
 
+def cleaning_figures(counted: DataFrame) -> DataFrame:
+    """One row of counts over the result of `counted_clean`.
 
-def clean_parsed(parsed: DataFrame, order_col: str = "row_no") -> DataFrame:
-    """The cleaning steps after :func:`parse_long`: drop unreadable dates, keep last, fill."""
-    dated = parsed.where(F.col("fecha").isNotNull())
-    deduped = keep_last(dated, ["id_serie", "fecha"], order_col, ["nombre_serie", "categoria", "valor"])
-    filled = fill_gaps(deduped, ["id_serie"], "fecha", "valor")
-    return filled.select(*LONG_COLUMNS, "imputed")
+    rows_in, bad_dates (unreadable fecha), duplicates_removed, values_imputed
+    (nulls after deduplication minus nulls after the fills) and rows_out.
+    """
+    dated = F.col("fecha").isNotNull()
+    total = lambda c: F.coalesce(F.sum(c), F.lit(0)).cast("bigint")
+    return counted.agg(
+        total("received").alias("rows_in"),
+        total(F.when(~dated, F.col("received"))).alias("bad_dates"),
+        total(F.when(dated, F.col("received") - 1)).alias("duplicates_removed"),
+        F.count_if(dated & F.col("imputed")).alias("values_imputed"),
+        F.count_if(dated).alias("rows_out"),
+    )
 
 
 def clean_points(extract_rows: DataFrame) -> DataFrame:
     """The cleaned long extract: one row per (id_serie, fecha)."""
-    return clean_long(extract_rows).select(*LONG_COLUMNS)
+    return counted_clean(parse_long(extract_rows)).where(F.col("fecha").isNotNull()).select(*LONG_COLUMNS)
 
 
 def sort_points(clean: DataFrame) -> DataFrame:
@@ -246,31 +264,5 @@ def sort_points(clean: DataFrame) -> DataFrame:
 
 
 def cleaning_stats(rows: DataFrame, order_col: str = "row_no") -> DataFrame:
-    """One row of counts for cleaning the long extract.
-
-    rows_in, bad_dates (unreadable fecha), duplicates_removed, values_imputed
-    (nulls after deduplication minus nulls after the fills) and rows_out.
-    """
-    parsed = parse_long(rows, order_col)
-    intake = parsed.agg(
-        F.count(F.lit(1)).alias("rows_in"),
-        F.count_if(F.col("fecha").isNull()).alias("bad_dates"),
-    )
-    cleaned = clean_long(rows, order_col)
-    outcome = cleaned.agg(
-        F.count(F.lit(1)).alias("rows_out"),
-        F.count_if(F.col("imputed")).alias("values_imputed"),
-    )
-    # Both sides are single rows; a union and a sum combine them without a join.
-    zero = F.lit(None).cast("bigint")
-    combined = intake.select("rows_in", "bad_dates", zero.alias("rows_out"), zero.alias("values_imputed")) \
-        .unionByName(outcome.select(zero.alias("rows_in"), zero.alias("bad_dates"), "rows_out", "values_imputed"))
-    totals = combined.agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c)
-                            for c in ("rows_in", "bad_dates", "rows_out", "values_imputed")])
-    return totals.select(
-        "rows_in",
-        "bad_dates",
-        (F.col("rows_in") - F.col("bad_dates") - F.col("rows_out")).alias("duplicates_removed"),
-        "values_imputed",
-        "rows_out",
-    )
+    """The figures of cleaning the long extract, from one pass over it."""
+    return cleaning_figures(counted_clean(parse_long(rows, order_col), order_col))

@@ -178,3 +178,16 @@ SELECT 'series' AS dimension, (SELECT n FROM new_series) AS new_rows,
 UNION ALL
 SELECT 'period', (SELECT count(*) FROM months WHERE period_date NOT IN (SELECT period_date FROM period_dim)),
        (SELECT count(*) FROM period_dim), (SELECT count(*) FROM months)"""
+
+WAREHOUSE_DRIFT = """
+WITH s AS (""" + CLEAN_TO_MONTHLY + """),
+f AS (SELECT o.*, p.period_date FROM observation o JOIN period_dim p USING (period_id)),
+r AS (
+  SELECT coalesce(f.series_id, s.series_id) AS series_id, coalesce(f.period_date, s.period_date) AS period_date,
+         CASE WHEN f.observation_id IS NULL THEN CASE WHEN s.value IS NOT NULL THEN 'missing' END
+              WHEN s.series_id IS NULL THEN 'no_source'
+              WHEN f.value IS DISTINCT FROM s.value THEN 'different' END AS problem,
+         f.observation_id, f.value AS stored_value, s.value AS source_value
+  FROM f FULL JOIN s ON s.series_id = f.series_id AND s.period_date = f.period_date
+)
+SELECT * FROM r WHERE problem IS NOT NULL"""

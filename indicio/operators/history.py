@@ -58,6 +58,29 @@ def facts_as_of(audit_log: DataFrame, as_of: str | None = None) -> DataFrame:
     )
 
 
+def unlogged_changes(observation: DataFrame, audit_log: DataFrame) -> DataFrame:
+    """Facts whose stored state the latest record of the change log does not explain.
+
+    `problem` is not_logged (stored, never logged), deleted (stored, last logged as deleted), absent (not stored,
+    last logged otherwise) or value (stored with another value than last logged). A record without a
+    readable value explains any.
+    """
+    records = audit_trail(audit_log.where(F.col("table_name") == "observation")).where(F.col("observation_id").isNotNull())
+    latest = F.max_by(F.struct("operation_type", "new_value"), F.struct("event_time", "audit_id"))
+    logged = records.groupBy("observation_id").agg(latest.alias("_last"))
+    stored = observation.select("observation_id", F.col("value").alias("stored_value"), F.lit(True).alias("_stored"))
+    deleted = F.col("_last.operation_type") == "DELETE"
+    problem = (
+        F.when(F.col("_last").isNull(), F.lit("not_logged"))
+        .when(F.col("_stored").isNull(), F.when(~deleted, F.lit("absent")))
+        .when(deleted, F.lit("deleted"))
+        .when(F.col("_last.new_value").isNotNull() & ~F.col("stored_value").eqNullSafe(F.col("_last.new_value")), F.lit("value"))
+    )
+    return (stored.join(logged, "observation_id", "full_outer").withColumn("problem", problem).where(F.col("problem").isNotNull())
+            .select("observation_id", "problem", "stored_value",
+                    F.when(F.col("problem").isin("absent", "value"), F.col("_last.new_value")).alias("logged_value")))
+
+
 def value_revisions(api_points: DataFrame) -> DataFrame:
     """Series dates whose value changed between re-fetches, with first and last values received.
 

@@ -20,6 +20,7 @@ from indicio.operators.keys import max_id, number_rows
 NULL_VALUE = "Observation value cannot be NULL"
 UNKNOWN_PERIOD = "The specified period does not exist"
 UNKNOWN_SERIES = "The specified series does not exist"
+DUPLICATE = "duplicate"
 
 OBSERVATION_COLUMNS = ["observation_id", "period_id", "series_id", "value", "loaded_at"]
 AUDIT_COLUMNS = ["audit_id", "table_name", "operation_type", "record_pk", "description", "user_name", "event_time"]
@@ -186,6 +187,11 @@ def delete_facts(observation: DataFrame, requests: DataFrame, audit_log: DataFra
     wanted = requests.select("observation_id").distinct()
     kept = observation.join(wanted, "observation_id", "left_anti")
     removed = observation.join(wanted, "observation_id", "left_semi")
+    return kept, deletion_audit(removed, audit_log, run_ts, audit_floor)
+
+
+def deletion_audit(removed: DataFrame, audit_log: DataFrame, run_ts: Column, audit_floor: Column | None = None) -> DataFrame:
+    """DELETE change-log rows of removed facts, ids above every stored audit_id."""
     description = F.concat(
         F.lit("Observation deleted. series="), F.col("series_id"), F.lit(", period="),
         F.col("period_id").cast("string"), F.lit(", value="), six_decimals("value"),
@@ -194,7 +200,7 @@ def delete_facts(observation: DataFrame, requests: DataFrame, audit_log: DataFra
     floor = audit_floor if audit_floor is not None else max_id(audit_log, "audit_id")
     numbered = number_rows(rows, "audit_id", floor, ["series_id"],
                            [F.col("series_id").asc()], [F.col("observation_id").asc()])
-    audit = numbered.select(
+    return numbered.select(
         "audit_id",
         F.lit("observation").alias("table_name"),
         F.lit("DELETE").alias("operation_type"),
@@ -203,4 +209,25 @@ def delete_facts(observation: DataFrame, requests: DataFrame, audit_log: DataFra
         F.lit("system").alias("user_name"),
         run_ts.cast("timestamp").alias("event_time"),
     )
-    return kept, audit
+
+
+def removal_reasons(observation: DataFrame, period_dim: DataFrame, series_dim: DataFrame) -> DataFrame:
+    """Stored facts with `reason`: why a store with constraints would not hold them, null if it would.
+
+    The first guard a fact fails counts; of facts that pass all, only the latest loaded of each
+    (period, series) stays (ties: the larger id), and the others are duplicates.
+    """
+    known = lambda table, key: table.select(key).distinct().withColumn(f"_{key}", F.lit(True))
+    checked = (observation.join(known(period_dim, "period_id"), "period_id", "left")
+               .join(known(series_dim, "series_id"), "series_id", "left"))
+    guard = (F.when(F.col("value").isNull(), F.lit(NULL_VALUE))
+             .when(F.col("_period_id").isNull(), F.lit(UNKNOWN_PERIOD))
+             .when(F.col("_series_id").isNull(), F.lit(UNKNOWN_SERIES)))
+    checked = checked.select(*OBSERVATION_COLUMNS, guard.alias("reason"))
+    # A pair stored many times is combined before the shuffle; the join is on the unique id.
+    latest = (checked.where(F.col("reason").isNull()).groupBy("period_id", "series_id")
+              .agg(F.max(F.struct("loaded_at", "observation_id"))["observation_id"].alias("observation_id"))
+              .select("observation_id", F.lit(True).alias("_latest")))
+    duplicate = F.when(F.col("_latest").isNull(), F.lit(DUPLICATE))
+    return (checked.join(latest, "observation_id", "left")
+            .select(*OBSERVATION_COLUMNS, F.coalesce("reason", duplicate).alias("reason")))

@@ -46,3 +46,8 @@ CHECK_CONSTRAINTS = "SELECT DISTINCT * FROM (\n" + "\nUNION ALL\n".join([
                                          "records_failed": None, "status": 20, "error_message": None,
                                          "started_at": None, "finished_at": None}, _NULLABLE),
 ]) + "\n)"
+
+REPAIRED_FACTS = """
+SELECT * FROM observation
+WHERE value IS NOT NULL AND period_id IN (SELECT period_id FROM period_dim) AND series_id IN (SELECT series_id FROM series_dim)
+QUALIFY row_number() OVER (PARTITION BY period_id, series_id ORDER BY loaded_at DESC, observation_id DESC) = 1"""

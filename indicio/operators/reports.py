@@ -237,3 +237,20 @@ def report_preview(report_df: DataFrame, report: str = "inflation_thermometer",
     return ranked.select("position", *shown,
                          F.greatest(total - F.lit(n), F.lit(0)).cast("bigint").alias("remaining")) \
         .orderBy("position")
+
+
+def annual_summary(observation: DataFrame, period_dim: DataFrame) -> DataFrame:
+    """Facts, average, lowest and highest value per series and year, and the average's change in percent.
+
+    The change is from the calendar year before: null if the series has no row for it or its average is 0.
+    Null values are ignored; a pair stored twice counts twice.
+    """
+    yearly = (_known(observation, "value").join(period_dim.select("period_id", "year"), "period_id")
+              .groupBy("series_id", "year").agg(
+                  F.count(F.lit(1)).alias("facts"),
+                  _dec(F.sum("value") / F.count(F.lit(1)), 6).alias("average"),
+                  F.min("value").alias("lowest"), F.max("value").alias("highest")))
+    before = F.lag(F.struct("year", "average")).over(Window.partitionBy("series_id").orderBy("year"))
+    previous = F.when(before["year"] == F.col("year") - 1, F.nullif(before["average"], F.lit(0)))
+    change = F.round(100 * (F.col("average") / previous - 1), 2).try_cast("decimal(28,2)")
+    return yearly.withColumn("change_pct", change).select("series_id", "year", "facts", "average", "lowest", "highest", "change_pct")

@@ -94,3 +94,17 @@ s AS (SELECT series_id, min(period_date) AS a, max(period_date) AS b FROM f GROU
 e AS (SELECT series_id, CAST(unnest(generate_series(a, b, INTERVAL 1 MONTH)) AS DATE) AS period_date FROM s)
 SELECT series_id, period_date FROM e
 WHERE NOT EXISTS (SELECT 1 FROM f WHERE f.series_id = e.series_id AND f.period_date = e.period_date)"""
+
+ANNUAL_SUMMARY = """
+WITH s AS (  -- sums in millionths, so that averages round exactly
+  SELECT o.series_id, p.year, count(*) AS facts, CAST(sum(o.value) * 1000000 AS HUGEINT) AS total,
+         min(o.value) AS lowest, max(o.value) AS highest
+  FROM observation o JOIN period_dim p USING (period_id) WHERE o.value IS NOT NULL GROUP BY o.series_id, p.year
+),
+y AS (
+  SELECT series_id, year, facts,
+         CAST(sign(total) * ((2 * abs(total) + facts) // (2 * facts)) / 1000000 AS DECIMAL(18,6)) AS average, lowest, highest
+  FROM s
+)
+SELECT y.*, CAST(round(100 * (CAST(y.average AS DOUBLE) / nullif(b.average, 0) - 1), 2) AS DECIMAL(28,2)) AS change_pct
+FROM y LEFT JOIN y b ON b.series_id = y.series_id AND b.year = y.year - 1"""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from indicio.operators.cleaning import DEFAULT_END, DEFAULT_START
+from indicio.operators.cleaning import DEFAULT_END, DEFAULT_START, clean_to_monthly
 from indicio.operators.loads import current_load_status
 from indicio.sources.payloads import ingest_payloads
 
@@ -13,17 +13,16 @@ from indicio.sources.payloads import ingest_payloads
 def extract_long(payloads: DataFrame, catalog: DataFrame) -> DataFrame:
     """Points of catalog series (exact id match) with the series' name and category."""
     points = ingest_payloads(payloads)
-    names = catalog.select("series_id", "name", "category")
+    names = catalog.select("series_id", "name", "category", "ord")
     return points.join(names, "series_id").select(
-        "payload_id", "position", "series_id", "name", "category", "raw_date", "raw_value", "fetched_at")
+        "payload_id", "position", "series_id", "name", "category", "raw_date", "raw_value", "fetched_at", "ord")
 
 
-def extraction_summary(payloads: DataFrame, catalog: DataFrame, start: str = DEFAULT_START,
-                       end: str = DEFAULT_END) -> DataFrame:
-    """Per catalog series with points: count, first and last point by arrival, as raw text."""
+def extraction_summary(points: DataFrame, start: str = DEFAULT_START, end: str = DEFAULT_END) -> DataFrame:
+    """Per series of an extract (see `extract_long`): count, first and last point by arrival, as raw text."""
     arrival = F.struct("fetched_at", "payload_id", "position")
     point = F.struct("raw_date", "raw_value")
-    summary = extract_long(payloads, catalog).groupBy("series_id", "name").agg(
+    summary = points.groupBy("series_id", "name").agg(
         F.count(F.lit(1)).alias("records"),
         F.min_by(point, arrival).alias("_first"),
         F.max_by(point, arrival).alias("_last"),
@@ -91,3 +90,23 @@ def series_gaps(observation: DataFrame, period_dim: DataFrame) -> DataFrame:
         F.explode(F.sequence("_first", "_last", F.expr("INTERVAL 1 MONTH"))).alias("period_date"),
     )
     return expected.join(facts, ["series_id", "period_date"], "left_anti")
+
+
+def warehouse_drift(api_points: DataFrame, observation: DataFrame, period_dim: DataFrame) -> DataFrame:
+    """Stored facts that disagree with the monthly values recomputed from the received points.
+
+    `problem` is missing (a value without a fact), no_source (a fact without a recomputed row) or different.
+    Facts of unknown periods drop out; a pair stored twice is compared copy by copy.
+    """
+    source = clean_to_monthly(api_points).select(
+        "series_id", "period_date", F.col("value").alias("source_value"), F.lit(True).alias("_received"))
+    stored = observation.join(period_dim.select("period_id", "period_date"), "period_id").select(
+        "series_id", "period_date", "observation_id", F.col("value").alias("stored_value"))
+    problem = (
+        F.when(F.col("observation_id").isNull(), F.when(F.col("source_value").isNotNull(), F.lit("missing")))
+        .when(F.col("_received").isNull(), F.lit("no_source"))
+        .when(~F.col("stored_value").eqNullSafe(F.col("source_value")), F.lit("different"))
+    )
+    return (stored.join(source, ["series_id", "period_date"], "full_outer").withColumn("problem", problem)
+            .where(F.col("problem").isNotNull())
+            .select("series_id", "period_date", "problem", "observation_id", "stored_value", "source_value"))

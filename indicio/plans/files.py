@@ -8,7 +8,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,34 +26,26 @@ class FileRun:
     stats: dict | None = None
 
 
-ARRIVAL = ("fetched_at", "payload_id", "position")
+def staged_extract(spark: SparkSession, payloads: DataFrame, catalog: DataFrame, path: str) -> DataFrame:
+    """The long extract with ISO dates in `fecha`, written once to `path` and read back.
 
-
-def raw_extract(payloads: DataFrame, catalog: DataFrame, keep_arrival: bool = False) -> DataFrame:
-    """The five-column raw extract: catalog name and category, ISO date (strict), raw value text.
-
-    With `keep_arrival` the arrival columns are kept so a writer can order lines by them.
+    The lines, their sort and the summary all start from these files, so no body is parsed twice. An invalid
+    point date fails here, before any line is written.
     """
-    long = summaries.extract_long(payloads, catalog)
-    iso = cleaning.with_iso_date(long, "raw_date", "fecha")
-    return iso.select(
-        F.col("series_id").alias("id_serie"),
-        F.col("name").alias("nombre_serie"),
-        F.col("category").alias("categoria"),
-        "fecha",
-        F.col("raw_value").alias("valor"),
-        *(ARRIVAL if keep_arrival else ()),
-    )
+    long = cleaning.with_iso_date(summaries.extract_long(payloads, catalog), "raw_date", "fecha")
+    long.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(long.schema).parquet(path)
 
 
-def write_raw_extract(payloads: DataFrame, catalog: DataFrame, path: str) -> None:
-    """Write the raw extract with its lines in arrival order across the part files.
+def write_raw_extract(points: DataFrame, path: str) -> None:
+    """Write a staged extract as five-column CSV, series in catalog order, each in order of arrival.
 
-    Line order is what later cleaning reads as arrival order (the last line of
-    a series and date wins), so the writer range-sorts on the arrival key.
+    Later cleaning reads line order as arrival order: the last line of a series and date wins.
     """
-    rows = raw_extract(payloads, catalog, keep_arrival=True).orderBy(*ARRIVAL)
-    csv_files.write_csv(rows.select(*csv_files.HEADER), path)
+    lines = points.orderBy("ord", "fetched_at", "payload_id", "position").select(
+        F.col("series_id").alias("id_serie"), F.col("name").alias("nombre_serie"), F.col("category").alias("categoria"),
+        "fecha", F.col("raw_value").alias("valor"))
+    csv_files.write_csv(lines, path)
 
 
 def extract_to_csv(spark: SparkSession, payloads: DataFrame, catalog: DataFrame, out_base: str,
@@ -64,42 +55,32 @@ def extract_to_csv(spark: SparkSession, payloads: DataFrame, catalog: DataFrame,
     An invalid point date fails the write; the version is then never
     committed, so readers keep the previous output.
     """
-    version, folder = commits.new_version(out_base)
+    state, folder = commits.current(spark, out_base), commits.new_folder(out_base)
     raw_path, summary_path = f"{folder}/{RAW_CSV}", f"{folder}/{SUMMARY}"
-    write_raw_extract(payloads, catalog, raw_path)
-    summaries.extraction_summary(payloads, catalog, start, end).write.mode("errorifexists").parquet(summary_path)
-    commits.commit(spark, out_base, version, [{"name": RAW_CSV, "path": raw_path},
-                                              {"name": SUMMARY, "path": summary_path}])
+    points = staged_extract(spark, payloads, catalog, f"{folder}/staging")
+    write_raw_extract(points, raw_path)
+    summaries.extraction_summary(points, start, end).write.mode("errorifexists").parquet(summary_path)
+    commits.commit(spark, out_base, state.next({RAW_CSV: [raw_path], SUMMARY: [summary_path]}))
     return FileRun(raw_path)
 
 
 def clean_csv(spark: SparkSession, rows: DataFrame, out_path: str, order_col: str = "row_no") -> dict:
     """Clean long rows, write them sorted as CSV, and return the cleaning figures.
 
-    The parsed rows and the cleaned rows are persisted (memory, spilling to
-    disk), so the text is parsed once and the figures, the sort's range
-    sampling and the write reuse one computation; a lost executor's blocks
-    are recomputed from lineage.
+    The text is parsed once: the cleaned rows, with the number of rows each stands for, are written beside the
+    output, and both the figures and the sorted lines come from there.
     """
-    parsed = cleaning.parse_long(rows, order_col).persist(StorageLevel.MEMORY_AND_DISK)
-    cleaned = cleaning.clean_parsed(parsed, order_col).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        intake = parsed.agg(F.count(F.lit(1)).alias("rows_in"),
-                            F.count_if(F.col("fecha").isNull()).alias("bad_dates")).first()
-        outcome = cleaned.agg(F.count(F.lit(1)).alias("rows_out"),
-                              F.count_if(F.col("imputed")).alias("values_imputed")).first()
-        out = cleaned.select(
-            "id_serie", "nombre_serie", "categoria",
-            F.date_format("fecha", "yyyy-MM-dd").alias("fecha"),
-            F.col("valor").cast("string").alias("valor"),
-        )
-        csv_files.write_sorted_csv(out, out_path, F.col("id_serie").asc_nulls_first(), F.col("fecha").asc())
-    finally:
-        cleaned.unpersist()
-        parsed.unpersist()
-    figures = {**intake.asDict(), **outcome.asDict()}
-    figures["duplicates_removed"] = figures["rows_in"] - figures["bad_dates"] - figures["rows_out"]
-    return figures
+    counted = cleaning.counted_clean(cleaning.parse_long(rows, order_col), order_col)
+    staging = f"{out_path}_counted"
+    counted.write.mode("errorifexists").parquet(staging)
+    counted = spark.read.schema(counted.schema).parquet(staging)
+    out = counted.where(F.col("fecha").isNotNull()).select(
+        "id_serie", "nombre_serie", "categoria",
+        F.date_format("fecha", "yyyy-MM-dd").alias("fecha"),
+        F.col("valor").cast("string").alias("valor"),
+    )
+    csv_files.write_sorted_csv(out, out_path, F.col("id_serie").asc_nulls_first(), F.col("fecha").asc())
+    return cleaning.cleaning_figures(counted).first().asDict()
 
 
 def extract_and_clean_files(spark: SparkSession, payloads: DataFrame, catalog: DataFrame,
@@ -107,10 +88,9 @@ def extract_and_clean_files(spark: SparkSession, payloads: DataFrame, catalog: D
     """Payloads -> raw CSV -> clean CSV; returns the cleaned rows read back and the figures."""
     run = extract_to_csv(spark, payloads, catalog, out_base)
     raw = csv_files.read_long_csv(spark, run.raw_path)
-    version, folder = commits.new_version(out_base)
-    clean_path = f"{folder}/{CLEAN_CSV}"
+    clean_path = f"{commits.new_folder(out_base)}/{CLEAN_CSV}"
     figures = clean_csv(spark, raw, clean_path)
-    commits.commit(spark, out_base, version, [{"name": CLEAN_CSV, "path": clean_path}])
+    commits.commit(spark, out_base, commits.current(spark, out_base).next({CLEAN_CSV: [clean_path]}))
     return read_clean_csv(spark, clean_path), figures
 
 

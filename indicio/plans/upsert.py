@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from indicio.operators import merge
 from indicio.plans.warehouse import Warehouse, lit_floor, write_parquet
+from indicio.sources.commits import State
 
 
 @dataclass
@@ -19,26 +20,23 @@ class UpsertRun:
 
 
 def upsert_batch(warehouse: Warehouse, batch: DataFrame, catalog: DataFrame, run_ts: str,
-                 records: list[dict] | None = None, info: dict | None = None) -> UpsertRun:
+                 state: State | None = None, **info) -> UpsertRun:
     """Merge a batch into the committed facts and return the new ones, what was logged and what was rejected.
 
-    `records` is the commit log, if already read; `info` is kept with the commit.
+    `state` is the warehouse's current one, if already read; `info` is kept with the commit. Raises StaleBase
+    if another writer changes the facts meanwhile.
     """
     ts = F.to_timestamp(F.lit(run_ts))
-    records = warehouse.log() if records is None else records
-    state = warehouse.tables(records)
-    floors = warehouse.id_floors(state, records)
-    version, run_dir = warehouse.new_run()
+    state = state or warehouse.state()
+    tables, marks, folder = warehouse.tables(state), warehouse.marks(state), warehouse.new_folder()
     validated, changes = merge.upsert_plan(
-        batch, state["period_dim"], state["series_dim"], catalog, state["observation"], state["audit_log"],
-        materialize=lambda df: write_parquet(df, f"{run_dir}/staging/merged"),
-        id_floor=lit_floor(floors["observation_id"]))
-    changes = write_parquet(changes, f"{run_dir}/staging/changes")
-    facts = write_parquet(merge.snapshot_from_changes(changes, ts), f"{run_dir}/observation", "series_id", "period_id")
-    audit = write_parquet(merge.change_audit(changes, catalog, state["audit_log"], ts,
-                                             audit_floor=lit_floor(floors["audit_id"])), f"{run_dir}/audit_log")
-    marks = {**floors,
-             "observation_id": floors["observation_id"] + changes.where(F.col("operation") == "INSERT").count(),
-             "audit_id": floors["audit_id"] + audit.count()}
-    warehouse.commit(version, {"observation": f"{run_dir}/observation"}, {"audit_log": f"{run_dir}/audit_log"}, marks, info)
+        batch, tables["period_dim"], tables["series_dim"], catalog, tables["observation"], tables["audit_log"],
+        materialize=lambda df: write_parquet(df, f"{folder}/staging/merged"), id_floor=lit_floor(marks["observation_id"]))
+    changes = write_parquet(changes, f"{folder}/staging/changes")
+    facts = write_parquet(merge.snapshot_from_changes(changes, ts), f"{folder}/observation", "series_id", "period_id")
+    audit = write_parquet(merge.change_audit(changes, catalog, tables["audit_log"], ts, lit_floor(marks["audit_id"])),
+                          f"{folder}/audit_log")
+    marks = {**marks, "observation_id": marks["observation_id"] + changes.where(F.col("operation") == "INSERT").count(),
+             "audit_id": marks["audit_id"] + audit.count()}
+    warehouse.commit(state, {"observation": f"{folder}/observation"}, {"audit_log": f"{folder}/audit_log"}, marks, **info)
     return UpsertRun(facts, audit, validated.where(F.col("reject_reason").isNotNull()))

@@ -1,138 +1,90 @@
-"""Versioned outputs with a commit log, so a replaced output is never half written.
-
-An output folder holds one sub-folder per version and a ``_commits`` folder
-of small JSON records. A version becomes visible only when its record is
-written, after all its data; readers take the latest committed version.
-Nothing is deleted: a failed or stopped writer leaves an uncommitted
-version that readers ignore. All I/O goes through Spark, so any file system
-the cluster mounts works.
-
-The log is kept in generations so reading it stays cheap: :func:`summarize`
-writes every record so far as one summary, and later records go to the next
-generation's folder. A reader reads the latest summary and the records of
-the current generation only.
+"""Versioned outputs: numbered states of a folder, of which the last is current.
+
+A state is one small JSON file that names the folders of every table. Writers put their data in new folders
+first and then add the next state; readers open only the last one. A state is never replaced: if
+another writer was faster, adding it fails and nothing of the slower writer is visible. Nothing is deleted either,
+so a failed or stopped run leaves folders that no state names.
 """
 
 from __future__ import annotations
 
 import json
+from dataclasses import asdict, dataclass, field
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import SparkSession
 
 from indicio.session import new_run_id
 
-COMMITS = "_commits"
-SUMMARIES = "_summaries"
-RECORD_SCHEMA = "version string, name string, path string, kind string, info string"
+STATES = "_states"
 
 
-def new_version(base: str) -> tuple[str, str]:
-    """A fresh version id and its folder under `base`."""
-    version = new_run_id()
-    return version, f"{base.rstrip('/')}/v={version}"
+class StaleBase(RuntimeError):
+    """Another writer has committed since the state that this work is based on."""
 
 
-def commit(spark: SparkSession, base: str, version: str, entries: list[dict]) -> None:
-    """Record `entries` (dicts with at least ``name`` and ``path``) as committed under `version`.
+@dataclass(frozen=True)
+class State:
+    """`tables` maps names to folders that together hold the table; `info` is what else writers keep."""
+
+    number: int = 0
+    tables: dict[str, list[str]] = field(default_factory=dict)
+    info: dict = field(default_factory=dict)
+
+    def next(self, tables: dict[str, list[str]], **info) -> State:
+        """The following state, with some tables and facts replaced."""
+        return State(self.number + 1, {**self.tables, **tables}, {**self.info, **info})
+
+
+def new_folder(base: str) -> str:
+    """A fresh folder for one run's files."""
+    return f"{base.rstrip('/')}/v={new_run_id()}"
 
-    The record is built from literals on the JVM side (no Python worker) and
-    written as one small JSON file; it is the last write of a version.
-    """
-    records = [
-        F.struct(F.lit(version).alias("version"), F.lit(e["name"]).alias("name"), F.lit(e["path"]).alias("path"),
-                 F.lit(e.get("kind", "snapshot")).alias("kind"), F.lit(json.dumps(e.get("info", {}))).alias("info"))
-        for e in entries
-    ]
-    df = spark.range(1).select(F.inline(F.array(*records)))
-    generation = _generation(spark, base)
-    df.coalesce(1).write.mode("append").json(f"{base.rstrip('/')}/{COMMITS}/gen={generation}/version={version}")
 
+def _folder(spark: SparkSession, base: str):
+    """(JVM, states' folder, its file system)."""
+    jvm = spark.sparkContext._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(f"{base.rstrip('/')}/{STATES}")
+    return jvm, folder, folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
-def _read(spark: SparkSession, path: str, schema: str = RECORD_SCHEMA) -> DataFrame | None:
+
+def current(spark: SparkSession, base: str) -> State:
+    """The last committed state; an empty one before the first."""
+    jvm, folder, files = _folder(spark, base)
+    if not files.exists(folder):
+        return State()
+    names = [f.getPath().getName() for f in files.listStatus(folder)]
+    last = max((n for n in names if n.endswith(".json")), default=None)
+    if last is None:
+        return State()
+    stream = files.open(jvm.org.apache.hadoop.fs.Path(folder, last))
     try:
-        return spark.read.schema(schema).json(path)
-    except AnalysisException:
-        return None
-
-
-def _generation(spark: SparkSession, base: str) -> int:
-    """The current generation: one past the latest summary (0 before any)."""
-    summaries = _read(spark, f"{base.rstrip('/')}/{SUMMARIES}", RECORD_SCHEMA + ", gen int")
-    if summaries is None:
-        return 0
-    latest = summaries.select(F.max("gen")).first()[0]
-    return 0 if latest is None else latest
-
-
-def committed(spark: SparkSession, base: str, with_info: bool = False) -> DataFrame | None:
-    """All commit records under `base` (latest summary plus the current generation), or None."""
-    root = base.rstrip("/")
-    generation = _generation(spark, base)
-    parts = []
-    summary = _read(spark, f"{root}/{SUMMARIES}/gen={generation}") if generation else None
-    if summary is not None:
-        parts.append(summary)
-    current = _read(spark, f"{root}/{COMMITS}/gen={generation}/*")
-    if current is not None:
-        parts.append(current)
-    if not parts:
-        return None
-    log = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-    return log if with_info else log.drop("info")
-
-
-def summarize(spark: SparkSession, base: str) -> None:
-    """Write every record so far as one summary and start a new generation of the log."""
-    log = committed(spark, base, with_info=True)
-    if log is None:
-        return
-    generation = _generation(spark, base) + 1
-    log.coalesce(1).write.mode("errorifexists").json(f"{base.rstrip('/')}/{SUMMARIES}/gen={generation}")
-
-
-def _tag_path(base: str, tag: str) -> str:
-    safe = "".join(ch if ch.isalnum() or ch in "-_." else "_" for ch in tag)
-    return f"{base.rstrip('/')}/_tags/tag={safe}"
-
-
-def tag_exists(spark: SparkSession, base: str, tag: str) -> bool:
-    """Whether work tagged `tag` was committed (a path lookup, not a scan of the log)."""
+        return State(**json.loads(jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")))
+    finally:
+        stream.close()
+
+
+def commit(spark: SparkSession, base: str, state: State) -> State:
+    """Make `state` current if it follows the current one; raises StaleBase otherwise.
+
+    The file is written under another name and renamed, which file systems refuse where a file exists.
+    """
+    jvm, folder, files = _folder(spark, base)
+    path = lambda name: jvm.org.apache.hadoop.fs.Path(folder, name)
+    name = f"{state.number:012d}.json"
+    draft = path(f".{name}-{new_run_id()}")
+    stream = files.create(draft, False)
+    stream.write(bytearray(json.dumps(asdict(state)).encode()))
+    stream.close()
+    rename = getattr(jvm.org.apache.hadoop.fs, "Options$Rename")
+    how = spark.sparkContext._gateway.new_array(rename, 1)
+    how[0] = rename.NONE
+    context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(folder.toUri(), spark.sparkContext._jsc.hadoopConfiguration())
     try:
-        spark.read.schema("tag string").json(_tag_path(base, tag))
-        return True
-    except AnalysisException:
-        return False
-
-
-def mark_tag(spark: SparkSession, base: str, tag: str) -> None:
-    """Record that the work tagged `tag` is committed (written right after its commit record)."""
-    if not tag_exists(spark, base, tag):
-        spark.range(1).select(F.lit(tag).alias("tag")).coalesce(1).write.mode("append").json(_tag_path(base, tag))
-
-
-def read_log(spark: SparkSession, base: str) -> list[dict]:
-    """Every commit record under `base`, oldest first (a small driver-side list of metadata)."""
-    log = committed(spark, base, with_info=True)
-    if log is None:
-        return []
-    records = [r.asDict() for r in log.orderBy("version", "path").collect()]
-    for r in records:
-        r["info"] = json.loads(r["info"]) if r["info"] else {}
-    return records
-
-
-def latest_entries(spark: SparkSession, base: str, records: list[dict] | None = None) -> dict[str, str]:
-    """name -> path of the latest committed snapshot of each name."""
-    latest: dict[str, str] = {}
-    for r in records if records is not None else read_log(spark, base):
-        if r["kind"] == "snapshot":
-            latest[r["name"]] = r["path"]
-    return latest
-
-
-def log_paths(spark: SparkSession, base: str, name: str, records: list[dict] | None = None) -> list[str]:
-    """Paths of every committed append-only part of `name`, oldest first."""
-    return [r["path"] for r in (records if records is not None else read_log(spark, base))
-            if r["kind"] == "log" and r["name"] == name]
+        context.rename(files.makeQualified(draft), files.makeQualified(path(name)), how)
+    except Py4JJavaError as error:
+        files.delete(draft, False)
+        if files.exists(path(name)):
+            raise StaleBase(f"State {state.number} of {base} was committed by another writer") from error
+        raise
+    return state

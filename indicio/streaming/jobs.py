@@ -11,24 +11,16 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from indicio import schemas
 from indicio.functions.dates import utc_date
-from indicio.functions.parsing import parse_dmy_date, to_number
-from indicio.operators import loads
+from indicio.operators import cleaning, loads
 from indicio.plans.upsert import upsert_batch
 from indicio.plans.warehouse import Warehouse
-from indicio.sources.payloads import ingest_payloads
-from indicio.streaming import series_state
-from indicio.streaming.sinks import UpdateLog
-
-# The stateful function runs in Python workers; shipping its module by value
-# means executors need no copy of this package.
-cloudpickle.register_pickle_by_value(series_state)
+from indicio.sources.payloads import arrival_seq, ingest_payloads
+from indicio.streaming.sinks import UpdateLog, stream_id
 
 
 def read_stream(spark: SparkSession, source: str, table: str, files_per_batch: int | None = None) -> DataFrame:
@@ -48,29 +40,26 @@ def run_available(df: DataFrame, sink, checkpoint: str, output_mode: str = "upda
 
 # ----------------------------------------------------------------- payloads -> monthly means
 
-def monthly_means_stream(payloads: DataFrame) -> DataFrame:
-    """Streaming monthly means per series: parse points statelessly, then keep per-series state."""
-    points = ingest_payloads(payloads).select(
-        "series_id",
-        F.unix_micros("fetched_at").alias("ts"),
-        "payload_id",
-        "position",
-        F.unix_date(parse_dmy_date("raw_date")).alias("day"),
-        to_number("raw_value").alias("value"),
-    ).where(F.col("day").isNotNull())
-    return points.groupBy("series_id").applyInPandasWithState(
-        series_state.update_series, series_state.OUTPUT_SCHEMA, series_state.STATE_SCHEMA,
-        "update", GroupStateTimeout.NoTimeout)
+def latest_points_stream(payloads: DataFrame) -> DataFrame:
+    """The last received value per series and day, kept current in Spark's own state."""
+    points = cleaning.coerce_values(cleaning.drop_bad_dates(arrival_seq(ingest_payloads(payloads))))
+    return points.groupBy("series_id", "obs_date").agg(F.max_by("value", "seq").alias("value"))
 
 
 def stream_payload_ingest(spark: SparkSession, source: str, root: str,
                           files_per_batch: int | None = None) -> DataFrame:
-    """Keep monthly means current from a stream of landed payloads; return the current result."""
-    sink = UpdateLog(spark, f"{root}/monthly", keys=["series_id", "period_date"])
-    run_available(monthly_means_stream(read_stream(spark, source, "api_payloads", files_per_batch)),
-                  sink, f"{root}/checkpoint")
-    out = sink.latest(["series_id", "period_date"], ["value"])
-    return out if out is not None else spark.createDataFrame([], series_state.OUTPUT_SCHEMA)
+    """Keep the points of landed payloads current as they arrive; return their monthly means.
+
+    The stream only keeps the latest value per series and day. Gaps are filled and months averaged on reading, by
+    the same steps as in batch.
+    """
+    keys, checkpoint = ["series_id", "obs_date"], f"{root}/checkpoint"
+    sink = UpdateLog(spark, f"{root}/points", keys, checkpoint)
+    run_available(latest_points_stream(read_stream(spark, source, "api_payloads", files_per_batch)), sink, checkpoint)
+    points = sink.latest(keys, ["value"])
+    if points is None:
+        points = spark.createDataFrame([], "series_id string, obs_date date, value decimal(28,10)")
+    return cleaning.latest_to_monthly(points)
 
 
 # ----------------------------------------------------------------- load log monitor
@@ -83,7 +72,7 @@ def load_state_stream(load_rows: DataFrame) -> DataFrame:
 def stream_load_monitor(spark: SparkSession, source: str, root: str,
                         files_per_batch: int | None = None) -> DataFrame:
     """Per-day load counts and totals over the current state of every load seen so far."""
-    sink = UpdateLog(spark, f"{root}/loads", keys=["load_id"])
+    sink = UpdateLog(spark, f"{root}/loads", ["load_id"], f"{root}/checkpoint")
     run_available(load_state_stream(read_stream(spark, source, "load_audit", files_per_batch)),
                   sink, f"{root}/checkpoint")
     current = sink.latest(["load_id"], [c for c in loads.LOAD_COLUMNS if c != "load_id"])
@@ -109,7 +98,7 @@ def audit_counts_stream(audit_rows: DataFrame) -> DataFrame:
 def stream_audit_feed(spark: SparkSession, source: str, root: str,
                       files_per_batch: int | None = None) -> DataFrame:
     """Changes per day and operation: audit rows and distinct facts touched."""
-    sink = UpdateLog(spark, f"{root}/audit", keys=["day", "operation_type", "record_pk"])
+    sink = UpdateLog(spark, f"{root}/audit", ["day", "operation_type", "record_pk"], f"{root}/checkpoint")
     run_available(audit_counts_stream(read_stream(spark, source, "audit_log", files_per_batch)),
                   sink, f"{root}/checkpoint")
     per_fact = sink.latest(["day", "operation_type", "record_pk"], ["events"])
@@ -131,18 +120,12 @@ class ChunkUpsert:
         self.stream: str | None = None
         self.clock = clock or (lambda: datetime.now(timezone.utc).strftime("%Y-%m-%d %H:%M:%S.%f"))
 
-    def _stream_id(self) -> str:
-        """The id that Spark gave the stream's checkpoint; batch numbers start anew with each."""
-        if self.stream is None:
-            self.stream = "direct" if self.checkpoint is None else (
-                self.warehouse.spark.read.schema("id string").json(f"{self.checkpoint}/metadata").first()["id"])
-        return self.stream
-
     def __call__(self, chunk: DataFrame, batch_id: int) -> None:
-        tag = f"chunk:{self._stream_id()}:{batch_id}"
-        records = self.warehouse.log()
-        if not any(r["info"].get("tag") == tag for r in records):
-            upsert_batch(self.warehouse, chunk, self.catalog, self.clock(), records, {"tag": tag})
+        self.stream = self.stream or stream_id(self.warehouse.spark, self.checkpoint)
+        state = self.warehouse.state()
+        done = state.info.get("chunks", {})
+        if batch_id > done.get(self.stream, -1):
+            upsert_batch(self.warehouse, chunk, self.catalog, self.clock(), state, chunks={**done, self.stream: batch_id})
 
 
 def stream_upsert_batches(spark: SparkSession, source: str, warehouse: Warehouse, catalog: DataFrame,

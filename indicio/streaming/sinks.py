@@ -1,93 +1,66 @@
 """An exactly-once ``foreachBatch`` sink for update-mode streams.
 
-Each micro-batch's rows are written once to a new folder and committed with
-the batch id as a tag. A batch replayed after a restart finds its tag (a
-path lookup) and is skipped, so nothing is counted twice; a batch that died
-before its commit left an uncommitted folder that readers never see. Should
-a process die between the commit and the tag, the replayed rows repeat the
-committed ones exactly, and the current result - the latest row per key
-over the committed batches - is unchanged.
-
-Given its keys, the sink compacts itself every `compact_every` batches: the
-latest row per key is written as a base, and readers start from the last
-base instead of every part ever written.
+Each micro-batch's rows are written once to a new folder and committed together with the batch's number, so a
+batch replayed after a restart is recognized and skipped, and one that died before its commit is never
+seen. Given its keys, the sink merges its parts into the latest row per key whenever there are too many.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from indicio.sources import commits
 
-BATCH_COL = "_batch_id"
+UPDATES = "updates"
+ORDER_COL = "_commit"
+
+
+def stream_id(spark: SparkSession, checkpoint: str | None) -> str:
+    """The id that Spark gave a stream's checkpoint; batch numbers start anew with each."""
+    return "direct" if checkpoint is None else spark.read.schema("id string").json(f"{checkpoint}/metadata").first()["id"]
 
 
 class UpdateLog:
-    def __init__(self, spark: SparkSession, root: str, name: str = "updates", keys: list[str] | None = None,
+    def __init__(self, spark: SparkSession, root: str, keys: list[str] | None = None, checkpoint: str | None = None,
                  compact_every: int = 32):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.name = name
         self.keys = keys
+        self.checkpoint = checkpoint
         self.compact_every = compact_every
-
-    def _tag(self, batch_id: int) -> str:
-        return f"{self.name}:{batch_id}"
+        self._stream: str | None = None
 
     def write(self, df: DataFrame, batch_id: int) -> bool:
         """Append a micro-batch once; returns False when it was already committed."""
-        tag = self._tag(batch_id)
-        if commits.tag_exists(self.spark, self.root, tag):
+        self._stream = self._stream or stream_id(self.spark, self.checkpoint)
+        state = commits.current(self.spark, self.root)
+        done = state.info.get("batches", {})
+        if batch_id <= done.get(self._stream, -1):
             return False
-        path = f"{self.root}/{self.name}/batch={batch_id}-{uuid.uuid4().hex[:8]}"
-        df.withColumn(BATCH_COL, F.lit(batch_id).cast("bigint")).write.mode("errorifexists").parquet(path)
-        commits.commit(self.spark, self.root, f"{batch_id:012d}",
-                       [{"name": self.name, "path": path, "kind": "log", "info": {"tag": tag}}])
-        commits.mark_tag(self.spark, self.root, tag)
-        self._maybe_compact(batch_id)
+        folder = commits.new_folder(self.root)
+        df.withColumn(ORDER_COL, F.lit(state.number + 1).cast("bigint")).write.parquet(f"{folder}/part")
+        parts = [*state.tables.get(UPDATES, []), f"{folder}/part"]
+        if self.keys and len(parts) > self.compact_every:
+            self._latest(self.spark.read.parquet(*parts), self.keys).write.parquet(f"{folder}/merged")
+            parts = [f"{folder}/merged"]
+        commits.commit(self.spark, self.root, state.next({UPDATES: parts}, batches={**done, self._stream: batch_id}))
         return True
 
     def __call__(self, df: DataFrame, batch_id: int) -> None:
         self.write(df, batch_id)
 
-    def _live_paths(self) -> tuple[list[str], int]:
-        """Paths to read (last base, then later parts) and how many parts follow the base."""
-        records = [r for r in commits.read_log(self.spark, self.root) if r["name"] == self.name]
-        bases = [r for r in records if r["kind"] == "base"]
-        start = max(r["version"] for r in bases) if bases else ""
-        parts = [r["path"] for r in records if r["kind"] == "log" and r["version"] > start]
-        base = [r["path"] for r in bases if r["version"] == start]
-        return base + parts, len(parts)
-
-    def _maybe_compact(self, batch_id: int) -> None:
-        if not self.keys:
-            return
-        paths, since_base = self._live_paths()
-        if since_base < self.compact_every:
-            return
-        rows = self.spark.read.parquet(*paths)
-        latest = F.max_by(F.struct(*[c for c in rows.columns if c not in self.keys]), F.col(BATCH_COL))
-        base = rows.groupBy(*self.keys).agg(latest.alias("_v")).select(*self.keys, "_v.*")
-        path = f"{self.root}/{self.name}/base={batch_id}-{uuid.uuid4().hex[:8]}"
-        base.write.mode("errorifexists").parquet(path)
-        commits.commit(self.spark, self.root, f"{batch_id:012d}.base",
-                       [{"name": self.name, "path": path, "kind": "base"}])
-        commits.summarize(self.spark, self.root)
+    @staticmethod
+    def _latest(rows: DataFrame, keys: list[str]) -> DataFrame:
+        row = F.max_by(F.struct(*[c for c in rows.columns if c not in keys]), F.col(ORDER_COL))
+        return rows.groupBy(*keys).agg(row.alias("_row")).select(*keys, "_row.*")
 
     def rows(self) -> DataFrame | None:
-        paths, _ = self._live_paths()
-        if not paths:
-            return None
-        return self.spark.read.parquet(*paths)
+        """Every committed row not yet merged away, or None before the first batch."""
+        parts = commits.current(self.spark, self.root).tables.get(UPDATES)
+        return self.spark.read.parquet(*parts) if parts else None
 
     def latest(self, keys: list[str], columns: list[str]) -> DataFrame | None:
-        """Latest committed value of `columns` per key (the row of the highest batch id)."""
+        """Value of `columns` per key in the latest committed batch that has the key."""
         rows = self.rows()
-        if rows is None:
-            return None
-        latest = F.max_by(F.struct(*columns), F.col(BATCH_COL))
-        return rows.groupBy(*keys).agg(latest.alias("_v")).select(*keys, *[F.col(f"_v.{c}").alias(c)
-                                                                          for c in columns])
+        return None if rows is None else self._latest(rows, keys).select(*keys, *columns)

@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from indicio.operators import reports
@@ -145,7 +146,7 @@ def test_file_flow_end_to_end(spark, scratch):
 def commits_path(spark, base, name):
     from indicio.sources import commits
 
-    return commits.latest_entries(spark, base)[name]
+    return commits.current(spark, base).tables[name][0]
 
 
 def test_command_line_lists_every_job():
@@ -153,23 +154,20 @@ def test_command_line_lists_every_job():
 
     names = set(available_jobs())
     assert {"clean_to_monthly", "load_warehouse", "stream_payload_ingest", "inflation_rate"} <= names
-    assert "delete_in_warehouse" not in names
+    assert "delete_facts" not in names
 
 
-def test_commit_log_generations_keep_every_record(spark, scratch):
+def test_states_follow_each_other_and_a_stale_one_is_refused(spark, scratch):
     from indicio.sources import commits
 
-    base = f"{scratch}/log"
-    assert commits.read_log(spark, base) == []
-    commits.commit(spark, base, "v1", [{"name": "a", "path": "p1"}])
-    commits.commit(spark, base, "v2", [{"name": "a", "path": "p2", "kind": "log", "info": {"tag": "t"}}])
-    commits.summarize(spark, base)
-    commits.commit(spark, base, "v3", [{"name": "b", "path": "p3"}])
-    records = commits.read_log(spark, base)
-    assert [(r["version"], r["name"], r["path"]) for r in records] == [("v1", "a", "p1"), ("v2", "a", "p2"),
-                                                                       ("v3", "b", "p3")]
-    assert records[1]["info"] == {"tag": "t"}
-    assert commits.latest_entries(spark, base, records) == {"a": "p1", "b": "p3"}
+    base = f"{scratch}/states"
+    start = commits.current(spark, base)
+    assert start == commits.State()
+    first = commits.commit(spark, base, start.next({"a": ["p1"]}, tag="t"))
+    commits.commit(spark, base, first.next({"b": ["p2", "p3"]}))
+    with pytest.raises(commits.StaleBase):
+        commits.commit(spark, base, first.next({"a": ["lost"]}))
+    assert commits.current(spark, base) == commits.State(2, {"a": ["p1"], "b": ["p2", "p3"]}, {"tag": "t"})
 
 
 def test_invalid_point_date_fails_and_commits_nothing(spark, scratch):
@@ -187,4 +185,17 @@ def test_invalid_point_date_fails_and_commits_nothing(spark, scratch):
     except Exception as exc:
         raised = "invalid day/month/year date: 31/02/2022" in str(exc)
     assert raised
-    assert commits.read_log(spark, base) == []
+    assert commits.current(spark, base).number == 0
+
+
+def test_raw_lines_follow_catalog_order_then_arrival(spark, scratch):
+    # Made-up responses: the series first in the catalog arrives last.
+    body = '{"bmx":{"series":[{"datos":[{"fecha":"02/01/2022","dato":"%s"},{"fecha":"01/01/2022","dato":"%s"}]}]}}'
+    payloads = frame(spark, "api_payloads", [
+        ("1", "B", "2022-01-01", "2024-12-31", "2025-01-01 00:00:00", "200", body % (1, 2)),
+        ("2", "A", "2022-01-01", "2024-12-31", "2025-01-03 00:00:00", "200", body % (5, 6)),
+        ("3", "A", "2022-01-01", "2024-12-31", "2025-01-02 00:00:00", "200", body % (3, 4))])
+    catalog = frame(spark, "series_catalog", [("B", "1", "b", "Rates"), ("A", "0", "a", "Rates")])
+    run = file_plan.extract_to_csv(spark, payloads, catalog, f"{scratch}/files")
+    lines = csv_files.read_long_csv(spark, run.raw_path).orderBy("row_no").collect()
+    assert [(r.id_serie, r.valor) for r in lines] == [("A", "3"), ("A", "4"), ("A", "5"), ("A", "6"), ("B", "1"), ("B", "2")]

@@ -59,6 +59,10 @@ CASES = {
     "check_constraints": (jobs.check_constraints, quality_sql.CHECK_CONSTRAINTS),
     "inflation_rate": (jobs.inflation_rate, reports_sql.INFLATION_RATE),
     "series_gaps": (jobs.series_gaps, reports_sql.SERIES_GAPS),
+    "annual_summary": (jobs.annual_summary, reports_sql.ANNUAL_SUMMARY),
+    "unlogged_changes": (jobs.unlogged_changes, history_sql.UNLOGGED_CHANGES),
+    "warehouse_drift": (jobs.warehouse_drift, cleaning_sql.WAREHOUSE_DRIFT),
+    "repair_warehouse": (jobs.repair_warehouse, quality_sql.REPAIRED_FACTS),
 }
 
 ORDERED = {"sort_points": (jobs.sort_points, cleaning_sql.SORT_POINTS),
