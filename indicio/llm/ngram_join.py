@@ -169,8 +169,11 @@ def _candidates(met: DataFrame, sets: DataFrame, rule: Similar) -> DataFrame:
     return pairs.join(side("l", "a"), "a").join(side("r", "b"), "b").where(_enough_in_common(rule)).select("a", "b").distinct()
 
 
-def _verified(pairs: DataFrame, texts: DataFrame, rule: Similar) -> DataFrame:
+def _verified(pairs: DataFrame, documents: DataFrame, rule: Similar) -> DataFrame:
     """The pairs (a, b) whose whole texts are similar enough, each compared once."""
+    pairs = staged(pairs, "candidates")
+    wanted = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
+    texts = staged(documents.select("doc_id", "text").join(wanted, "doc_id"), "texts")
     left = texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a"))
     right = texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b"))
 
@@ -220,32 +223,27 @@ def similar_groups(documents: DataFrame, rule: Similar = Similar()) -> DataFrame
     place = lambda rank: rank.bitwiseAND(0xFFFFFFFF)
     shared = staged(shared.select("doc_id", "bucket", place(F.col("rank")).alias("place"), F.col("head.doc_id").alias("head"),
                                   place(F.col("head.rank")).alias("head_place")), "shared_ngrams")
-    texts = staged(documents.select("doc_id", "text").join(
-        shared.select("doc_id").distinct().join(single.select("doc_id"), "doc_id"), "doc_id"), "texts")
 
     met = shared.where("doc_id <> head").groupBy("doc_id", "head").agg(F.first(F.struct("place", "head_place")).alias("at"))
     side = lambda key: equal.select(F.col("doc_id").alias(key), F.col("first").alias(f"{key}_first"), F.col("n").alias(f"{key}_n"))
     met = met.join(side("doc_id"), "doc_id").join(side("head"), "head").select(
         F.struct(F.col("doc_id_first").alias("doc_id"), F.col("doc_id_n").alias("n"), "at.place").alias("l"),
         F.struct(F.col("head_first").alias("doc_id"), F.col("head_n").alias("n"), F.col("at.head_place").alias("place")).alias("r"))
-    links = staged(_verified(_candidates(met, single, rule), texts, rule), "links")
+    links = staged(_verified(_candidates(met, single, rule), documents, rule), "links")
 
     # All others: documents that share an n-gram but are not connected yet.
     groups = single.select("doc_id", "n").join(components(links).withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
         "doc_id", "n", F.coalesce("component", "doc_id").alias("component"))
     placed = staged(shared.select("doc_id", F.expr("bucket & ~65535L").alias("gram"), "place").join(groups, "doc_id"), "placed")
     mixed = placed.groupBy("gram").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    placed = placed.join(mixed.select("gram"), "gram").join(single.select("doc_id", "classes"), "doc_id")
-    placed = staged(placed, "unconnected")
+    placed = staged(placed.join(mixed.select("gram"), "gram"), "unconnected")
     main = (placed.groupBy("gram", "component").count()
             .groupBy("gram").agg(F.max(F.struct("count", "component"))["component"].alias("main")))
-    fields = F.struct("doc_id", "n", "place", "component", "classes")
+    fields = F.struct("doc_id", "n", "place", "component")
     rest = (placed.join(main, "gram").where("component <> main").select("gram", "main", fields.alias("l"))
             .join(placed.select("gram", fields.alias("r")), "gram")
-            .where("l.component <> r.component and (r.component = main or l.doc_id < r.doc_id)")
-            .where(F.when(_near_in_size(rule), _enough_in_common(rule))))
-    pairs = rest.select(F.least("l.doc_id", "r.doc_id").alias("a"), F.greatest("l.doc_id", "r.doc_id").alias("b")).distinct()
-    more = _verified(pairs, texts, rule)
+            .where("l.component <> r.component and (r.component = main or l.doc_id < r.doc_id)"))
+    more = _verified(_candidates(rest, single, rule), documents, rule)
     final = components(links.union(more).union(equal.where("doc_id <> first").select(F.col("first").alias("a"), F.col("doc_id").alias("b"))))
     return (sets.select("doc_id", F.col("n").alias("n_shingles"))
             .join(final.withColumnRenamed("node", "doc_id"), "doc_id", "left")

@@ -2,6 +2,9 @@
 
 import random
 
+import pytest
+
+from indicio.llm import ngram_join
 from indicio.llm.components import components
 from indicio.llm.ngram_join import Similar, similar_groups
 
@@ -28,7 +31,9 @@ def _brute(rows, words=5, percent=75):
     return {i: (len(sets[i]), find(i)) for i in ids}
 
 
-def test_groups_equal_comparing_all_pairs(spark):
+@pytest.mark.parametrize("salted", [ngram_join.SALTED, 4])
+def test_groups_equal_comparing_all_pairs(spark, monkeypatch, salted):
+    monkeypatch.setattr(ngram_join, "SALTED", salted)  # documents at one n-gram before they are dealt out
     rng = random.Random(7)
     vocabulary = [f"w{i}" for i in range(300)]
     rows, common = [], [rng.choice(vocabulary) for _ in range(60)]
