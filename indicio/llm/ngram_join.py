@@ -23,6 +23,8 @@ from indicio.llm.text import blocks, word_hashes
 
 FREQUENT = 1 << 17  # n-grams whose counts order the rest; those left out of the table count as rare
 CLASSES = 128  # value classes of the suffix filter
+MOST = 127  # n-grams of a class that are counted; a class that reaches it may hold any number
+FEW = 1_000_000  # ids that are broadcast to pick out texts; more of them are joined by shuffling
 SALTED = 20_000  # documents that meet at one n-gram before they are dealt out to several places
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
@@ -89,7 +91,7 @@ def profiles(documents: DataFrame, rule: Similar) -> DataFrame:
                 yield pd.DataFrame({"doc_id": batch["doc_id"].iloc[part].to_numpy(), "n": size,
                                     "a": (sums[0][ends[1:]] - sums[0][ends[:-1]]).view(np.int64),
                                     "b": (sums[1][ends[1:]] - sums[1][ends[:-1]]).view(np.int64),
-                                    "classes": list(classes.reshape(n, CLASSES).astype(np.int32)), "gram": None, "times": None})
+                                    "classes": list(np.minimum(classes, MOST).reshape(n, CLASSES).astype(np.int8)), "gram": None, "times": None})
                 values, times = np.unique(grams, return_counts=True)
                 top = np.flatnonzero(times > 1)
                 top = top[np.argsort(-times[top], kind="stable")][:FREQUENT]
@@ -98,7 +100,7 @@ def profiles(documents: DataFrame, rule: Similar) -> DataFrame:
 
     kind = documents.schema["doc_id"].dataType.simpleString()
     return documents.select("doc_id", "text").mapInPandas(
-        profile, f"doc_id {kind}, n long, a long, b long, classes array<int>, gram long, times long")
+        profile, f"doc_id {kind}, n long, a long, b long, classes array<tinyint>, gram long, times long")
 
 
 def first_ngrams(documents: DataFrame, rule: Similar, grams: np.ndarray, times: np.ndarray) -> DataFrame:
@@ -157,7 +159,8 @@ def _enough_in_common(rule: Similar) -> Column:
 
     Both sets are split in classes by value; no class holds more shared n-grams than either side has.
     """
-    shared = F.aggregate(F.zip_with("l.classes", "r.classes", lambda a, b: F.least(a, b)), F.lit(0), lambda a, b: a + b)
+    most = lambda a, b: F.when(F.least(a, b) < MOST, F.least(a, b).cast("int")).otherwise(1 << 24)
+    shared = F.aggregate(F.zip_with("l.classes", "r.classes", most), F.lit(0).cast("bigint"), lambda a, b: a + b)
     return shared >= _need(rule)
 
 
@@ -172,7 +175,8 @@ def _candidates(met: DataFrame, sets: DataFrame, rule: Similar) -> DataFrame:
 def _verified(pairs: DataFrame, documents: DataFrame, rule: Similar) -> DataFrame:
     """The pairs (a, b) whose whole texts are similar enough, each compared once."""
     pairs = staged(pairs, "candidates")
-    wanted = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
+    wanted = staged(pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct(), "wanted")
+    wanted = F.broadcast(wanted) if wanted.count() <= FEW else wanted  # spares all other texts a shuffle
     texts = staged(documents.select("doc_id", "text").join(wanted, "doc_id"), "texts")
     left = texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a"))
     right = texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b"))
