@@ -64,7 +64,8 @@ def resolve_revisits(captures: DataFrame) -> DataFrame:
     targets = (rows.where("status = 200").select(F.col("record_id").alias("refers_to"), F.col("headers").alias("old"), F.col("digest").alias("old_digest"))
                .dropDuplicates(["refers_to"]))
     differs = lambda a, b: F.coalesce(a != b, F.lit(False))
-    changed = (differs(F.col("headers")["etag"], F.col("old")["etag"]) | differs(F.col("digest"), F.col("old_digest"))
+    tag = lambda headers: F.regexp_replace(F.col(headers)["etag"], "^\\s*W/", "")  # weak and strong tags of one version are equal here
+    changed = (differs(tag("headers"), tag("old")) | differs(F.col("digest"), F.col("old_digest"))
                | differs(F.col("headers")["last-modified"], F.col("old")["last-modified"]))
     outcome = F.when(F.col("old").isNull(), "missing").when(changed, "changed").otherwise("resolved")
     renewed = F.map_filter("headers", lambda name, _: name.isin(*RENEWED))

@@ -17,7 +17,7 @@ def test_urls_of_one_page_are_equal(spark):
 def test_revisits_take_the_latest_earlier_response(spark):
     rows = [(1, "http://x.org/a", 0, 200, {"ETag": "v1", "Server": "s", "Date": "d0"}, "h1"),
             (2, "https://x.org/a#z", 30, 304, {"etag": "v1", "date": "d1", "server": "other"}, None),  # same day
-            (3, "http://x.org/a", 3 * 1440, 304, {"etag": "v1"}, None),  # days later
+            (3, "http://x.org/a", 3 * 1440, 304, {"etag": "W/v1"}, None),  # days later, as a weak tag
             (4, "http://x.org/a", 4 * 1440, 200, {"ETag": "v2"}, "h2"),
             (5, "http://x.org/a", 4 * 1440, 304, {"etag": "v1"}, None),  # at the time of 4, so still 1
             (6, "http://x.org/a", 4 * 1440 + 1, 304, {"etag": "v1"}, None),
