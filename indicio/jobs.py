@@ -374,6 +374,11 @@ def unlogged_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.unlogged_changes(_t(spark, data_dir, "observation"), _t(spark, data_dir, "audit_log"))
 
 
+def suspect_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Received values far out of line with the points around them."""
+    return history.suspect_points(_t(spark, data_dir, "api_points"))
+
+
 def warehouse_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored facts that disagree with the values recomputed from the received points."""
     return summaries.warehouse_drift(_t(spark, data_dir, "api_points"), *_facts(spark, data_dir))

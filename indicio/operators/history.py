@@ -3,10 +3,10 @@ time, and value revisions between re-fetches of the same point."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from indicio.operators.cleaning import coerce_values, drop_bad_dates
+from indicio.operators.cleaning import coerce_values, drop_bad_dates, keep_last
 
 _NUMBER = r"(-?\d+(?:\.\d+)?)"
 
@@ -106,3 +106,23 @@ def value_revisions(api_points: DataFrame) -> DataFrame:
         )
         .where(F.col("versions") >= 2)
     )
+
+
+def suspect_points(api_points: DataFrame, neighbours: int = 5, factor: int = 5) -> DataFrame:
+    """Last received values more than `factor` times above or below the median of the points around them.
+
+    The points around are up to `neighbours` before and after in the series, by date; with fewer than four a value
+    isn't judged. Missing values are neither judged nor counted.
+    """
+    parsed = coerce_values(drop_bad_dates(api_points))
+    last = keep_last(parsed, ["series_id", "obs_date"], "seq", ["raw_value", "value"]).where(F.col("value").isNotNull())
+    by_date = Window.partitionBy("series_id").orderBy("obs_date")
+    around = F.sort_array(F.concat(F.collect_list("value").over(by_date.rowsBetween(-neighbours, -1)),
+                                   F.collect_list("value").over(by_date.rowsBetween(1, neighbours))))
+    n = F.size("_around")
+    middle = lambda place: F.get("_around", place.cast("int"))
+    twice = middle(F.floor((n - 1) / 2)) + middle(F.floor(n / 2))  # exact, unlike the median itself
+    size = F.abs("value")
+    return (last.withColumn("_around", around).where(n >= 4).withColumn("_twice", twice)
+            .where((2 * size > factor * F.abs("_twice")) | (2 * factor * size < F.abs("_twice")))
+            .select("seq", "series_id", "obs_date", "raw_value", "value", F.round(F.col("_twice") / 2, 10).cast("decimal(28,10)").alias("usual_value")))
