@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from indicio import schemas
-from indicio.operators import cleaning, dimensions, history, loads, merge, quality, reports, summaries
+from indicio.operators import cleaning, dimensions, history, loads, merge, quality, reports, requests, summaries, trends
 from indicio.plans import export as export_plan
 from indicio.plans import files as file_plan
 from indicio.plans import load as load_plan
@@ -67,6 +67,11 @@ def payload_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return payloads.payload_quarantine(_t(spark, data_dir, "api_payloads"))
 
 
+def fetch_plan(spark: SparkSession, data_dir: str, start: str = START, end: str = END) -> DataFrame:
+    """Date ranges of catalog series that still have to be requested."""
+    return requests.fetch_plan(_t(spark, data_dir, "api_payloads"), _t(spark, data_dir, "series_catalog"), start, end)
+
+
 def extract_long(spark: SparkSession, data_dir: str) -> DataFrame:
     """Points of catalog series with the series' name and category."""
     out = summaries.extract_long(_t(spark, data_dir, "api_payloads"), _t(spark, data_dir, "series_catalog"))
@@ -473,6 +478,16 @@ def annual_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.annual_summary(*_facts(spark, data_dir))
 
 
+def series_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The next twelve months of every stored series, with the error measured on its last twelve."""
+    return trends.series_forecast(*_facts(spark, data_dir))
+
+
+def leading_indicators(spark: SparkSession, data_dir: str, target: str = reports.HEADLINE) -> DataFrame:
+    """Series whose changes come before those of the headline index, by months of lead."""
+    return trends.leading_indicators(_t(spark, data_dir, "api_points"), target)
+
+
 def series_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Months missing inside each stored series' span."""
     return summaries.series_gaps(*_facts(spark, data_dir))
