@@ -2,7 +2,8 @@
 
 Every value that is found is replaced by another one of the same format through a keyed Feistel network:
 halves of the value shift each other by digests of the key and the other half. The mapping is one-to-one,
-so equal values stay equal across documents and nothing has to be looked up or shared between tasks.
+so equal values stay equal across documents and nothing has to be looked up or shared between tasks. Separators
+inside numbers and accounts don't count: one card written with and without spaces gets the same new digits.
 
 | kind | check | what is permuted |
 |-|-|-|
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 
 ROUNDS = 8
 DAYS = (189, 773)  # 189 * 773 is the number of days in 400 years
+SEPARATORS = " -.()+"
 ALPHABETS = ("0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ")
 
 _ISO = r"[0-9]{4}-[0-9]{2}-[0-9]{2}"
@@ -38,6 +40,9 @@ _SECRET = r"(?<=(?:password|passwd|token|secret|key)[ ]{0,2}[=:][ ]{0,2}[\"']?)[
 _KEY_ID = r"(?<![A-Za-z0-9])AKIA[0-9A-Z]{16}"
 _NOT_INSIDE = r"(?<![0-9.])(?:{})(?![0-9])"
 
+# At most 15 digits make a phone or social security number, however they are grouped.
+_GROUPED = r"[+(]{0,2}[0-9](?:[().+ -]{0,3}[0-9]){6,14}"
+
 # Further groups of digits belong to a phone, unless another value begins there.
 _MORE = (r"(?![0-9])(?:(?:[.-]|[ ](?=[0-9]{2}))(?!(?:" + "|".join([_ISO, _DAY_FIRST, _IP, _LONG, _SOCIAL, _PAIRS, _PHONE])
          + r")(?![0-9]))[0-9]{1,4}(?![0-9]))*")
@@ -116,12 +121,25 @@ def _luhn_sum(digits: Column, first_doubled: int) -> Column:
         lambda d: F.floor(d / 10).cast("int") + d % 10)[0])
 
 
+def _bare(value: Column) -> Column:
+    return F.translate(value, SEPARATORS, "")
+
+
+def _spaced_like(value: Column, new: Column) -> Column:
+    """The characters of `new` in the places of the value's own; the value's separators stay. For short values."""
+    place = lambda i: F.length(_bare(F.substring(value, F.lit(1), i)))
+    keep = lambda char: F.instr(F.lit(SEPARATORS), char) > 0
+    return F.transform(F.array(new), lambda chars: F.array_join(F.transform(
+        F.sequence(F.lit(1), F.length(value)), lambda i: F.when(keep(F.substring(value, i, F.lit(1))), F.substring(value, i, F.lit(1)))
+        .otherwise(F.substring(chars, place(i), F.lit(1)))), ""))[0]
+
+
 def _permuted_card(value: Column, key: str) -> Column:
     """Another card number with the same spacing and a right check digit; null without a right one."""
-    body = _permuted_text(F.substring(value, F.lit(1), F.length(value) - 1), key)
-    checked = F.transform(F.array(body), lambda b: F.concat(
-        b, ((10 - _luhn_sum(F.regexp_replace(b, "[ -]", ""), 1) % 10) % 10).cast("string")))[0]
-    return F.when(_luhn_sum(F.regexp_replace(value, "[ -]", ""), 0) % 10 == 0, checked)
+    digits = _bare(value)
+    body = _permuted_text(F.substring(digits, F.lit(1), F.length(digits) - 1), key)
+    checked = F.transform(F.array(body), lambda b: F.concat(b, ((10 - _luhn_sum(b, 1) % 10) % 10).cast("string")))[0]
+    return F.when(_luhn_sum(digits, 0) % 10 == 0, _spaced_like(value, checked))
 
 
 def _remainder(text: Column) -> Column:
@@ -136,11 +154,11 @@ def _remainder(text: Column) -> Column:
 
 def _permuted_account(value: Column, key: str) -> Column:
     """Another account of the same country with right check digits; null without right ones."""
-    country, rest = F.substring(value, 1, 2), F.substring(value, F.lit(5), F.length(value))
-    plain = lambda text, check: F.concat(F.regexp_replace(text, " ", ""), country, check)
+    country, rest = F.substring(value, 1, 2), F.substring(_bare(value), F.lit(5), F.length(value))
+    plain = lambda text, check: F.concat(text, country, check)
     new = F.transform(F.array(_permuted_text(rest, key)), lambda r: F.concat(
         country, F.lpad((98 - _remainder(plain(r, F.lit("00")))).cast("string"), 2, "0"), r))
-    return F.when(_remainder(plain(rest, F.substring(value, 3, 2))) == 1, new[0])
+    return F.when(_remainder(plain(rest, F.substring(value, 3, 2))) == 1, _spaced_like(value, new[0]))
 
 
 def pseudonym(value: Column, key: str) -> Column:
@@ -153,14 +171,16 @@ def pseudonym(value: Column, key: str) -> Column:
         F.when(exact(_IP), _permuted_address(value, key)),
         F.when(exact(_LONG), _permuted_card(value, key)),
         F.when(exact(_ACCOUNT), _permuted_account(value, key)),
+        F.when(exact(f"{_LONG}|{_GROUPED}"), _spaced_like(value, _permuted_text(_bare(value), key))),
         _permuted_text(value, key))
 
 
 def pseudonymize(documents: DataFrame, key: str) -> DataFrame:
     """`documents` with the personal values in `text` replaced; all other columns stay as they are.
 
-    A null text stays null, a text without such values stays equal. Rows are independent of each other,
-    so repeated rows stay equal and no data moves between tasks.
+    A null or empty text stays as it is, and so does one without such values. Rows are independent of each
+    other, so repeated rows stay equal, very long texts cost their own task only, and no data moves between tasks.
+    An empty table stays empty. Whoever knows the key can undo the pseudonyms.
     """
     found = F.regexp_extract_all("text", F.lit(PERSONAL), F.lit(0))
     between = F.split("text", PERSONAL, -1)

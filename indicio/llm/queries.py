@@ -12,8 +12,6 @@ from indicio.llm.samples import labelled_sample
 
 # Labelled documents of each class that a classifier is fitted on.
 SAMPLE = 1500
-# Keep the key of real data secret: whoever knows it can undo the pseudonyms.
-PSEUDONYM_KEY = os.environ.get("PSEUDONYM_KEY", "example key")
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -81,7 +79,15 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pseudonymized_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents with the personal data in their texts replaced by pseudonyms of the same format."""
-    return pseudonyms.pseudonymize(_table(spark, data_dir, "documents"), key=PSEUDONYM_KEY)
+    return pseudonyms.pseudonymize(_table(spark, data_dir, "documents"), key=pseudonym_key())
+
+
+def pseudonym_key() -> str:
+    """The secret key of the pseudonyms; there is no default, as anyone could undo those made with it."""
+    key = os.environ.get("PSEUDONYM_KEY")
+    if not key:
+        raise ValueError("set PSEUDONYM_KEY to a secret key: whoever knows it can undo the pseudonyms")
+    return key
 
 
 def byte_vocabulary() -> str:
