@@ -23,6 +23,7 @@ from indicio.llm.text import blocks, word_hashes
 
 FREQUENT = 1 << 17  # n-grams whose counts order the rest; those left out of the table count as rare
 CLASSES = 128  # value classes of the suffix filter
+PARITIES = 2 * CLASSES  # finer classes, of which only even or odd is kept
 MOST = 127  # n-grams of a class that are counted; a class that reaches it may hold any number
 FEW = 1_000_000  # ids that are broadcast to pick out texts; more of them are joined by shuffling
 SALTED = 20_000  # documents that meet at one n-gram before they are dealt out to several places
@@ -76,7 +77,7 @@ def _sort_each(values: np.ndarray, ends: np.ndarray) -> None:
 
 
 def profiles(documents: DataFrame, rule: Similar) -> DataFrame:
-    """Per row its set's size, digest (a, b) and value classes; and extra rows that count n-grams."""
+    """Per row its set's size, digest (a, b), value classes and parities; and extra rows that count n-grams."""
 
     def profile(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -87,20 +88,23 @@ def profiles(documents: DataFrame, rule: Similar) -> DataFrame:
                 size = np.bincount(doc, minlength=n)
                 ends = np.concatenate([[0], np.cumsum(size)])
                 sums = [np.concatenate([[np.uint64(0)], np.cumsum(x, dtype=np.uint64)]) for x in (grams, _mixed(grams ^ _ODD))]
-                classes = np.bincount(doc * CLASSES + (grams % np.uint64(CLASSES)).astype(np.int64), minlength=n * CLASSES)
+                fine = np.bincount(doc * PARITIES + (grams % np.uint64(PARITIES)).astype(np.int64), minlength=n * PARITIES)
+                classes = fine.reshape(n, 2, CLASSES).sum(axis=1)
+                parity = np.packbits(fine.reshape(n, PARITIES).astype(np.uint8) & 1, axis=1).view(np.int64)
                 yield pd.DataFrame({"doc_id": batch["doc_id"].iloc[part].to_numpy(), "n": size,
                                     "a": (sums[0][ends[1:]] - sums[0][ends[:-1]]).view(np.int64),
                                     "b": (sums[1][ends[1:]] - sums[1][ends[:-1]]).view(np.int64),
-                                    "classes": list(np.minimum(classes, MOST).reshape(n, CLASSES).astype(np.int8)), "gram": None, "times": None})
+                                    "classes": list(np.minimum(classes, MOST).astype(np.int8)),
+                                    "parity": list(parity), "gram": None, "times": None})
                 values, times = np.unique(grams, return_counts=True)
                 top = np.flatnonzero(times > 1)
                 top = top[np.argsort(-times[top], kind="stable")][:FREQUENT]
-                yield pd.DataFrame({"doc_id": None, "n": None, "a": None, "b": None, "classes": None,
+                yield pd.DataFrame({"doc_id": None, "n": None, "a": None, "b": None, "classes": None, "parity": None,
                                     "gram": values[top].view(np.int64), "times": times[top]})
 
     kind = documents.schema["doc_id"].dataType.simpleString()
     return documents.select("doc_id", "text").mapInPandas(
-        profile, f"doc_id {kind}, n long, a long, b long, classes array<tinyint>, gram long, times long")
+        profile, f"doc_id {kind}, n long, a long, b long, classes array<tinyint>, parity array<long>, gram long, times long")
 
 
 def first_ngrams(documents: DataFrame, rule: Similar, grams: np.ndarray, times: np.ndarray) -> DataFrame:
@@ -154,6 +158,15 @@ def _need(rule: Similar) -> Column:
     return F.ceil(rule.percent * (F.col("l.n") + F.col("r.n")) / (100 + rule.percent))
 
 
+def _differ_little(rule: Similar) -> Column:
+    """Cheap filter for columns n and parity of the sides l and r, for use inside a join.
+
+    A class that is even in one set and odd in the other holds an n-gram that only one of them has.
+    """
+    odd = [F.bit_count(F.col("l.parity")[i].bitwiseXOR(F.col("r.parity")[i])) for i in range(PARITIES // 64)]
+    return sum(odd[1:], odd[0]) <= F.col("l.n") + F.col("r.n") - 2 * _need(rule)
+
+
 def _enough_in_common(rule: Similar) -> Column:
     """Suffix filter for columns n and classes of the sides l and r.
 
@@ -215,7 +228,7 @@ def similar_groups(documents: DataFrame, rule: Similar = Similar()) -> DataFrame
     sets = found.where("gram is null")
     filled = sets.where("n > 0 and doc_id is not null")
     same = filled.groupBy("n", "a", "b").agg(F.min("doc_id").alias("first"))
-    equal = staged(filled.join(same, ["n", "a", "b"]).select("doc_id", "first", "n", "classes"), "equal_sets")
+    equal = staged(filled.join(same, ["n", "a", "b"]).select("doc_id", "first", "n", "classes", "parity"), "equal_sets")
     single = equal.where("doc_id = first")
 
     # Of documents that share an n-gram, the one with the fewest rare n-grams is met by all others.
@@ -240,13 +253,14 @@ def similar_groups(documents: DataFrame, rule: Similar = Similar()) -> DataFrame
         "doc_id", "n", F.coalesce("component", "doc_id").alias("component"))
     placed = staged(shared.select("doc_id", F.expr("bucket & ~65535L").alias("gram"), "place").join(groups, "doc_id"), "placed")
     mixed = placed.groupBy("gram").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    placed = staged(placed.join(mixed.select("gram"), "gram"), "unconnected")
+    placed = staged(placed.join(mixed.select("gram"), "gram").join(single.select("doc_id", "parity"), "doc_id"), "unconnected")
     main = (placed.groupBy("gram", "component").count()
             .groupBy("gram").agg(F.max(F.struct("count", "component"))["component"].alias("main")))
-    fields = F.struct("doc_id", "n", "place", "component")
+    fields = F.struct("doc_id", "n", "place", "component", "parity")
     rest = (placed.join(main, "gram").where("component <> main").select("gram", "main", fields.alias("l"))
             .join(placed.select("gram", fields.alias("r")), "gram")
-            .where("l.component <> r.component and (r.component = main or l.doc_id < r.doc_id)"))
+            .where("l.component <> r.component and (r.component = main or l.doc_id < r.doc_id)")
+            .where(_near_in_size(rule) & _differ_little(rule)))
     more = _verified(_candidates(rest, single, rule), documents, rule)
     final = components(links.union(more).union(equal.where("doc_id <> first").select(F.col("first").alias("a"), F.col("doc_id").alias("b"))))
     return (sets.select("doc_id", F.col("n").alias("n_shingles"))
