@@ -159,7 +159,7 @@ def _need(rule: Similar) -> Column:
 
 
 def _differ_little(rule: Similar) -> Column:
-    """Cheap filter for columns n and parity of the sides l and r, for use inside a join.
+    """Cheap filter for columns n and parity of the sides l and r, also inside a join.
 
     A class that is even in one set and odd in the other holds an n-gram that only one of them has.
     """
@@ -181,8 +181,9 @@ def _candidates(met: DataFrame, sets: DataFrame, rule: Similar) -> DataFrame:
     """Each pair (a, b) of `met` (columns l and r) once, if it passes all filters; smaller id first."""
     pairs = (met.where(_near_in_size(rule)).where("l.doc_id <> r.doc_id")
              .select(F.least("l.doc_id", "r.doc_id").alias("a"), F.greatest("l.doc_id", "r.doc_id").alias("b")).distinct())
-    side = lambda name, key: sets.select(F.col("doc_id").alias(key), F.struct("n", "classes").alias(name))
-    return pairs.join(side("l", "a"), "a").join(side("r", "b"), "b").where(_enough_in_common(rule)).select("a", "b").distinct()
+    side = lambda name, key: sets.select(F.col("doc_id").alias(key), F.struct("n", "classes", "parity").alias(name))
+    return pairs.join(side("l", "a"), "a").join(side("r", "b"), "b").where(
+        _differ_little(rule) & _enough_in_common(rule)).select("a", "b").distinct()
 
 
 def _verified(pairs: DataFrame, documents: DataFrame, rule: Similar) -> DataFrame:
