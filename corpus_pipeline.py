@@ -9,11 +9,14 @@ which are passed on; what it does with them is stated below.
 
 from __future__ import annotations
 
+import os
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from indicio.llm import line_quality, line_templates, ngram_join, packing, pseudonyms
-from indicio.llm.queries import byte_vocabulary, line_model, pseudonym_key
+from indicio.llm.queries import byte_vocabulary, line_model
 from indicio.llm.staging import staged
 
 
@@ -48,8 +51,13 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def pseudonymize(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Replace personal data by pseudonyms of the same format; null and empty texts stay as they are."""
-    return pseudonyms.pseudonymize(docs, pseudonym_key()).withColumn("n_chars", F.length("text").cast("long"))
+    """Replace personal data by pseudonyms of the same format; null and empty texts stay as they are.
+
+    Without `PSEUDONYM_KEY` the key is a new random one that is kept nowhere: equal values get equal pseudonyms
+    within the run, but other ones in the next.
+    """
+    key = os.environ.get("PSEUDONYM_KEY") or secrets.token_hex(32)
+    return pseudonyms.pseudonymize(docs, key).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -47,6 +47,15 @@ def test_pseudonym_stage(spark, docs):
     assert "2021-02-28" not in dict(out)[8]
 
 
+def test_pseudonyms_without_a_key(spark, docs, monkeypatch):
+    monkeypatch.delenv("PSEUDONYM_KEY")
+    mail = "orlane.tessier@example.org"
+    rows = spark.createDataFrame([(1, mail), (2, f"to {mail}")], "doc_id long, text string")
+    runs = [dict(corpus_pipeline.pseudonymize(spark, rows, "").select("doc_id", "text").collect()) for _ in range(2)]
+    assert all(run[2] == f"to {run[1]}" for run in runs)
+    assert len({mail, runs[0][1], runs[1][1]}) == 3
+
+
 def test_quality_stage(spark, docs, sf001):
     out = kept(corpus_pipeline.drop_boilerplate_documents, spark, docs, sf001)
     assert not {2, 3, 6, 7} & {i for i, _ in out}  # no words, or the same word all over
