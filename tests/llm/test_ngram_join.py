@@ -2,11 +2,14 @@
 
 import random
 
+import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from indicio.llm import ngram_join
 from indicio.llm.components import components
 from indicio.llm.ngram_join import Similar, similar_groups
+from indicio.llm.staging import staged
 
 
 def _brute(rows, words=5, percent=75):
@@ -63,3 +66,13 @@ def test_components_of_long_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(1, 40)] + [(100, i) for i in range(101, 130)] + [(500, 499), (7, 7)]
     found = {r.node: r.component for r in components(spark.createDataFrame(links, "a long, b long")).collect()}
     assert found == {**{i: 1 for i in range(1, 41)}, **{i: 100 for i in range(100, 130)}, 499: 499, 500: 499}
+
+
+def test_steps_hand_long_texts_over_in_bounded_batches(spark):
+    def sizes(batches):
+        for batch in batches:
+            yield pd.DataFrame({"n": [int(batch["text"].str.len().sum())]})
+
+    texts = spark.range(0, 60, 1, 1).select(F.repeat(F.lit("x"), F.lit(1_000_000)).alias("text"))
+    found = [r.n for r in staged(texts.mapInPandas(sizes, "n long"), "sizes").collect()]
+    assert sum(found) == 60_000_000 and max(found) <= 20_000_000
