@@ -11,8 +11,11 @@ from __future__ import annotations
 
 import heapq
 import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import repeat
+from operator import add
 
 import numpy as np
 import pyarrow as pa
@@ -26,20 +29,28 @@ SPACE = "▁"
 _STRETCH = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 _RUNS = regex.compile(rf"{SPACE}*\p{{L}}+|\P{{L}}+")
 _PLACE = (1 << 40) - 1
+_NONE = 1 << 62  # rank of a pair that is no piece
 SHORT = 32  # symbols up to which a plain search of the agenda is faster than a heap
-KEPT_STRETCHES = 500_000  # encoded stretches, and as many runs, that a worker remembers at once
+KEPT_STRETCHES = 350_000  # encoded stretches, and as many runs, after which a worker forgets the unused ones
 
 
 class _Encoded(dict):
-    """Ids, as 32-bit numbers, of each text asked for."""
+    """Ids, as 32-bit numbers, of each text asked for; those in use outlast a renewal."""
 
     def __init__(self, encode):
         self.encode = encode
+        self.older: dict[str, bytes] = {}
 
     def __missing__(self, text: str) -> bytes:
-        found = self[text] = self.encode(text)
+        found = self.older.get(text)
+        found = self[text] = self.encode(text) if found is None else found
         return found
 
+    def renew(self) -> None:
+        """Forget what was not asked for since the last renewal."""
+        self.older = dict(self)
+        self.clear()
+
 
 class MergeEncoder:
     """Encodes texts with the pieces and scores of a model file's content."""
@@ -54,42 +65,52 @@ class MergeEncoder:
         self.ranks = {own.id_to_piece(i): order[own.get_score(i)] << 40 for i in plain}
         self.bytes = [own.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
         apart = not any(len(_RUNS.findall(piece)) > 1 for piece in self.ids)
-        self.runs = _Encoded(lambda run: np.array(self._merge(run), np.int32).tobytes())
-        self.stretches = _Encoded(lambda s: b"".join(map(self.runs.__getitem__, _RUNS.findall(s)))) if apart else self.runs
+        self.runs = _Encoded(self._merge)
+        self.stretches = _Encoded(self._by_runs) if apart else self.runs
 
     def encode_packed(self, text: str | None) -> bytes:
         """Ids of a text as 32-bit numbers; none for a null or empty one."""
         if not text:
             return b""
-        if max(len(self.stretches), len(self.runs)) > KEPT_STRETCHES:
-            self.stretches.clear()
-            self.runs.clear()
+        for kept in (self.stretches, self.runs):
+            if len(kept) > KEPT_STRETCHES:
+                kept.renew()
         return b"".join(map(self.stretches.__getitem__, _STRETCH.findall(SPACE + text.replace(" ", SPACE))))
 
     def encode(self, text: str | None) -> list[int]:
         """Ids of a text."""
         return np.frombuffer(self.encode_packed(text), np.int32).tolist()
 
-    def _merge(self, stretch: str) -> list[int]:
-        """Ids of one stretch."""
-        ids: list[int] = []
-        for part in self._short(list(stretch)) if len(stretch) <= SHORT else self._long(list(stretch)):
-            piece = self.ids.get(part)
-            ids += [self.bytes[b] for b in part.encode("utf-8")] if piece is None else [piece]
-        return ids
+    def _by_runs(self, stretch: str) -> bytes:
+        """Ids of one stretch; a word of letters alone is a single run and is not remembered twice."""
+        if stretch[1:].isalpha():
+            return self._merge(stretch)
+        return b"".join(map(self.runs.__getitem__, _RUNS.findall(stretch)))
+
+    def _merge(self, stretch: str) -> bytes:
+        """Ids of one stretch or run, found by merging its symbols."""
+        parts = self._short(list(stretch)) if len(stretch) <= SHORT else self._long(list(stretch))
+        try:
+            return array("i", map(self.ids.__getitem__, parts)).tobytes()
+        except KeyError:  # a character without a piece
+            return array("i", [i for part in parts for i in self._known(part)]).tobytes()
+
+    def _known(self, part: str) -> list[int]:
+        """The id of a piece, or those of the bytes of a character that is none."""
+        return [self.ids[part]] if part in self.ids else [self.bytes[b] for b in part.encode("utf-8")]
 
     def _short(self, parts: list[str]) -> list[str]:
         """Merge a few symbols; the agenda is the list of the pairs' ranks, searched for the best."""
-        rank, none = self.ranks.get, 1 << 62
-        agenda = [rank(a + b, none) for a, b in zip(parts, parts[1:])]
-        while agenda and (best := min(agenda)) != none:
+        rank = self.ranks.get
+        agenda = list(map(rank, map(add, parts, parts[1:]), repeat(_NONE)))
+        while agenda and (best := min(agenda)) != _NONE:
             i = agenda.index(best)
-            parts[i : i + 2] = [joined := parts[i] + parts[i + 1]]
+            joined = parts[i] = parts[i] + parts.pop(i + 1)
             del agenda[i]
             if i:
-                agenda[i - 1] = rank(parts[i - 1] + joined, none)
+                agenda[i - 1] = rank(parts[i - 1] + joined, _NONE)
             if i < len(agenda):
-                agenda[i] = rank(joined + parts[i + 1], none)
+                agenda[i] = rank(joined + parts[i + 1], _NONE)
         return parts
 
     def _long(self, parts: list[str]) -> list[str]:

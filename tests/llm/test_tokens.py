@@ -43,6 +43,17 @@ def test_both_agendas_merge_alike(encoder):
         assert encoder._short(list(text)) == encoder._long(list(text))
 
 
+def test_words_in_use_are_merged_once(encoder, monkeypatch):
+    monkeypatch.setattr(merge_pieces, "KEPT_STRETCHES", 2)
+    fresh, merged = merge_pieces.MergeEncoder(encoder.library.serialized_model_proto()), []
+    merge = fresh._short
+    monkeypatch.setattr(fresh, "_short", lambda parts: merged.append("".join(parts)) or merge(parts))
+    for word in ("one", "two", "three", "four", "five", "six"):
+        text = f"often {word}"
+        assert fresh.encode(text) == encoder.library.encode(text)
+    assert merged.count("▁often") == 1 and len(merged) == 7
+
+
 def test_encoded_documents_decode_to_their_texts(spark, encoder, byte_file):
     rows = [(i, t, "x") for i, t in enumerate(ODD)] + [(None, "no id", "x"), (1, "", "x")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, ids string")
