@@ -158,6 +158,19 @@ def _need(rule: Similar) -> Column:
     return F.ceil(rule.percent * (F.col("l.n") + F.col("r.n")) / (100 + rule.percent))
 
 
+def _enough_ahead(rule: Similar) -> Column:
+    """Filter for columns n, place and ahead of the sides l and r, for the first n-gram that two sets share.
+
+    No n-gram before it is shared, so both sides must have enough from there on; a pair may fail at later ones.
+    `ahead` leaves out first n-grams that no other group has. This holds only up to where the first n-grams of
+    either side end, so the larger of both counts is the limit.
+    """
+    c = F.col
+    rest = F.least(c("l.n") - c("l.place"), c("r.n") - c("r.place"))
+    return (100 * F.least("l.n", "r.n") >= rule.percent * F.greatest("l.n", "r.n")) & (
+        F.least(rest, F.greatest("l.ahead", "r.ahead")) >= _need(rule))
+
+
 def _differ_little(rule: Similar) -> Column:
     """Cheap filter for columns n and parity of the sides l and r, also inside a join.
 
@@ -254,14 +267,18 @@ def similar_groups(documents: DataFrame, rule: Similar = Similar()) -> DataFrame
         "doc_id", "n", F.coalesce("component", "doc_id").alias("component"))
     placed = staged(shared.select("doc_id", F.expr("bucket & ~65535L").alias("gram"), "place").join(groups, "doc_id"), "placed")
     mixed = placed.groupBy("gram").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    placed = staged(placed.join(mixed.select("gram"), "gram").join(single.select("doc_id", "parity"), "doc_id"), "unconnected")
+    # Most n-grams that a document can share with another group, from each place on: those listed here and all after its first ones.
+    onward = Window.partitionBy("doc_id").orderBy(F.desc("place"))
+    ahead = F.row_number().over(onward) + F.ceil(rule.percent * F.col("n") / 100) - 1
+    placed = staged(placed.join(mixed.select("gram"), "gram").withColumn("ahead", ahead)
+                    .join(single.select("doc_id", "parity"), "doc_id"), "unconnected")
     main = (placed.groupBy("gram", "component").count()
             .groupBy("gram").agg(F.max(F.struct("count", "component"))["component"].alias("main")))
-    fields = F.struct("doc_id", "n", "place", "component", "parity")
+    fields = F.struct("doc_id", "n", "place", "ahead", "component", "parity")
     rest = (placed.join(main, "gram").where("component <> main").select("gram", "main", fields.alias("l"))
             .join(placed.select("gram", fields.alias("r")), "gram")
             .where("l.component <> r.component and (r.component = main or l.doc_id < r.doc_id)")
-            .where(_near_in_size(rule) & _differ_little(rule)))
+            .where(_enough_ahead(rule) & _differ_little(rule)))
     more = _verified(_candidates(rest, single, rule), documents, rule)
     final = components(links.union(more).union(equal.where("doc_id <> first").select(F.col("first").alias("a"), F.col("doc_id").alias("b"))))
     return (sets.select("doc_id", F.col("n").alias("n_shingles"))

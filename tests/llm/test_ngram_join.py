@@ -56,6 +56,51 @@ def test_groups_equal_comparing_all_pairs(spark, monkeypatch, salted):
     assert found == _brute(rows)
 
 
+def test_second_pass_alone_finds_every_link(spark, monkeypatch):
+    verified, passes = ngram_join._verified, []
+
+    def without_first_pass(pairs, documents, rule):
+        passes.append(pairs)
+        return verified(pairs.limit(0) if len(passes) == 1 else pairs, documents, rule)
+
+    monkeypatch.setattr(ngram_join, "_verified", without_first_pass)
+    rng = random.Random(3)
+    vocabulary = [f"w{i}" for i in range(400)]
+    rows = []
+    for size, copies, edits in ((200, 40, 8), (90, 40, 4), (40, 30, 2), (12, 20, 1)):
+        base = [rng.choice(vocabulary) for _ in range(size)]
+        for _ in range(copies):  # around the least similarity, and of different lengths
+            words = list(base[: size - rng.randrange(size // 6)])
+            for _ in range(rng.randrange(edits + 1)):
+                words[rng.randrange(len(words))] = rng.choice(vocabulary)
+            rows.append(" ".join(words))
+            base = words if rng.random() < 0.2 else base
+            size = len(base)
+    rng.shuffle(rows)
+    rows = list(enumerate(rows))
+    found = similar_groups(spark.createDataFrame(rows, "doc_id long, text string").repartition(3)).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == _brute(rows)
+    assert len(passes) == 2
+
+
+def test_distant_versions_of_one_text_are_not_all_compared(spark, monkeypatch):
+    compared = []
+
+    def counted(rows, name):
+        rows = staged(rows, name)
+        if name == "candidates":
+            compared.append(rows.count())
+        return rows
+
+    monkeypatch.setattr(ngram_join, "staged", counted)
+    rows = []
+    for i in range(80):  # every 25th word is replaced: a fifth of the n-grams, so two versions share too few
+        rows.append((i, " ".join(f"new{i}x{k}" if k % 25 == i % 25 else f"w{k}" for k in range(1000))))
+    found = similar_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in found} == {i: i for i in range(80)}
+    assert sum(compared) <= 3 * len(rows)  # there are 3160 pairs
+
+
 def test_odd_tables(spark):
     docs = spark.createDataFrame([(1, "a b c"), (1, "a b c"), (None, "a b c"), (2, "a b c")], "doc_id long, text string")
     assert sorted((r.doc_id or 0, r.component_id or 0) for r in similar_groups(docs).collect()) == [(0, 0), (1, 1), (1, 1), (2, 1)]
