op6_pseudonyms: look for personal data only where it can begin

Symptom: op6_pseudonyms took 1,369 CPU seconds per GB of documents, almost all of it in one scan without shuffle.
Evidence: matching the search pattern alone took 9.2 s of the 12.7 s of the whole job on a tenth of the small input; in a second run, its part for passwords and keys, which looked back for their name at every character, took 5.4 s of 8.4 s.
Fix: the pattern first checks that a value can begin at this place, and looks back for a name only after "=" or ":"; it finds the same values, which a test compares with the plain pattern on made-up texts.
Effect: at 0.6 GB of input CPU 1215 -> 271 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.61 GB, longest task 98 -> 19 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 10270 -> 1604 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.06 -> 6.06 GB, longest task 248 -> 39 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 453 -> 174 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 39 -> 11 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -47,10 +47,15 @@ _GROUPED = r"[+(]{0,2}[0-9](?:[().+ -]{0,3}[0-9]){6,14}"
 _MORE = (r"(?![0-9])(?:(?:[.-]|[ ](?=[0-9]{2}))(?!(?:" + "|".join([_ISO, _DAY_FIRST, _IP, _LONG, _SOCIAL, _PAIRS, _PHONE])
          + r")(?![0-9]))[0-9]{1,4}(?![0-9]))*")
 
-# The first kind that fits wins, so that no phone takes the beginning of a longer value.
-PERSONAL = "|".join([
-    _MAIL, _KEY_ID, _SECRET, rf"(?<![A-Za-z0-9]){_ACCOUNT}(?![A-Za-z0-9])", _PAIRS + _MORE,
-    _NOT_INSIDE.format("|".join([_ISO, _DAY_FIRST, _IP, _LONG, _SOCIAL])), f"(?:{_JOINED}|{_PHONE}){_MORE}"])
+# Looking back for a password's name is slow, so it is only done after a sign that can stand between the two.
+_AFTER_SIGN = r"(?<=[=:][ ]{0,2}[\"']?)"
+
+# The first kind that fits wins, so that no phone takes the beginning of a longer value. No kind of the first
+# group begins inside a word, and all of the second begin with one of a few characters: most places of a text are
+# passed by after these two checks, which change nothing in what is found.
+_WORDS = [_MAIL, _KEY_ID, _AFTER_SIGN + _SECRET, f"{_ACCOUNT}(?![A-Za-z0-9])"]
+_NUMBERS = [_PAIRS + _MORE, _NOT_INSIDE.format("|".join([_ISO, _DAY_FIRST, _IP, _LONG, _SOCIAL])), f"(?:{_JOINED}|{_PHONE}){_MORE}"]
+PERSONAL = f"(?<![A-Za-z0-9])(?:{'|'.join(_WORDS)})|(?=[0-9+(])(?:{'|'.join(_NUMBERS)})"
 
 
 def _digest(key: str, *parts: Column) -> Column:
