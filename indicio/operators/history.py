suspect_points: shuffle the received text instead of parsed values

Symptom: suspect_points wrote and read 130 MB of shuffle for 0.03 GB of received points.
Evidence: the first shuffle (80 MB) carried each point's number three times, its text and its 28-digit value; the second (50 MB) carried text and value again.
Fix: the last point of a day is picked as one pair of number and text, and values are read after the rows have moved to their series; picking still starts before the shuffle, so a series received many times is reduced first, and nothing is broadcast.
Effect: at 1 GB of input CPU 659 -> 642 s, shuffle 1.34 -> 0.83 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.34 GB, longest task 24 -> 28 s, peak JVM execution memory of a task 537 -> 503 MB; at 6 GB of input CPU 3080 -> 2951 s, shuffle 8.27 -> 5.10 GB, spill 0.24 -> 0.00 GB, read 2.03 -> 2.03 GB, longest task 38 -> 56 s, peak JVM execution memory of a task 772 -> 772 MB; with hot keys, at 1 GB of input CPU 661 -> 594 s, shuffle 1.10 -> 0.71 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.33 GB, longest task 24 -> 25 s, peak JVM execution memory of a task 537 -> 503 MB.

@@ -114,8 +114,10 @@ def suspect_points(api_points: DataFrame, neighbours: int = 5, factor: int = 5)
     The points around are up to `neighbours` before and after in the series, by date; with fewer than four a value
     isn't judged. Missing values are neither judged nor counted.
     """
-    parsed = coerce_values(drop_bad_dates(api_points))
-    last = keep_last(parsed, ["series_id", "obs_date"], "seq", ["raw_value", "value"]).where(F.col("value").isNotNull())
+    received = drop_bad_dates(api_points.where(F.col("seq").isNotNull())).withColumn("received", F.struct("seq", "raw_value"))
+    last = keep_last(received, ["series_id", "obs_date"], "received", []).select("series_id", "obs_date", "received.*")
+    # Values are read after the move to their series, so that both shuffles carry the shorter text only.
+    last = coerce_values(last.repartition("series_id")).where(F.col("value").isNotNull())
     by_date = Window.partitionBy("series_id").orderBy("obs_date")
     around = F.sort_array(F.concat(F.collect_list("value").over(by_date.rowsBetween(-neighbours, -1)),
                                    F.collect_list("value").over(by_date.rowsBetween(1, neighbours))))
